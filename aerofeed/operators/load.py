@@ -66,6 +66,15 @@ def new_rows(incoming: DataFrame, existing: DataFrame,
     return out.select(*incoming.columns)
 
 
+def _observed(obs: Observation, df: DataFrame) -> int:
+    """An observed row count; counted directly when the optimiser removed
+    the observed node (for example over an empty, missing target)."""
+    try:
+        return int(obs.get["n"])
+    except Exception:
+        return df.count()
+
+
 @dataclass
 class BatchMetrics:
     """Row counts at each load step of one batch."""
@@ -97,8 +106,8 @@ def insert_if_absent(coded: DataFrame, target: Target, keys: Sequence[str] = (KE
         existing_obs, F.count(F.lit(1)).alias("n"))
     fresh = new_rows(first, existing, keys).observe(inserted, F.count(F.lit(1)).alias("n"))
     table_append(fresh, target)
-    metrics = BatchMetrics(received.get["n"], unique.get["n"], existing_obs.get["n"],
-                           inserted.get["n"])
+    metrics = BatchMetrics(_observed(received, coded), _observed(unique, first),
+                           _observed(existing_obs, existing), _observed(inserted, fresh))
     log.info("batch %s: received=%d unique=%d existing=%d new=%d", batch_id,
              metrics.n_received, metrics.n_unique, metrics.n_existing, metrics.n_new)
     return metrics

@@ -265,3 +265,86 @@ def kpi_status(store: DataFrame, threshold: int = 80) -> DataFrame:
 
 def kpi_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_status(_store(spark, data_dir))
+
+
+# --- approximate panels for very large tables -----------------------------
+
+def approx_countries_covered(store: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Distinct countries estimated with HyperLogLog++ (relative error ``rsd``)."""
+    return store.agg(F.approx_count_distinct("country", rsd).alias("countries"))
+
+
+def approx_countries_covered_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_countries_covered(_store(spark, data_dir))
+
+
+QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
+
+
+def approx_elevation_quantiles(store: DataFrame, quantiles=QUANTILES,
+                               accuracy: int = 10_000) -> DataFrame:
+    """Elevation quantiles from a mergeable sketch; each value is a stored
+    elevation whose rank is within n / ``accuracy`` of the exact one."""
+    values = F.percentile_approx(F.col("elevation_meters").cast("double"),
+                                 list(quantiles), accuracy)
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    return (store.agg(values.alias("v"))
+            .select(F.inline(F.arrays_zip(qs.alias("quantile"), F.col("v").alias("elevation"))))
+            .where(F.col("elevation").isNotNull()))
+
+
+def approx_elevation_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_elevation_quantiles(_store(spark, data_dir))
+
+
+# --- all panels at once ---------------------------------------------------
+
+def dashboard_snapshot(store: DataFrame, top_k: int = 10, width: float = 500.0) -> DataFrame:
+    """Every panel's numbers in one long table: (panel, label, value).
+
+    The breakdowns (access, category, country, elevation bin) are one
+    grouping-sets aggregation, so the table is scanned once for all of them;
+    the two stats add one more aggregate.  Top countries keeps the ``top_k``
+    largest (ties by country, null last), and ``share`` rows hold category
+    percentages.
+    """
+    x = F.col("elevation_meters").cast("double")
+    keyed = store.select(
+        access_label("is_private").alias("access"),
+        category_label("airport_type").alias("category"),
+        F.col("country"),
+        (F.floor(x / F.lit(float(width))) * F.lit(float(width))).cast("double").alias("bin"),
+        F.col("airport_id"))
+    grouped = keyed.groupingSets(
+        [["access"], ["category"], ["country"], ["bin"]], "access", "category", "country", "bin"
+    ).agg(F.count(F.lit(1)).alias("rows"), F.count("airport_id").alias("ids"),
+          F.grouping_id().alias("gid"))
+    # grouping_id bits follow the grouping columns: access, category, country, bin.
+    gid = {"access": 7, "category": 11, "country": 13, "bin": 14}
+    access = grouped.where(F.col("gid") == gid["access"]).select(
+        F.lit("access").alias("panel"), F.col("access").alias("label"),
+        F.col("rows").cast("double").alias("value"))
+    category = grouped.where(F.col("gid") == gid["category"])
+    total_rows = F.sum("rows").over(Window.partitionBy())
+    share = category.select(F.lit("share").alias("panel"), F.col("category").alias("label"),
+                            (F.lit(100.0) * F.col("rows") / total_rows).alias("value"))
+    category_rows = category.select(F.lit("category").alias("panel"),
+                                     F.col("category").alias("label"),
+                                     F.col("rows").cast("double").alias("value"))
+    countries = (grouped.where(F.col("gid") == gid["country"])
+                 .orderBy(F.desc("ids"), F.asc_nulls_last("country")).limit(top_k)
+                 .select(F.lit("top_countries").alias("panel"), F.col("country").alias("label"),
+                         F.col("ids").cast("double").alias("value")))
+    bins = grouped.where((F.col("gid") == gid["bin"]) & F.col("bin").isNotNull()).select(
+        F.lit("elevation_histogram").alias("panel"), F.col("bin").cast("string").alias("label"),
+        F.col("rows").cast("double").alias("value"))
+    stats = store.agg(F.count("airport_id").cast("double").alias("total_airports"),
+                      F.count_distinct("country").cast("double").alias("countries_covered")) \
+        .unpivot([], ["total_airports", "countries_covered"], "label", "value") \
+        .select(F.lit("stats").alias("panel"), "label", "value")
+    return (stats.unionByName(access).unionByName(category_rows).unionByName(share)
+            .unionByName(countries).unionByName(bins))
+
+
+def dashboard_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard_snapshot(_store(spark, data_dir))

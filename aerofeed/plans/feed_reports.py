@@ -21,6 +21,7 @@ from aerofeed.operators.feed import (BAD_STATUSES, DOC, ITEM, STATUS_EMPTY,
                                      page_status)
 from aerofeed.operators.load import first_versions, new_rows
 from aerofeed.plans.dashboard import top_countries
+from aerofeed.runtime import new_location
 from aerofeed.schemas import AIRPORT_COLUMNS, ARRIVAL_ORDER, DECLARED_JSON_TYPES
 from aerofeed.sources.table import read_table
 
@@ -410,3 +411,11 @@ def duplicate_feed_messages(messages: DataFrame) -> DataFrame:
 def duplicate_feed_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_feed_messages(_topic(spark, data_dir))
 
+
+
+def upsert_airport_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the merged table to a new location and return it."""
+    out = new_location(spark, "upserted-airports")
+    upsert_airport_store(_topic(spark, data_dir), _store(spark, data_dir)) \
+        .write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
