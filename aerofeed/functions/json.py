@@ -39,9 +39,15 @@ def json_kind(v: Column) -> Column:
 
     One of 'null' (JSON null), 'string', 'integer' (a number written without
     fraction or exponent), 'number' (any other number), 'boolean', 'object'
-    or 'array'; SQL NULL when the value is absent.
+    or 'array'; SQL NULL when the value is absent.  This reads the value's
+    schema, which walks the whole value: prefer the cheaper ``is_object``
+    and ``is_json_null`` for objects and null checks.
     """
-    s = F.schema_of_variant(v)
+    return kind_of_schema(F.schema_of_variant(v))
+
+
+def kind_of_schema(s: Column) -> Column:
+    """``json_kind`` from an already computed ``schema_of_variant`` string."""
     return (
         F.when(s == "STRING", F.lit(STRING))
         .when(s == "BIGINT", F.lit(INTEGER))
@@ -53,6 +59,16 @@ def json_kind(v: Column) -> Column:
     )
 
 
+def is_json_null(v: Column) -> Column:
+    """True for a JSON null and for an absent (SQL NULL) value."""
+    return F.coalesce(F.is_variant_null(v), F.lit(True))
+
+
+def is_object(v: Column) -> Column:
+    """True when the value is a JSON object, without walking its members."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
+
+
 def field(v: Column, name: str) -> Column:
     """Member ``name`` of a JSON object as a VARIANT; null when absent."""
     return F.variant_get(v, f"$['{name}']", "variant")
@@ -71,23 +87,52 @@ def elements(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
-def _accepts(kind: Column, dtype: T.DataType) -> Column:
-    """Whether a JSON value of ``kind`` is of the declared Spark type."""
+# Schema strings of arrays whose elements are all null or of one JSON type.
+_NUMBER = r"BIGINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\)"
+ARRAY_OF = {
+    INTEGER: r"^ARRAY<(BIGINT|VOID)>$",
+    NUMBER: rf"^ARRAY<({_NUMBER}|VOID)>$",
+    STRING: r"^ARRAY<(STRING|VOID)>$",
+    BOOLEAN: r"^ARRAY<(BOOLEAN|VOID)>$",
+    OBJECT: r"^ARRAY<(OBJECT<.*>|VOID)>$",
+    ARRAY: r"^ARRAY<(ARRAY<.*>|VOID)>$",
+}
+
+
+def _scalar_ok(s: Column, dtype: T.DataType) -> Column:
+    """Whether a value with schema string ``s`` is of a scalar Spark type."""
+    if isinstance(dtype, T.StringType):
+        return s == "STRING"
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+        return s == "BIGINT"
+    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
+        return s.rlike(f"^({_NUMBER})$")
+    if isinstance(dtype, T.BooleanType):
+        return s == "BOOLEAN"
+    raise TypeError(f"unsupported declared type {dtype!r}")
+
+
+def _element_kind(dtype: T.DataType) -> str:
     if isinstance(dtype, T.StringType):
-        return kind == STRING
+        return STRING
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        return kind == INTEGER
+        return INTEGER
     if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
-        return kind.isin(INTEGER, NUMBER)
+        return NUMBER
     if isinstance(dtype, T.BooleanType):
-        return kind == BOOLEAN
+        return BOOLEAN
     if isinstance(dtype, T.StructType):
-        return kind == OBJECT
+        return OBJECT
     if isinstance(dtype, T.ArrayType):
-        return kind == ARRAY
+        return ARRAY
     raise TypeError(f"unsupported declared type {dtype!r}")
 
 
+def array_of(v: Column, kind: str) -> Column:
+    """True when ``v`` is an array whose elements are null or of ``kind``."""
+    return F.coalesce(F.schema_of_variant(v).rlike(ARRAY_OF[kind]), F.lit(False))
+
+
 def typed(v: Column, dtype: T.DataType) -> Column:
     """Read a VARIANT as ``dtype``, null when its JSON type does not match.
 
@@ -95,18 +140,20 @@ def typed(v: Column, dtype: T.DataType) -> Column:
     kept only when every element is null or of the element type; its struct
     elements are then typed field by field.
     """
-    kind = json_kind(v)
-    ok = _accepts(kind, dtype)
     if isinstance(dtype, T.StructType):
         value = F.struct(*[typed(field(v, f.name), f.dataType).alias(f.name)
                            for f in dtype.fields])
-    elif isinstance(dtype, T.ArrayType):
+        return F.when(is_object(v), value)
+    if isinstance(dtype, T.ArrayType):
         elem = dtype.elementType
-        items = elements(v)
-        ok = ok & F.forall(items, lambda e: json_kind(e).eqNullSafe(NULL)
-                           | _accepts(json_kind(e), elem))
-        value = F.transform(items, lambda e: typed(e, elem))
-    elif isinstance(dtype, (T.StringType, T.BooleanType)):
+        ok = array_of(v, _element_kind(elem))
+        if isinstance(elem, (T.StructType, T.ArrayType)):
+            value = F.transform(elements(v), lambda e: typed(e, elem))
+        else:
+            value = F.try_variant_get(v, "$", f"array<{elem.simpleString()}>")
+        return F.when(ok, value)
+    ok = _scalar_ok(F.schema_of_variant(v), dtype)
+    if isinstance(dtype, (T.StringType, T.BooleanType)):
         value = F.variant_get(v, "$", dtype.simpleString())
     else:
         value = F.try_variant_get(v, "$", dtype.simpleString())
@@ -126,11 +173,6 @@ def page_items(doc: Column) -> Column:
     return elements(field(doc, "items"))
 
 
-def is_object(doc: Column) -> Column:
-    """True when a parsed document is a JSON object (false for null)."""
-    return F.coalesce(json_kind(doc) == OBJECT, F.lit(False))
-
-
 def extract_json_fields(text: Column | str, paths: Mapping[str, tuple[str, T.DataType]]) -> list[Column]:
     """Pull typed values out of JSON text, one column per named path.
 

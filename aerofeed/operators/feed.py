@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerofeed.functions.columns import runway_count
-from aerofeed.functions.json import (ARRAY, NULL, OBJECT, decode_value,
-                                     elements, field, is_object, json_kind,
-                                     page_items, parse_document, path, typed)
+from aerofeed.functions.json import (OBJECT, array_of, decode_value, elements,
+                                     field, is_json_null, is_object, page_items,
+                                     parse_document, path, typed)
 from aerofeed.schemas import AIRPORT_SCHEMA, ITEM_PATHS, ITEM_SCHEMA
 
 DOC = "_doc"
@@ -31,10 +31,12 @@ BAD_STATUSES = (STATUS_NULL, STATUS_UNPARSABLE, STATUS_NO_ITEMS)
 
 
 def _item_type(path_: str) -> T.DataType:
-    dtype: T.DataType = ITEM_SCHEMA
-    for part in path_.split("."):
-        dtype = dtype[part].dataType  # type: ignore[index]
-    return dtype
+    """The declared Spark type of an item field path such as ``elevation.value``."""
+    fields = ITEM_SCHEMA
+    parts = path_.split(".")
+    for part in parts[:-1]:
+        fields = fields[part].dataType
+    return fields[parts[-1]].dataType
 
 
 def page_documents(messages: DataFrame, value: str = "value", text: bool = False) -> DataFrame:
@@ -55,7 +57,7 @@ def page_status(value: Column | str = "value", doc: Column | str = DOC) -> Colum
     v = F.col(value) if isinstance(value, str) else value
     d = F.col(doc) if isinstance(doc, str) else doc
     items = page_items(d)
-    has_item = F.exists(items, lambda e: ~json_kind(e).eqNullSafe(NULL))
+    has_item = F.exists(items, lambda e: ~is_json_null(e))
     return (F.when(v.isNull(), F.lit(STATUS_NULL))
             .when(~is_object(d), F.lit(STATUS_UNPARSABLE))
             .when(items.isNull(), F.lit(STATUS_NO_ITEMS))
@@ -66,7 +68,7 @@ def page_status(value: Column | str = "value", doc: Column | str = DOC) -> Colum
 def non_null_item_count(doc: Column | str = DOC) -> Column:
     """Number of non-null elements of the page's items array."""
     d = F.col(doc) if isinstance(doc, str) else doc
-    return F.size(F.filter(page_items(d), lambda e: ~json_kind(e).eqNullSafe(NULL)))
+    return F.size(F.filter(page_items(d), lambda e: ~is_json_null(e)))
 
 
 def counter(doc: Column | str, name: str) -> Column:
@@ -84,7 +86,35 @@ def explode_items(pages: DataFrame, doc: str = DOC) -> DataFrame:
     """
     rows = pages.select(*[c for c in pages.columns if c != doc],
                         F.posexplode(page_items(F.col(doc))).alias("position", ITEM))
-    return rows.where(~json_kind(F.col(ITEM)).eqNullSafe(NULL))
+    return rows.where(~is_json_null(F.col(ITEM)))
+
+
+# The page envelope with every member kept as VARIANT, for item extraction.
+# Only a page that is one well-formed JSON object with an items array gets
+# through without a corrupt record; the strict options stop the JSON reader
+# from accepting what a strict parser refuses.
+_ENVELOPE = ("limit VARIANT, totalCount VARIANT, totalPages VARIANT, page VARIANT, "
+             "items ARRAY<VARIANT>, _corrupt STRING")
+_STRICT_JSON = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false",
+                "allowNonNumericNumbers": "false", "allowUnquotedControlChars": "false",
+                "mode": "PERMISSIVE"}
+
+
+def explode_page_items(messages: DataFrame, value: str = "value", text: bool = False) -> DataFrame:
+    """One row per non-null page item, straight from the message text.
+
+    Same rows as ``explode_items(page_documents(...))``, but the JSON reader
+    builds each item's VARIANT directly instead of the whole page's first,
+    which is about three times faster.  Messages whose value is not one
+    complete object with an items array give no rows.
+    """
+    src = F.col(value) if text else decode_value(value)
+    env = F.from_json(src, _ENVELOPE, _STRICT_JSON)
+    rest = [c for c in messages.columns if c != value]
+    pages = messages.select(*rest, env.alias("_env")).where(
+        F.col("_env._corrupt").isNull() & F.col("_env.items").isNotNull())
+    rows = pages.select(*rest, F.posexplode("_env.items").alias("position", ITEM))
+    return rows.where(~is_json_null(F.col(ITEM)))
 
 
 def item_field(name: str, item: str = ITEM) -> Column:
@@ -94,10 +124,7 @@ def item_field(name: str, item: str = ITEM) -> Column:
 
 def _runway_count(item: Column) -> Column:
     runways = path(item, "runways")
-    ok = (json_kind(runways) == ARRAY) & F.forall(
-        elements(runways),
-        lambda e: json_kind(e).eqNullSafe(NULL) | (json_kind(e) == OBJECT))
-    return runway_count(F.when(ok, elements(runways)))
+    return runway_count(F.when(array_of(runways, OBJECT), elements(runways)))
 
 
 def airport_columns(item: str = ITEM) -> list[Column]:
@@ -143,8 +170,7 @@ def feed_items(messages: DataFrame, keep: Sequence[str] = ("partition", "offset"
 
     Carries the ``keep`` message columns and the item's ``position``.
     """
-    pages = page_documents(messages.select(*keep, "value"))
-    items = explode_items(pages)
+    items = explode_page_items(messages.select(*keep, "value"))
     return flatten_airports(items, keep=(*keep, "position"), extra=extra)
 
 

@@ -11,26 +11,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerofeed.functions.json import (ARRAY, INTEGER, NULL, NUMBER, OBJECT,
-                                     elements, json_kind, path)
+from aerofeed.functions.json import (ARRAY_OF, INTEGER, NUMBER, OBJECT,
+                                     elements, kind_of_schema, path)
 from aerofeed.operators.dedup import earliest_per_key, latest_per_key
 from aerofeed.operators.feed import (BAD_STATUSES, DOC, ITEM, STATUS_EMPTY,
                                      STATUS_OK, coded_items, counter,
-                                     explode_items, feed_items,
+                                     explode_page_items, feed_items,
                                      non_null_item_count, page_documents,
                                      page_status)
 from aerofeed.operators.load import first_versions, new_rows
 from aerofeed.plans.dashboard import top_countries
 from aerofeed.runtime import new_location
 from aerofeed.schemas import AIRPORT_COLUMNS, ARRIVAL_ORDER, DECLARED_JSON_TYPES
-from aerofeed.sources.table import read_table
+from aerofeed.sources.table import read_table, spread
 
 TOPIC = "feed_messages"
 STORE = "airport_store"
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, TOPIC)
+    return spread(read_table(spark, data_dir, TOPIC))
 
 
 def _store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,42 +117,42 @@ def page_envelope_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_envelope_checks(_topic(spark, data_dir))
 
 
-def _found_type(kind: Column) -> Column:
-    return F.when(kind == INTEGER, F.lit(NUMBER)).otherwise(kind)
-
-
-def _list_ok(v: Column, element_kinds: tuple[str, ...]) -> Column:
-    return F.forall(elements(v), lambda e: json_kind(e).eqNullSafe(NULL)
-                    | json_kind(e).isin(*element_kinds))
-
-
-def _violation(v: Column, declared: str) -> Column:
-    """True when a present, non-null JSON value breaks its declared type."""
-    kind = json_kind(v)
+def _breaks(schema: Column, declared: str) -> Column:
+    """True when a value with this ``schema_of_variant`` string is present,
+    not null, and not of its declared JSON type."""
+    kind = kind_of_schema(schema)
     ok = {
         "text": kind == "string",
         "integer": kind == INTEGER,
         "number": kind.isin(INTEGER, NUMBER),
         "boolean": kind == "boolean",
         "object": kind == OBJECT,
-        "list of numbers": (kind == ARRAY) & _list_ok(v, (INTEGER, NUMBER)),
-        "list of integers": (kind == ARRAY) & _list_ok(v, (INTEGER,)),
-        "list of objects": (kind == ARRAY) & _list_ok(v, (OBJECT,)),
+        "list of numbers": schema.rlike(ARRAY_OF[NUMBER]),
+        "list of integers": schema.rlike(ARRAY_OF[INTEGER]),
+        "list of objects": schema.rlike(ARRAY_OF[OBJECT]),
     }[declared]
-    return kind.isNotNull() & (kind != NULL) & ~ok
+    return schema.isNotNull() & (schema != "VOID") & ~ok
 
 
 def item_type_violations(messages: DataFrame) -> DataFrame:
-    """One row per item field sent with a JSON type other than declared."""
-    items = explode_items(page_documents(messages.select("partition", "offset", "value")))
+    """One row per item field sent with a JSON type other than declared.
+
+    Each declared path's schema string is computed once, in its own
+    projection, and the checks read only those strings.
+    """
+    items = explode_page_items(messages.select("partition", "offset", "value"))
     it = F.col(ITEM)
+    schemas = items.select("partition", "offset", "position", *[
+        F.schema_of_variant(path(it, p)).alias(f"_s{i}")
+        for i, (p, _) in enumerate(DECLARED_JSON_TYPES)])
     checks = F.array(*[
         F.struct(F.lit(p).alias("field"),
-                 F.when(_violation(path(it, p), declared),
-                        _found_type(json_kind(path(it, p)))).alias("found_type"))
-        for p, declared in DECLARED_JSON_TYPES])
+                 F.when(_breaks(F.col(f"_s{i}"), declared),
+                        F.when(kind_of_schema(F.col(f"_s{i}")) == INTEGER, F.lit(NUMBER))
+                        .otherwise(kind_of_schema(F.col(f"_s{i}")))).alias("found_type"))
+        for i, (p, declared) in enumerate(DECLARED_JSON_TYPES)])
     found = F.filter(checks, lambda s: s["found_type"].isNotNull())
-    return items.select("partition", "offset", "position", F.inline(found))
+    return schemas.select("partition", "offset", "position", F.inline(found))
 
 
 def item_type_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin rows over at least the session's default parallelism when
+    the scan yields fewer partitions.
+
+    A few large files (one Parquet row group each) would otherwise be parsed
+    by a few tasks; a topic spread over many files is left as it is, so no
+    shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def _is_missing(err: Exception) -> bool:
     text = str(err)
     return any(s in text for s in (

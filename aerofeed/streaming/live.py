@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerofeed.functions.columns import access_label, category_label
-from aerofeed.functions.json import NULL, json_kind
+from aerofeed.functions.json import is_json_null
 from aerofeed.operators.feed import (DOC, coded_items, page_documents,
                                      page_items)
 from aerofeed.runtime import new_location
@@ -75,7 +75,7 @@ def throughput_by_hour(messages: DataFrame) -> DataFrame:
     pages = page_documents(messages.select("timestamp", "value"))
     items = page_items(F.col(DOC))
     n_items = F.when(items.isNotNull(), F.size(F.filter(
-        items, lambda e: ~json_kind(e).eqNullSafe(NULL)))).otherwise(F.lit(0))
+        items, lambda e: ~is_json_null(e)))).otherwise(F.lit(0))
     return (pages.groupBy(F.window("timestamp", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.sum(F.coalesce(F.length("value"), F.lit(0))).cast("long").alias("value_bytes"),
@@ -89,7 +89,7 @@ LIVE_RESULTS: dict[str, tuple[dict[str, str], Callable[[DataFrame], DataFrame]]]
     "category": ({"airport_type": "airport_type"}, category_counts),
     "country": ({"country": "country"}, country_counts),
     "new_per_day": ({"timestamp": "timestamp"}, daily_new_counts),
-    "total": ({"seen": F.lit(True)}, total_count),
+    "total": ({"icao": "icao"}, total_count),
 }
 
 
@@ -105,7 +105,9 @@ def start_live_counts(messages: DataFrame, kind: str, folder: str, checkpoint: s
 def _run(spark: SparkSession, topic_path: str, label: str,
          build: Callable[[DataFrame, str, str], StreamingQuery]) -> DataFrame:
     folder, checkpoint = new_location(spark, label), new_location(spark, f"{label}-checkpoint")
-    run_to_completion(build(file_topic_stream(spark, topic_path), folder, checkpoint))
+    # A landed topic file is one input partition; spread it over the cores.
+    stream = file_topic_stream(spark, topic_path).repartition(spark.sparkContext.defaultParallelism)
+    run_to_completion(build(stream, folder, checkpoint))
     return read_latest(spark, folder)
 
 

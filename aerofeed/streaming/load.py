@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aerofeed.operators.feed import coded_items
 from aerofeed.operators.load import BatchMetrics, insert_if_absent
 from aerofeed.runtime import new_location
-from aerofeed.sources.table import Target, table_reset, table_scan
+from aerofeed.sources.table import Target, spread, table_reset, table_scan
 from aerofeed.sources.topic import file_topic_stream
 from aerofeed.streaming.sink import run_to_completion
 
@@ -30,7 +30,7 @@ def load_batch(target: Target, on_metrics: Callable[[int, BatchMetrics], None] |
                ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function that loads one batch of messages."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        coded = coded_items(batch, keep=("partition", "offset"))
+        coded = coded_items(spread(batch), keep=("partition", "offset"))
         metrics = insert_if_absent(coded, target, batch_id=epoch_id)
         if on_metrics is not None:
             on_metrics(epoch_id, metrics)
