@@ -85,8 +85,8 @@ def explode_items(pages: DataFrame, doc: str = DOC) -> DataFrame:
     are not objects with an items array give no rows.
     """
     rows = pages.select(*[c for c in pages.columns if c != doc],
-                        F.posexplode(page_items(F.col(doc))).alias("position", ITEM))
-    return rows.where(~is_json_null(F.col(ITEM)))
+                        F.posexplode_outer(page_items(F.col(doc))).alias("position", ITEM))
+    return rows.where(F.col("position").isNotNull() & ~is_json_null(F.col(ITEM)))
 
 
 # The page envelope with every member kept as VARIANT, for item extraction.
@@ -107,14 +107,30 @@ def explode_page_items(messages: DataFrame, value: str = "value", text: bool = F
     builds each item's VARIANT directly instead of the whole page's first,
     which is about three times faster.  Messages whose value is not one
     complete object with an items array give no rows.
+
+    The checks sit inside the generator's input and the filters read only
+    generator output, so Catalyst cannot copy the parse into a pushed-down
+    filter: each page is parsed exactly once.
     """
     src = F.col(value) if text else decode_value(value)
     env = F.from_json(src, _ENVELOPE, _STRICT_JSON)
     rest = [c for c in messages.columns if c != value]
-    pages = messages.select(*rest, env.alias("_env")).where(
-        F.col("_env._corrupt").isNull() & F.col("_env.items").isNotNull())
-    rows = pages.select(*rest, F.posexplode("_env.items").alias("position", ITEM))
-    return rows.where(~is_json_null(F.col(ITEM)))
+    pages = messages.select(*rest, env.alias("_env"))
+    usable = F.when(F.col("_env._corrupt").isNull(), F.col("_env.items"))
+    rows = pages.select(*rest, F.posexplode_outer(usable).alias("position", ITEM))
+    return rows.where(F.col("position").isNotNull() & ~is_json_null(F.col(ITEM)))
+
+
+def computed_once(df: DataFrame, keep: Sequence[str], columns: Mapping[str, Column]) -> DataFrame:
+    """Add ``columns`` so that later filters on them cannot re-evaluate them.
+
+    Spark pushes a filter below the projection that defines its columns by
+    copying their expressions, which would parse a page again for every
+    filter.  Produced by a one-row generator, the columns are generator
+    output, which a filter cannot be pushed below.
+    """
+    packed = F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))
+    return df.select(*keep, F.inline(packed))
 
 
 def item_field(name: str, item: str = ITEM) -> Column:

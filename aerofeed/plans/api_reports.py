@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 from aerofeed.functions.json import (elements, field, fields_to_json,
                                      is_object, page_items, parse_document, path,
                                      typed)
-from aerofeed.operators.feed import DOC, counter, explode_items, flatten_airports
+from aerofeed.operators.feed import (DOC, computed_once, counter, explode_items,
+                                     flatten_airports)
 from aerofeed.runtime import new_location
 from aerofeed.schemas import AIRPORT_COLUMNS
 from aerofeed.sources.api import api_pages
@@ -66,24 +67,19 @@ def extract_page_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_page_fields(_log(spark, data_dir))
 
 
-def _with_doc(log: DataFrame) -> DataFrame:
-    return log.withColumn(DOC, parse_document("body"))
-
-
-def _kept(log_with_doc: DataFrame) -> F.Column:
-    return ((F.col("http_status") == 200) & is_object(F.col(DOC))
-            & page_items(F.col(DOC)).isNotNull())
-
-
 def split_fetches(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(successful page fetches, rejected fetches).
+    """(successful page fetches with the parsed body, rejected fetches).
 
     A fetch is kept when its status is 200 and its body is one JSON object
     with an items array (an empty array counts).
     """
-    tagged = _with_doc(log)
-    keep = F.coalesce(_kept(tagged), F.lit(False))
-    return tagged.where(keep), tagged.where(~keep).drop(DOC)
+    doc = parse_document("body")
+    tagged = computed_once(log, log.columns, {DOC: doc})
+    keep = F.coalesce((F.col("http_status") == 200) & is_object(F.col(DOC))
+                      & page_items(F.col(DOC)).isNotNull(), F.lit(False))
+    flagged = computed_once(tagged, tagged.columns, {"_keep": keep})
+    return (flagged.where(F.col("_keep")).drop("_keep"),
+            flagged.where(~F.col("_keep")).drop("_keep", DOC))
 
 
 def collect_api_pages(log: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from aerofeed.functions.json import (ARRAY_OF, INTEGER, NUMBER, OBJECT,
                                      elements, kind_of_schema, path)
 from aerofeed.operators.dedup import earliest_per_key, latest_per_key
 from aerofeed.operators.feed import (BAD_STATUSES, DOC, ITEM, STATUS_EMPTY,
-                                     STATUS_OK, coded_items, counter,
+                                     STATUS_OK, coded_items, computed_once, counter,
                                      explode_page_items, feed_items,
                                      non_null_item_count, page_documents,
                                      page_status)
@@ -74,9 +74,10 @@ def split_bad_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     Bad means a null value, text that is not one JSON object, or an object
     without an items array; an empty items array is not bad.
     """
-    tagged = page_documents(messages).withColumn("reason", page_status("value", DOC))
-    good = tagged.where(~F.col("reason").isin(*BAD_STATUSES)).drop(DOC, "reason")
-    bad = tagged.where(F.col("reason").isin(*BAD_STATUSES)).drop(DOC)
+    pages = page_documents(messages)
+    tagged = computed_once(pages, messages.columns, {"reason": page_status("value", DOC)})
+    good = tagged.where(~F.col("reason").isin(*BAD_STATUSES)).drop("reason")
+    bad = tagged.where(F.col("reason").isin(*BAD_STATUSES))
     return good, bad
 
 
@@ -94,13 +95,13 @@ def quarantine_bad_messages_job(spark: SparkSession, data_dir: str) -> DataFrame
 def page_envelope_checks(messages: DataFrame) -> DataFrame:
     """Consistency checks of the paging counters of every readable page."""
     pages = page_documents(messages.select("partition", "offset", "value"))
-    status = page_status("value", DOC)
     items = elements(path(F.col(DOC), "items"))
-    readable = pages.where(status.isin(STATUS_OK, STATUS_EMPTY)).select(
-        "partition", "offset",
-        counter(DOC, "limit").alias("lim"), counter(DOC, "totalCount").alias("tc"),
-        counter(DOC, "totalPages").alias("tp"), counter(DOC, "page").alias("pg"),
-        F.size(items).alias("n"))
+    checked = computed_once(pages, ["partition", "offset"], {
+        "status": page_status("value", DOC),
+        "lim": counter(DOC, "limit"), "tc": counter(DOC, "totalCount"),
+        "tp": counter(DOC, "totalPages"), "pg": counter(DOC, "page"),
+        "n": F.size(items)})
+    readable = checked.where(F.col("status").isin(STATUS_OK, STATUS_EMPTY))
     lim, tc, tp, pg = (F.col(c).cast("long") for c in ("lim", "tc", "tp", "pg"))
     expected_pages = (F.when(tc == 0, F.lit(0).cast("long"))
                       .when(lim > 0, F.ceil(tc.cast("double") / lim.cast("double"))))

@@ -50,7 +50,7 @@ class PageRange(InputPartition):
 
 
 class ApiPagesReader(DataSourceReader):
-    def __init__(self, options: dict[str, str]):
+    def __init__(self, options):
         self.url = options["url"]
         self.timeout_s = float(options.get("timeout", "30"))
         self.max_attempts = int(options.get("maxAttempts", "3"))
@@ -80,7 +80,8 @@ class ApiPagesReader(DataSourceReader):
                 at = dt.datetime.now(dt.timezone.utc)
                 status, duration, body = fetch(url, self.timeout_s)
                 yield page, url, at, attempt, status, duration, body
-                if status is not None and status not in RETRY_STATUSES:
+                if (status is not None and status not in RETRY_STATUSES) \
+                        or attempt == self.max_attempts:
                     break
                 time.sleep(self.backoff_s * attempt)
 
@@ -98,7 +99,7 @@ class ApiPagesDataSource(DataSource):
         return RESPONSE_SCHEMA
 
     def reader(self, schema) -> ApiPagesReader:
-        return ApiPagesReader(dict(self.options))
+        return ApiPagesReader(self.options)
 
 
 def api_pages(spark: SparkSession, url_template: str, pages: int | None = None,
