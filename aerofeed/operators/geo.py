@@ -3,8 +3,9 @@
 Positions become points on the unit sphere and fall into a 3-D grid whose
 cell edge is the straight-line length of the search distance.  Two points
 within that distance lie in the same or a neighbouring cell, so each point
-probes its own and the 26 surrounding cells with an equi-join on the cell
-key, and only those candidates get the exact great-circle test.  The grid
+probes its own cell and the 13 neighbours that follow it with an equi-join
+on the cell key (every neighbouring pair of cells meets once), and only
+those candidates get the exact great-circle test.  The grid
 has no trouble at the poles or the antimeridian, where longitude and
 latitude cells would.
 """
@@ -19,7 +20,10 @@ from pyspark.sql import functions as F
 from aerofeed.functions.columns import (chord_for_distance, great_circle_m,
                                         unit_vector, valid_point)
 
-NEIGHBOUR_OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
+# The cell itself and the 13 neighbours that come after it in (dx, dy, dz)
+# order: probing these from every point meets each neighbouring pair of
+# cells exactly once.
+FORWARD_OFFSETS = [o for o in itertools.product((-1, 0, 1), repeat=3) if o >= (0, 0, 0)]
 
 
 def distinct_points(df: DataFrame, id_col: str = "airport_id",
@@ -49,18 +53,26 @@ def nearby_pairs(df: DataFrame, max_distance_m: float = 1000.0, id_col: str = "a
     cell = chord_for_distance(max_distance_m) * (1.0 + 1e-9)
     home = _with_cells(distinct_points(df, id_col, lon, lat), cell)
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"),
-                                 F.lit(dz).alias("dz")) for dx, dy, dz in NEIGHBOUR_OFFSETS])
-    probe = (home.select(F.col("id").alias("id_a"), F.col("lon").alias("lon_a"),
-                         F.col("lat").alias("lat_a"), "cx", "cy", "cz",
+                                 F.lit(dz).alias("dz")) for dx, dy, dz in FORWARD_OFFSETS])
+    probe = (home.select(F.col("id").alias("id_p"), F.col("lon").alias("lon_p"),
+                         F.col("lat").alias("lat_p"), "cx", "cy", "cz",
                          F.explode(offsets).alias("o"))
-             .select("id_a", "lon_a", "lat_a",
+             .select("id_p", "lon_p", "lat_p",
+                     ((F.col("o.dx") == 0) & (F.col("o.dy") == 0) & (F.col("o.dz") == 0))
+                     .alias("same_cell"),
                      (F.col("cx") + F.col("o.dx")).alias("cx"),
                      (F.col("cy") + F.col("o.dy")).alias("cy"),
                      (F.col("cz") + F.col("o.dz")).alias("cz")))
-    target = home.select(F.col("id").alias("id_b"), F.col("lon").alias("lon_b"),
-                         F.col("lat").alias("lat_b"), "cx", "cy", "cz")
-    candidates = probe.join(target, ["cx", "cy", "cz"]).where(F.col("id_a") < F.col("id_b"))
-    dist = great_circle_m("lon_a", "lat_a", "lon_b", "lat_b")
-    close = candidates.select("id_a", "id_b", dist.alias("distance_m")) \
+    target = home.select(F.col("id").alias("id_q"), F.col("lon").alias("lon_q"),
+                         F.col("lat").alias("lat_q"), "cx", "cy", "cz")
+    # Within one cell both orders meet, so keep one; across cells each pair
+    # meets once, in either order.
+    candidates = probe.join(target, ["cx", "cy", "cz"]).where(
+        F.when(F.col("same_cell"), F.col("id_p") < F.col("id_q"))
+        .otherwise(F.col("id_p") != F.col("id_q")))
+    dist = great_circle_m("lon_p", "lat_p", "lon_q", "lat_q")
+    close = candidates.select(F.least("id_p", "id_q").alias("id_a"),
+                              F.greatest("id_p", "id_q").alias("id_b"),
+                              dist.alias("distance_m")) \
         .where(F.col("distance_m") <= max_distance_m)
     return close.groupBy("id_a", "id_b").agg(F.min("distance_m").alias("distance_m"))

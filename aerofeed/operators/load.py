@@ -53,7 +53,9 @@ def new_rows(incoming: DataFrame, existing: DataFrame,
              keys: Sequence[str] = (KEY_COLUMN,)) -> DataFrame:
     """Incoming rows whose key the existing table does not hold (null = null).
 
-    The stored side is never broadcast on purpose: it grows without bound.
+    No broadcast is forced, because the stored side grows without bound:
+    Spark broadcasts the distinct keys only while their measured size stays
+    under its broadcast threshold, and shuffles both sides beyond it.
     """
     left = incoming.select("*", *_key_parts(incoming, keys, "_i"))
     right = stored_keys(existing, keys)

@@ -202,11 +202,12 @@ def batch_load_metrics(messages: DataFrame, store: DataFrame) -> DataFrame:
     coded = coded_items(messages, keep=("timestamp",)).select(
         F.to_date("timestamp").alias("batch_day"), "airport_id")
     days = messages.select(F.to_date("timestamp").alias("batch_day")).distinct()
-    per_day = coded.groupBy("batch_day").agg(
-        F.count(F.lit(1)).alias("n_received"),
-        (F.count_distinct("airport_id")
-         + F.max(F.col("airport_id").isNull().cast("int"))).alias("n_unique"))
-    first_day = coded.groupBy("airport_id").agg(F.min("batch_day").alias("batch_day"))
+    # One aggregate of (id, day) feeds both the daily counts and each id's
+    # first day, so the topic is parsed once.
+    id_days = coded.groupBy("airport_id", "batch_day").agg(F.count(F.lit(1)).alias("n"))
+    per_day = id_days.groupBy("batch_day").agg(
+        F.sum("n").alias("n_received"), F.count(F.lit(1)).alias("n_unique"))
+    first_day = id_days.groupBy("airport_id").agg(F.min("batch_day").alias("batch_day"))
     inserted = (new_rows(first_day, store.select("airport_id"))
                 .groupBy("batch_day").agg(F.count(F.lit(1)).alias("n_new")))
     n_stored = store.select(F.count(F.lit(1))).scalar()
