@@ -75,11 +75,12 @@ def field(v: Column, name: str) -> Column:
 
 
 def path(v: Column, dotted: str) -> Column:
-    """Nested member by a dotted path such as ``elevation.value``."""
-    out = v
-    for part in dotted.split("."):
-        out = field(out, part)
-    return out
+    """Nested member by a dotted path such as ``elevation.value``.
+
+    One lookup with the whole path, so no intermediate object is copied out.
+    """
+    steps = "".join(f"['{part}']" for part in dotted.split("."))
+    return F.variant_get(v, f"${steps}", "variant")
 
 
 def elements(v: Column) -> Column:

@@ -171,3 +171,43 @@ def test_access_counts_helper(spark):
     got = {r[0]: r[1] for r in df.groupBy(access_label("is_private")).count().collect()}
     assert got == {"Est privé": 2, "Est public": 1, "Inconnu": 1}
     assert dt.date(2026, 1, 5) == model.utc_date(dt.datetime(2026, 1, 5, 3))
+
+
+# Six made-up messages loaded in three batches: offsets 0-3, 4 and 5.  The
+# third is truncated on purpose; the last is an item without an envelope.
+SIX = [
+    '{"page":1,"items":[{"_id":"a1","name":"Alpha","icaoCode":"XAAA","country":"FR","type":2,'
+    '"private":false,"geometry":{"coordinates":[2.5,48.75]},"elevation":{"value":120},'
+    '"runways":[{"other":1},{}]},{"_id":"a1","name":"Alpha twin","icaoCode":"XAAA"},'
+    '{"_id":"a2","name":"No code"}]}',
+    '{"page":2,"items":[{"_id":"a3","name":"Short","icaoCode":"","type":0,'
+    '"geometry":{"coordinates":[7.0]}},{"name":"No id","icaoCode":"XNUL","runways":[]},null]}',
+    '{"page":3,"items":[{"_id":"a9"',
+    '{"page":4,"items":[]}',
+    '{"page":1,"items":[{"_id":"a1","name":"Alpha renamed","icaoCode":"XAAA"},'
+    '{"_id":"a2","name":"Now coded","icaoCode":"XBBB","type":"two","private":true},'
+    '{"name":"No id again","icaoCode":"XNUL"}]}',
+    '{"_id":"a4","icaoCode":"XCCC"}',
+]
+
+
+def test_six_messages_in_three_batches(spark):
+    from aerofeed.schemas import MESSAGE_SCHEMA
+    t0 = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+    rows = [(None, bytearray(v.encode()), "airports", 0, i, t0, 0) for i, v in enumerate(SIX)]
+    messages = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    target = Target.parquet(f"{_scratch()}/table")
+    seen = []
+    handle = load_batch(target, lambda e, m: seen.append(m))
+    for epoch, (lo, hi) in enumerate([(0, 3), (4, 4), (5, 5)]):
+        handle(messages.where(F.col("offset").between(lo, hi)), epoch)
+    assert [(m.n_received, m.n_unique, m.n_new) for m in seen] == [(4, 3, 3), (3, 3, 1), (0, 0, 0)]
+    got = {r.airport_id: (r.name, r.longitude, r.latitude, r.airport_type, r.is_private,
+                          r.runway_count)
+           for r in table_scan(spark, target).collect()}
+    assert got == {
+        "a1": ("Alpha", 2.5, 48.75, 2, False, 2),
+        "a3": ("Short", 7.0, None, 0, None, -1),
+        None: ("No id", None, None, None, None, 0),
+        "a2": ("Now coded", None, None, None, True, -1),
+    }
