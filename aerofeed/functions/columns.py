@@ -49,10 +49,15 @@ def category_label(airport_type: Column | str,
     return out.otherwise(F.lit(other))
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
 def normalise_code(code: Column | str) -> Column:
-    """A code with surrounding white space removed and letters upper-cased;
-    null when nothing is left."""
-    c = F.upper(F.regexp_replace(_col(code), r"^\s+|\s+$", ""))
+    """A code with surrounding white space (any Unicode space) removed and
+    letters upper-cased; null when nothing is left."""
+    c = F.upper(F.regexp_replace(_col(code), r"(?U)^\s+|\s+$", ""))
     return F.when(c != "", c)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aerofeed.functions.columns import utc_date
 from aerofeed.functions.json import (ARRAY_OF, INTEGER, NUMBER, OBJECT,
                                      elements, kind_of_schema, path)
 from aerofeed.operators.dedup import earliest_per_key, latest_per_key
@@ -200,8 +201,8 @@ def batch_load_metrics(messages: DataFrame, store: DataFrame) -> DataFrame:
     per calendar day, so the global window is small).
     """
     coded = coded_items(messages, keep=("timestamp",)).select(
-        F.to_date("timestamp").alias("batch_day"), "airport_id")
-    days = messages.select(F.to_date("timestamp").alias("batch_day")).distinct()
+        utc_date("timestamp").alias("batch_day"), "airport_id")
+    days = messages.select(utc_date("timestamp").alias("batch_day")).distinct()
     # One aggregate of (id, day) feeds both the daily counts and each id's
     # first day, so the topic is parsed once.
     id_days = coded.groupBy("airport_id", "batch_day").agg(F.count(F.lit(1)).alias("n"))

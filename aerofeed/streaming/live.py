@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerofeed.functions.columns import access_label, category_label
+from aerofeed.functions.columns import access_label, category_label, utc_date
 from aerofeed.functions.json import is_json_null
 from aerofeed.operators.feed import (DOC, coded_items, page_documents,
                                      page_items)
@@ -55,7 +55,7 @@ def country_counts(state: DataFrame) -> DataFrame:
 
 def daily_new_counts(state: DataFrame) -> DataFrame:
     return (state.where(F.col("airport_id").isNotNull())
-            .groupBy(F.to_date("timestamp").alias("day"))
+            .groupBy(utc_date("timestamp").alias("day"))
             .agg(F.count(F.lit(1)).alias("new_airports")))
 
 

@@ -221,3 +221,8 @@ def test_key_scan_reads_only_the_key(spark, sf001):
     keys = table_scan(spark, target, columns=["airport_id"])
     plan = _plan(new_rows(keys, keys))
     assert "ReadSchema: struct<airport_id:string>" in plan
+
+
+def test_normalised_codes_trim_unicode_spaces(spark):
+    df = spark.createDataFrame([(" egll　",), ("\tk jfk \n",)], "c string")
+    assert [r[0] for r in df.select(normalise_code("c")).collect()] == ["EGLL", "K JFK"]
