@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerofeed.functions.columns import utc_date
 from aerofeed.functions.json import (ARRAY_OF, INTEGER, NUMBER, OBJECT,
@@ -20,11 +21,12 @@ from aerofeed.operators.feed import (BAD_STATUSES, DOC, ITEM, STATUS_EMPTY,
                                      explode_page_items, feed_items,
                                      non_null_item_count, page_documents,
                                      page_status)
-from aerofeed.operators.load import first_versions, new_rows
+from aerofeed.operators.load import first_versions, insert_if_absent, new_rows
 from aerofeed.plans.dashboard import top_countries
 from aerofeed.runtime import new_location
 from aerofeed.schemas import AIRPORT_COLUMNS, ARRIVAL_ORDER, DECLARED_JSON_TYPES
-from aerofeed.sources.table import read_table, spread
+from aerofeed.sources.table import (Target, read_table, spread, table_append,
+                                    table_scan)
 
 TOPIC = "feed_messages"
 STORE = "airport_store"
@@ -82,6 +84,12 @@ def split_bad_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()), T.StructField("reason", T.StringType()),
+    T.StructField("value", T.StringType())])
+
+
 def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
     """Messages set aside, with the reason and the value as text."""
     _, bad = split_bad_messages(messages.select("partition", "offset", "timestamp", "value"))
@@ -89,8 +97,22 @@ def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
                       F.col("value").cast("string").alias("value"))
 
 
+def quarantine_and_load(messages: DataFrame, quarantine: Target, target: Target) -> DataFrame:
+    """Append the bad messages to ``quarantine`` and load the readable ones
+    insert-once into ``target``; returns the quarantined rows."""
+    good, bad = split_bad_messages(messages.select("partition", "offset", "timestamp", "value"))
+    table_append(bad.select("partition", "offset", "timestamp", "reason",
+                            F.col("value").cast("string").alias("value")), quarantine)
+    insert_if_absent(coded_items(good, keep=("partition", "offset")), target)
+    return table_scan(messages.sparkSession, quarantine, schema=QUARANTINE_SCHEMA)
+
+
 def quarantine_bad_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quarantine_bad_messages(_topic(spark, data_dir))
+    """Quarantine the topic's bad messages in a new table and load the rest
+    into a new stored table."""
+    return quarantine_and_load(_topic(spark, data_dir),
+                               Target.parquet(new_location(spark, "quarantine")),
+                               Target.parquet(new_location(spark, "loaded-airports")))
 
 
 def page_envelope_checks(messages: DataFrame) -> DataFrame:

@@ -18,19 +18,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerofeed.operators.feed import coded_items
 from aerofeed.operators.load import BatchMetrics, insert_if_absent
+from aerofeed.plans.feed_reports import quarantine_bad_messages
 from aerofeed.runtime import new_location
-from aerofeed.sources.table import Target, spread, table_reset, table_scan
+from aerofeed.sources.table import Target, spread, table_append, table_reset, table_scan
 from aerofeed.sources.topic import file_topic_stream
 from aerofeed.streaming.sink import run_to_completion
 
 log = logging.getLogger("aerofeed.stream")
 
 
-def load_batch(target: Target, on_metrics: Callable[[int, BatchMetrics], None] | None = None
-               ) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function that loads one batch of messages."""
+def load_batch(target: Target, on_metrics: Callable[[int, BatchMetrics], None] | None = None,
+               quarantine: Target | None = None) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function that loads one batch of messages.
+
+    With a ``quarantine`` table, messages that cannot be read as a page are
+    appended there first, with the reason.
+    """
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        coded = coded_items(spread(batch), keep=("partition", "offset"))
+        messages = spread(batch)
+        if quarantine is not None:
+            table_append(quarantine_bad_messages(messages), quarantine)
+        coded = coded_items(messages, keep=("partition", "offset"))
         metrics = insert_if_absent(coded, target, batch_id=epoch_id)
         if on_metrics is not None:
             on_metrics(epoch_id, metrics)
@@ -39,13 +47,14 @@ def load_batch(target: Target, on_metrics: Callable[[int, BatchMetrics], None] |
 
 def stream_load(messages: DataFrame, target: Target, checkpoint: str,
                 trigger: dict | None = None,
-                on_metrics: Callable[[int, BatchMetrics], None] | None = None) -> StreamingQuery:
+                on_metrics: Callable[[int, BatchMetrics], None] | None = None,
+                quarantine: Target | None = None) -> StreamingQuery:
     """Start loading a message stream into ``target``.
 
     ``trigger`` defaults to a 30-second processing-time trigger; pass
     ``{"availableNow": True}`` for a bounded catch-up run.
     """
-    return (messages.writeStream.foreachBatch(load_batch(target, on_metrics))
+    return (messages.writeStream.foreachBatch(load_batch(target, on_metrics, quarantine))
             .outputMode("append").option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
 

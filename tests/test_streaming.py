@@ -211,3 +211,38 @@ def test_six_messages_in_three_batches(spark):
         None: ("No id", None, None, None, None, 0),
         "a2": ("Now coded", None, None, None, True, -1),
     }
+
+
+def test_quarantine_then_load(spark, sf001):
+    root = _scratch()
+    topic = spark.read.parquet(f"{sf001}/feed_messages.parquet")
+    quarantined = fr.quarantine_and_load(topic, Target.parquet(f"{root}/q"),
+                                         Target.parquet(f"{root}/t"))
+    assert _bag(quarantined.collect()) == _bag(fr.quarantine_bad_messages(topic).collect())
+    loaded = table_scan(spark, Target.parquet(f"{root}/t")).collect()
+    assert _bag(loaded) == _bag(fr.rebuilt_table(topic).collect())
+
+
+def test_stream_load_sets_bad_messages_aside(spark, sf001):
+    root = _scratch()
+    topic = spark.read.parquet(f"{sf001}/feed_messages.parquet")
+    handle = load_batch(Target.parquet(f"{root}/t"), quarantine=Target.parquet(f"{root}/q"))
+    handle(topic, 0)
+    got = spark.read.parquet(f"{root}/q").collect()
+    assert _bag(got) == _bag(fr.quarantine_bad_messages(topic).collect())
+
+
+def test_live_counts_resume_from_checkpoint(spark, sf001):
+    root = _scratch()
+    topic_dir = f"{root}/topic"
+    second, _ = _split_topic(spark, f"{sf001}/feed_messages.parquet", topic_dir)
+    folder, checkpoint = f"{root}/out", f"{root}/ck"
+    from aerofeed.sources.topic import file_topic_stream
+    from aerofeed.streaming.sink import read_latest, run_to_completion
+    run_to_completion(live.start_live_counts(file_topic_stream(spark, topic_dir), "category",
+                                             folder, checkpoint))
+    second.write.mode("append").parquet(topic_dir)
+    run_to_completion(live.start_live_counts(file_topic_stream(spark, topic_dir), "category",
+                                             folder, checkpoint))
+    whole = live.live_counts_once(spark, f"{sf001}/feed_messages.parquet", "category")
+    assert _bag(read_latest(spark, folder).collect()) == _bag(whole.collect())
