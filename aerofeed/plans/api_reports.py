@@ -49,6 +49,34 @@ def api_fetch_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return api_fetch_status(_log(spark, data_dir))
 
 
+def requested_page(url: str = "url") -> F.Column:
+    """The ``page`` query parameter of a request URL as an integer."""
+    return F.parse_url(F.col(url), F.lit("QUERY"), F.lit("page")).try_cast("int")
+
+
+def api_page_coverage(log: DataFrame) -> DataFrame:
+    """Per requested page: attempts, successful page fetches, the last
+    status, and whether the page still needs fetching.
+
+    A fetch succeeds when its status is 200 and its body is one JSON object
+    with an items array; the last status is that of the latest request.
+    """
+    kept, _ = split_fetches(log)
+    ok = kept.select("request_id", F.lit(True).alias("_ok"))
+    fetches = log.join(ok, "request_id", "left").select(
+        requested_page().alias("page"), "request_id", "requested_at", "http_status",
+        F.coalesce("_ok", F.lit(False)).alias("_ok"))
+    per_page = fetches.groupBy("page").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if("_ok").alias("successes"),
+        F.max_by("http_status", F.struct("requested_at", "request_id")).alias("last_status"))
+    return per_page.withColumn("missing", F.col("successes") == 0)
+
+
+def api_page_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return api_page_coverage(_log(spark, data_dir))
+
+
 def extract_page_fields(log: DataFrame) -> DataFrame:
     """Chosen JSON paths of each fetched body as typed columns."""
     doc = parse_document("body")

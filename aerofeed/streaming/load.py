@@ -18,21 +18,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerofeed.operators.feed import coded_items
 from aerofeed.operators.load import BatchMetrics, insert_if_absent
+from aerofeed.plans.dashboard import dashboard_snapshot
 from aerofeed.plans.feed_reports import quarantine_bad_messages
 from aerofeed.runtime import new_location
 from aerofeed.sources.table import Target, spread, table_append, table_reset, table_scan
 from aerofeed.sources.topic import file_topic_stream
-from aerofeed.streaming.sink import run_to_completion
+from aerofeed.streaming.sink import run_to_completion, write_epoch
 
 log = logging.getLogger("aerofeed.stream")
 
 
 def load_batch(target: Target, on_metrics: Callable[[int, BatchMetrics], None] | None = None,
-               quarantine: Target | None = None) -> Callable[[DataFrame, int], None]:
+               quarantine: Target | None = None,
+               snapshot: str | None = None) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function that loads one batch of messages.
 
     With a ``quarantine`` table, messages that cannot be read as a page are
-    appended there first, with the reason.
+    appended there first, with the reason.  With a ``snapshot`` folder, every
+    dashboard panel is recomputed from the target after the batch that
+    inserted rows and stored as that batch's epoch.
     """
     def handle(batch: DataFrame, epoch_id: int) -> None:
         messages = spread(batch)
@@ -40,6 +44,9 @@ def load_batch(target: Target, on_metrics: Callable[[int, BatchMetrics], None] |
             table_append(quarantine_bad_messages(messages), quarantine)
         coded = coded_items(messages, keep=("partition", "offset"))
         metrics = insert_if_absent(coded, target, batch_id=epoch_id)
+        if snapshot is not None and metrics.n_new > 0:
+            write_epoch(dashboard_snapshot(table_scan(batch.sparkSession, target)),
+                        snapshot, epoch_id)
         if on_metrics is not None:
             on_metrics(epoch_id, metrics)
     return handle
@@ -48,13 +55,13 @@ def load_batch(target: Target, on_metrics: Callable[[int, BatchMetrics], None] |
 def stream_load(messages: DataFrame, target: Target, checkpoint: str,
                 trigger: dict | None = None,
                 on_metrics: Callable[[int, BatchMetrics], None] | None = None,
-                quarantine: Target | None = None) -> StreamingQuery:
+                quarantine: Target | None = None, snapshot: str | None = None) -> StreamingQuery:
     """Start loading a message stream into ``target``.
 
     ``trigger`` defaults to a 30-second processing-time trigger; pass
     ``{"availableNow": True}`` for a bounded catch-up run.
     """
-    return (messages.writeStream.foreachBatch(load_batch(target, on_metrics, quarantine))
+    return (messages.writeStream.foreachBatch(load_batch(target, on_metrics, quarantine, snapshot))
             .outputMode("append").option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
 

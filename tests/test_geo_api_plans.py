@@ -226,3 +226,27 @@ def test_key_scan_reads_only_the_key(spark, sf001):
 def test_normalised_codes_trim_unicode_spaces(spark):
     df = spark.createDataFrame([(" egll　",), ("\tk jfk \n",)], "c string")
     assert [r[0] for r in df.select(normalise_code("c")).collect()] == ["EGLL", "K JFK"]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_api_page_coverage(spark, request, folder):
+    from urllib.parse import parse_qs, urlsplit
+    path = request.getfixturevalue(folder)
+    rows = table_rows(spark, path, "api_responses")
+    per = {}
+    for r in rows:
+        q = parse_qs(urlsplit(r["url"]).query).get("page", [None])[0]
+        page = int(q) if q is not None and q.isdigit() else None
+        page_obj = model.load_object(r["body"])
+        ok = (r["http_status"] == 200 and page_obj is not None
+              and isinstance(page_obj.get("items"), list))
+        p = per.setdefault(page, {"n": 0, "ok": 0, "last": None})
+        p["n"] += 1
+        p["ok"] += ok
+        key = (r["requested_at"], r["request_id"])
+        if p["last"] is None or key > p["last"][0]:
+            p["last"] = (key, r["http_status"])
+    want = {k: (v["n"], v["ok"], v["last"][1], v["ok"] == 0) for k, v in per.items()}
+    log = spark.read.parquet(f"{path}/api_responses.parquet")
+    got = {r.page: tuple(r)[1:] for r in api_reports.api_page_coverage(log).collect()}
+    assert got == want

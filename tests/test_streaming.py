@@ -246,3 +246,15 @@ def test_live_counts_resume_from_checkpoint(spark, sf001):
                                              folder, checkpoint))
     whole = live.live_counts_once(spark, f"{sf001}/feed_messages.parquet", "category")
     assert _bag(read_latest(spark, folder).collect()) == _bag(whole.collect())
+
+
+def test_snapshot_after_each_load(spark, sf001):
+    from aerofeed.plans import dashboard
+    from aerofeed.streaming.sink import read_latest
+    root = _scratch()
+    target = Target.parquet(f"{root}/t")
+    handle = load_batch(target, snapshot=f"{root}/snap")
+    handle(spark.read.parquet(f"{sf001}/feed_messages.parquet"), 0)
+    got = read_latest(spark, f"{root}/snap").collect()
+    want = dashboard.dashboard_snapshot(table_scan(spark, target)).collect()
+    assert _bag(got) == _bag(want)
