@@ -197,8 +197,14 @@ def rebuilt_table(messages: DataFrame) -> DataFrame:
 
 
 def feed_top_countries(messages: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` countries with most airports after loading the whole topic."""
-    return top_countries(first_coded_versions(messages), k)
+    """The ``k`` countries with most airports after loading the whole topic.
+
+    Only the country of each id's first coded version is carried through the
+    shuffle (Spark cannot prune fields inside the ``min_by`` struct).
+    """
+    coded = coded_items(messages, keep=("partition", "offset"))
+    first = earliest_per_key(coded, ["airport_id"], ARRIVAL_ORDER, columns=["country"])
+    return top_countries(first, k)
 
 
 def feed_top_countries_job(spark: SparkSession, data_dir: str) -> DataFrame:
