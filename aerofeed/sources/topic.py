@@ -7,7 +7,6 @@ timestampType) stands in for it, read by Spark's file stream source.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,15 +39,18 @@ def kafka_topic_stream(spark: SparkSession, servers: str, topic: str,
 
 
 def stream_path(path: str) -> str:
-    """A path the file stream source accepts.
+    """A path the file stream source accepts, local or remote.
 
-    The file source watches a folder or a glob; a single file becomes a glob
-    that matches just that file.
+    The file source refuses a single file as its path but takes a glob, and
+    a glob that matches a folder lists the files inside it.  So the last
+    path component becomes a glob that matches exactly itself, which works
+    for a landed file and for a folder of files alike.
     """
-    if os.path.isfile(path):
-        head, tail = os.path.split(path)
-        return os.path.join(head, f"{tail[:-1]}[{tail[-1]}]")
-    return path
+    stripped = path.rstrip("/")
+    if any(ch in stripped for ch in "*?[{"):
+        return path
+    head, slash, tail = stripped.rpartition("/")
+    return f"{head}{slash}{tail[:-1]}[{tail[-1]}]"
 
 
 def file_topic_stream(spark: SparkSession, path: str,

@@ -23,11 +23,11 @@ def test_kafka_options():
                     "kafka.security.protocol": "SSL"}
 
 
-def test_stream_path_turns_a_file_into_a_glob(tmp_path):
-    f = tmp_path / "feed_messages.parquet"
-    f.write_bytes(b"")
-    assert stream_path(str(f)).endswith("feed_messages.parque[t]")
-    assert stream_path(str(tmp_path)) == str(tmp_path)
+def test_stream_path_globs_the_last_component():
+    assert stream_path("/data/feed_messages.parquet") == "/data/feed_messages.parque[t]"
+    assert stream_path("s3a://bucket/topic/") == "s3a://bucket/topi[c]"
+    assert stream_path("/data/part-*.parquet") == "/data/part-*.parquet"
+    assert stream_path("topic") == "topi[c]"
 
 
 def test_missing_target_reads_empty_but_broken_target_fails(spark):
