@@ -19,7 +19,7 @@ from aerofeed.functions.columns import runway_count
 from aerofeed.functions.json import (OBJECT, array_of, decode_value, elements,
                                      field, is_json_null, is_object, page_items,
                                      parse_document, path, typed)
-from aerofeed.schemas import AIRPORT_SCHEMA, ITEM_PATHS, ITEM_SCHEMA
+from aerofeed.schemas import AIRPORT_SCHEMA, ENVELOPE_SCHEMA, ITEM_PATHS, ITEM_SCHEMA
 
 DOC = "_doc"
 ITEM = "_item"
@@ -71,6 +71,28 @@ def non_null_item_count(doc: Column | str = DOC) -> Column:
     return F.size(F.filter(page_items(d), lambda e: ~is_json_null(e)))
 
 
+def parse_envelope(messages: DataFrame, schema: T.StructType = ENVELOPE_SCHEMA,
+                   value: str = "value") -> DataFrame:
+    """Each message's page as a ``data`` struct typed against ``schema``.
+
+    Text that is not one JSON object gives a null ``data``; inside a page,
+    a wrongly typed field is null and its siblings survive.  Items that are
+    not objects stay as null-field structs in place, so positions hold.
+    """
+    doc = parse_document(decode_value(value))
+    item_schema = schema["items"].dataType.elementType
+
+    def item(e: Column) -> Column:
+        fields = F.struct(*[typed(field(e, f.name), f.dataType).alias(f.name)
+                            for f in item_schema.fields])
+        return F.when(~is_json_null(e), fields)
+
+    counters = [typed(field(doc, f.name), f.dataType).alias(f.name)
+                for f in schema.fields if f.name != "items"]
+    items = F.transform(page_items(doc), item).alias("items")
+    return messages.withColumn("data", F.when(is_object(doc), F.struct(*counters, items)))
+
+
 def counter(doc: Column | str, name: str) -> Column:
     """A paging counter of the page when it is a JSON integer, else null."""
     d = F.col(doc) if isinstance(doc, str) else doc

@@ -77,6 +77,23 @@ def _observed(obs: Observation, df: DataFrame) -> int:
         return df.count()
 
 
+def batch_metrics(coded: DataFrame, existing: DataFrame,
+                  keys: Sequence[str] = (KEY_COLUMN,),
+                  order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """The four load counts of a batch as one row, without writing anything:
+    n_received (coded rows), n_unique (distinct keys, null as one),
+    n_existing (stored rows) and n_new (rows the load would insert)."""
+    first = first_versions(coded, keys, order)
+    received = coded.agg(F.count(F.lit(1)).alias("n_received"))
+    unique = first.agg(F.count(F.lit(1)).alias("n_unique"))
+    stored = existing.agg(F.count(F.lit(1)).alias("n_existing"))
+    fresh = new_rows(first, existing, keys).agg(F.count(F.lit(1)).alias("n_new"))
+    return received.select(
+        "n_received", unique.select("n_unique").scalar().alias("n_unique"),
+        stored.select("n_existing").scalar().alias("n_existing"),
+        fresh.select("n_new").scalar().alias("n_new"))
+
+
 @dataclass
 class BatchMetrics:
     """Row counts at each load step of one batch."""

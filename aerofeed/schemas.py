@@ -57,9 +57,14 @@ ITEM_SCHEMA = T.StructType([
     T.StructField("iataCode", T.StringType()),
 ])
 
-# Paging counters of one API page; the items are typed separately.
+# Paging counters of one API page.
 ENVELOPE_COUNTERS = ("limit", "totalCount", "totalPages", "page")
 
+# One API page: the four counters and the items.
+ENVELOPE_SCHEMA = T.StructType(
+    [T.StructField(c, T.IntegerType()) for c in ENVELOPE_COUNTERS]
+    + [T.StructField("items", T.ArrayType(ITEM_SCHEMA))])
+
 # Columns of a message as a topic source hands it over.
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),

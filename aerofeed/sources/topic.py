@@ -62,6 +62,21 @@ def file_topic_stream(spark: SparkSession, path: str,
     return reader.parquet(stream_path(path))
 
 
+def topic_source(spark: SparkSession, servers: str | None = None, topic: str | None = None,
+                 start: str = "earliest", path: str | None = None,
+                 max_per_trigger: int | None = None) -> DataFrame:
+    """Subscribe to the topic: Kafka when ``servers`` is given, otherwise the
+    Parquet files landed at ``path``.  ``max_per_trigger`` caps a batch in
+    offsets (Kafka) or files."""
+    if servers is not None:
+        if topic is None:
+            raise ValueError("a Kafka source needs a topic")
+        return kafka_topic_stream(spark, servers, topic, start, max_per_trigger)
+    if path is None:
+        raise ValueError("give Kafka servers or a landed topic path")
+    return file_topic_stream(spark, path, max_per_trigger)
+
+
 def file_topic_batch(spark: SparkSession, path: str) -> DataFrame:
     """Every message landed as Parquet, read as a bounded table."""
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)

@@ -152,3 +152,24 @@ def test_repacked_json_round_trips(spark, messages):
                 assert model.float32(parsed[c]) == want
             else:
                 assert parsed[c] == want
+
+
+def test_parse_envelope_types_the_whole_page(messages):
+    from aerofeed.operators.feed import parse_envelope
+    rows = {r.offset: r.data for r in parse_envelope(messages).collect()}
+    assert rows[0].limit == 100 and rows[0].items[0]._id == "a1"
+    assert rows[0].items[0].geometry.coordinates == [2.5, 48.75]
+    assert rows[2] is None and rows[6] is None and rows[8] is None
+    assert rows[7].page == 2 and rows[7].items is None
+    assert rows[4].page is None and rows[4].items[0].type is None
+    assert rows[4].items[0].private is True and rows[4].items[0].trafficType is None
+    assert rows[9].items[0]._id is None and rows[9].items[1].runways[1] is None
+
+
+def test_batch_metrics(spark, messages):
+    from aerofeed.operators.load import batch_metrics
+    from aerofeed.schemas import AIRPORT_SCHEMA
+    coded = feed_items(messages, keep=("partition", "offset")).where("icao IS NOT NULL")
+    empty = spark.createDataFrame([], AIRPORT_SCHEMA)
+    row = batch_metrics(coded, empty).first()
+    assert tuple(row) == (coded.count(), 5, 0, 5)
