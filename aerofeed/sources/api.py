@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import sys
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -102,6 +104,11 @@ class ApiPagesDataSource(DataSource):
         return ApiPagesReader(self.options)
 
 
+# The reader runs in Python workers; shipping this module's code with the
+# job lets workers run it without the package installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def api_pages(spark: SparkSession, url_template: str, pages: int | None = None,
               pages_per_partition: int = 10, **options: str) -> DataFrame:
     """Every page of the API, fetched in parallel, one row per attempt."""
