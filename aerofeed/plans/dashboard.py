@@ -115,13 +115,25 @@ FROM airport_store WHERE elevation_meters IS NOT NULL GROUP BY 1, 2
 """
 
 
+def bin_start(x, width: float):
+    """``floor(x / width) * width`` in double precision.
+
+    NaN and infinite values keep their own bin (Spark's ``floor`` returns a
+    long, which would put NaN into bin 0); quotients too large for a long
+    are whole numbers already.
+    """
+    q = x / F.lit(float(width))
+    whole = F.when(F.abs(q) < F.lit(4.0e15), F.floor(q).cast("double")).otherwise(q)
+    return whole * F.lit(float(width))
+
+
 def elevation_histogram(store: DataFrame, width: float = 500.0) -> DataFrame:
     """Non-null elevations counted in bins [start, start + width) aligned to 0.
 
     Empty bins are absent.
     """
     x = F.col("elevation_meters").cast("double")
-    start = (F.floor(x / F.lit(float(width))) * F.lit(float(width))).cast("double")
+    start = bin_start(x, width)
     return (store.where(F.col("elevation_meters").isNotNull())
             .groupBy(start.alias("bucket_start"))
             .agg(F.count(F.lit(1)).alias("total"))
@@ -313,7 +325,7 @@ def dashboard_snapshot(store: DataFrame, top_k: int = 10, width: float = 500.0)
         access_label("is_private").alias("access"),
         category_label("airport_type").alias("category"),
         F.col("country"),
-        (F.floor(x / F.lit(float(width))) * F.lit(float(width))).cast("double").alias("bin"),
+        bin_start(x, width).alias("bin"),
         F.col("airport_id"))
     grouped = keyed.groupingSets(
         [["access"], ["category"], ["country"], ["bin"]], "access", "category", "country", "bin"
