@@ -161,11 +161,6 @@ def typed(v: Column, dtype: T.DataType) -> Column:
     return F.when(ok, value)
 
 
-def typed_integer(v: Column) -> Column:
-    """A JSON integer as INT; null for any other type or when out of range."""
-    return typed(v, T.IntegerType())
-
-
 def page_items(doc: Column) -> Column:
     """The ``items`` array of a page object as ARRAY<VARIANT>.
 

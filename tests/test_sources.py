@@ -83,3 +83,18 @@ def test_spread_only_when_partitions_are_few(spark, odd):
     assert spread(df, 16).rdd.getNumPartitions() == 16
     many = df.repartition(20)
     assert spread(many, 4) is many
+
+
+def test_file_topic_batch_and_dedup(spark, odd):
+    from aerofeed.operators.dedup import dedup_by_key
+    from aerofeed.sources.topic import file_topic_batch
+    topic = file_topic_batch(spark, f"{odd}/feed_messages.parquet")
+    assert topic.count() == spark.read.parquet(f"{odd}/feed_messages.parquet").count()
+    store = spark.read.parquet(f"{odd}/airport_store.parquet")
+    anyone = dedup_by_key(store, ["airport_id"]).collect()
+    assert len(anyone) == store.select("airport_id").distinct().count()
+    earliest = {r.airport_id: r.updated_at for r in
+                dedup_by_key(store, ["airport_id"], order_by=["updated_at", "updated_by"]).collect()}
+    for r in store.collect():
+        if r.updated_at is not None and earliest[r.airport_id] is not None:
+            assert earliest[r.airport_id] <= r.updated_at
