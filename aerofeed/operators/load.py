@@ -24,57 +24,83 @@ log = logging.getLogger("aerofeed.load")
 
 def first_versions(coded: DataFrame, keys: Sequence[str] = (KEY_COLUMN,),
                    order: Sequence[str] = ARRIVAL_ORDER,
-                   columns: Sequence[str] = AIRPORT_COLUMNS) -> DataFrame:
-    """The earliest row of every key (null keys form one group)."""
+                   columns: Sequence[str] = AIRPORT_COLUMNS,
+                   count_as: str | None = None) -> DataFrame:
+    """The earliest row of every key (null keys form one group).
+
+    With ``count_as``, a column of that name holds how many rows the key had.
+    """
     rest = [c for c in columns if c not in keys]
-    return earliest_per_key(coded, keys, order, columns=rest).select(*columns)
+    if count_as is None:
+        return earliest_per_key(coded, keys, order, columns=rest).select(*columns)
+    order_cols = [F.col(o) for o in order]
+    agg = coded.groupBy(*keys).agg(
+        F.min_by(F.struct(*[F.col(c) for c in rest]), F.struct(*order_cols)).alias("_row"),
+        F.count(F.lit(1)).alias(count_as))
+    return agg.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest], count_as) \
+        .select(*columns, count_as)
 
 
 def _key_parts(df: DataFrame, keys: Sequence[str], prefix: str) -> list:
     """Null-safe join columns: the key with nulls replaced, and a null flag."""
     parts = []
     for i, k in enumerate(keys):
-        parts.append(F.coalesce(F.col(k), F.lit("")).alias(f"{prefix}{i}v"))
+        parts.append(F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"{prefix}{i}v"))
         parts.append(F.col(k).isNull().alias(f"{prefix}{i}n"))
     return parts
 
 
+def _all_keys_set(keys: Sequence[str]):
+    cond = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def stored_keys(existing: DataFrame, keys: Sequence[str] = (KEY_COLUMN,)) -> DataFrame:
-    """Distinct stored keys in null-safe form.
+    """Distinct stored keys without nulls.
 
     The distinct is aggregated on the map side, so an id stored many times
-    is shuffled once per map task, and the result is already partitioned
-    the way the anti-join needs it.
+    is shuffled once per map task, and its output is partitioned by the key
+    itself: the anti-join reuses that partitioning, and a table bucketed by
+    the key needs no shuffle at all.
     """
-    return existing.select(*_key_parts(existing, keys, "_s")).distinct()
+    return existing.select(*keys).where(_all_keys_set(keys)).distinct()
 
 
-def new_rows(incoming: DataFrame, existing: DataFrame,
-             keys: Sequence[str] = (KEY_COLUMN,)) -> DataFrame:
-    """Incoming rows whose key the existing table does not hold (null = null).
-
-    No broadcast is forced, because the stored side grows without bound:
-    Spark broadcasts the distinct keys only while their measured size stays
-    under its broadcast threshold, and shuffles both sides beyond it.
-    """
-    left = incoming.select("*", *_key_parts(incoming, keys, "_i"))
-    right = stored_keys(existing, keys)
+def _anti_join_parts(incoming_set: DataFrame, incoming_null: DataFrame,
+                     existing_set: DataFrame, existing_null: DataFrame,
+                     keys: Sequence[str]) -> DataFrame:
+    """Anti-join split by whether the keys are all set (see ``new_rows``)."""
+    plain = incoming_set.join(existing_set.select(*keys).distinct(), list(keys), "left_anti")
+    left = incoming_null.select("*", *_key_parts(incoming_null, keys, "_i"))
+    right = existing_null.select(*_key_parts(existing_null, keys, "_s")).distinct()
     cond = None
     for i in range(len(keys)):
         for suffix in ("v", "n"):
             c = left[f"_i{i}{suffix}"] == right[f"_s{i}{suffix}"]
             cond = c if cond is None else cond & c
-    out = left.join(right, cond, "left_anti")
-    return out.select(*incoming.columns)
+    unmatched = left.join(right, cond, "left_anti").select(*incoming_null.columns)
+    return plain.select(*incoming_set.columns).unionByName(unmatched)
 
 
-def _observed(obs: Observation, df: DataFrame) -> int:
-    """An observed row count; counted directly when the optimiser removed
-    the observed node (for example over an empty, missing target)."""
-    try:
-        return int(obs.get["n"])
-    except Exception:
-        return df.count()
+def new_rows(incoming: DataFrame, existing: DataFrame,
+             keys: Sequence[str] = (KEY_COLUMN,)) -> DataFrame:
+    """Incoming rows whose key the existing table does not hold (null = null).
+
+    Rows whose keys are all set take a plain equality anti-join against the
+    distinct stored keys: incoming rows already grouped by the key are not
+    shuffled again, the distinct is reduced on the map side (an id stored
+    many times is shuffled once per map task), and a stored table bucketed
+    by the key needs no shuffle at all.  The few rows with a null key are
+    matched null-safely on their own.  No broadcast is forced, because the
+    stored side grows without bound: Spark broadcasts the keys only while
+    their measured size stays under its broadcast threshold.
+    """
+    set_ = _all_keys_set(keys)
+    return _anti_join_parts(incoming.where(set_), incoming.where(~set_),
+                            existing.where(set_), existing.where(~set_), keys)
 
 
 def batch_metrics(coded: DataFrame, existing: DataFrame,
@@ -104,29 +130,54 @@ class BatchMetrics:
     n_new: int
 
 
+def _observed(obs: Observation, name: str) -> int:
+    """An observed count; 0 when the optimiser removed the observed node
+    because its input was empty (for example a missing target)."""
+    try:
+        value = obs.get.get(name)
+    except Exception:
+        return 0
+    return int(value or 0)
+
+
 def insert_if_absent(coded: DataFrame, target: Target, keys: Sequence[str] = (KEY_COLUMN,),
                      order: Sequence[str] = ARRIVAL_ORDER, batch_id: int | None = None) -> BatchMetrics:
     """Append the first version of every id the target lacks.
 
-    ``coded`` holds flat airport rows with their arrival order.  The counts
-    are observed while the single append job runs, instead of by separate
-    count jobs.  Reading the target fails the batch unless the target does
-    not exist yet; write errors fail it too.
+    ``coded`` holds flat airport rows with their arrival order.  All four
+    counts are observed while the single append job runs, each on its own
+    branch of the plan, instead of by separate count jobs.  Reading the
+    target fails the batch unless the target does not exist yet; write
+    errors fail it too.
     """
     spark = coded.sparkSession
     if coded.isEmpty():
         log.info("batch %s: empty", batch_id)
         return BatchMetrics(0, 0, 0, 0)
-    received, unique = Observation("received"), Observation("unique")
-    existing_obs, inserted = Observation("existing"), Observation("inserted")
-    counted = coded.observe(received, F.count(F.lit(1)).alias("n"))
-    first = first_versions(counted, keys, order).observe(unique, F.count(F.lit(1)).alias("n"))
-    existing = table_scan(spark, target, columns=list(keys)).observe(
-        existing_obs, F.count(F.lit(1)).alias("n"))
-    fresh = new_rows(first, existing, keys).observe(inserted, F.count(F.lit(1)).alias("n"))
+    set_ = _all_keys_set(keys)
+    first = first_versions(coded, keys, order, count_as="_n")
+    obs = {name: Observation(name) for name in
+           ("first_set", "first_null", "stored_set", "stored_null", "inserted")}
+
+    def counted(df: DataFrame, name: str, with_rows: bool) -> DataFrame:
+        aggs = [F.count(F.lit(1)).alias("rows")]
+        if with_rows:
+            aggs.append(F.sum("_n").alias("received"))
+        return df.observe(obs[name], *aggs)
+
+    existing = table_scan(spark, target, columns=list(keys))
+    fresh = _anti_join_parts(
+        counted(first.where(set_), "first_set", True),
+        counted(first.where(~set_), "first_null", True),
+        counted(existing.where(set_), "stored_set", False),
+        counted(existing.where(~set_), "stored_null", False), keys)
+    fresh = counted(fresh.drop("_n"), "inserted", False)
     table_append(fresh, target)
-    metrics = BatchMetrics(_observed(received, coded), _observed(unique, first),
-                           _observed(existing_obs, existing), _observed(inserted, fresh))
+    metrics = BatchMetrics(
+        _observed(obs["first_set"], "received") + _observed(obs["first_null"], "received"),
+        _observed(obs["first_set"], "rows") + _observed(obs["first_null"], "rows"),
+        _observed(obs["stored_set"], "rows") + _observed(obs["stored_null"], "rows"),
+        _observed(obs["inserted"], "rows"))
     log.info("batch %s: received=%d unique=%d existing=%d new=%d", batch_id,
              metrics.n_received, metrics.n_unique, metrics.n_existing, metrics.n_new)
     return metrics

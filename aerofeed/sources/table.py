@@ -122,15 +122,21 @@ def target_exists(spark: SparkSession, target: Target) -> bool:
 
 
 def table_reset(spark: SparkSession, target: Target,
-                schema: T.StructType = AIRPORT_SCHEMA) -> None:
+                schema: T.StructType = AIRPORT_SCHEMA, bucket_by: str | None = None,
+                buckets: int = 64) -> None:
     """Drop the table and recreate it empty with ``schema``.
 
-    For a Parquet folder, the folder must not hold a table yet.
+    A catalog table can be bucketed by ``bucket_by`` (the airport id): loads
+    then anti-join against its keys without shuffling the stored side.  For
+    a Parquet folder, the folder must not hold a table yet.
     """
     empty = spark.createDataFrame([], schema)
     if target.kind == CATALOG:
         spark.sql(f"DROP TABLE IF EXISTS {target.location}")
-        empty.write.format("parquet").saveAsTable(target.location)
+        writer = empty.write.format("parquet")
+        if bucket_by is not None:
+            writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
+        writer.saveAsTable(target.location)
     elif target.kind == JDBC:
         empty.write.format("jdbc").options(dbtable=target.location, **target.options) \
             .mode("overwrite").save()
@@ -140,10 +146,17 @@ def table_reset(spark: SparkSession, target: Target,
         raise ValueError(f"unknown target kind {target.kind!r}")
 
 
+def spark_table_exists(df: DataFrame, target: Target) -> bool:
+    return df.sparkSession.catalog.tableExists(target.location)
+
+
 def table_append(df: DataFrame, target: Target) -> None:
     """Append rows to the target, creating it when it does not exist."""
     if target.kind == CATALOG:
-        df.write.format("parquet").mode("append").saveAsTable(target.location)
+        if spark_table_exists(df, target):
+            df.write.insertInto(target.location)
+        else:
+            df.write.format("parquet").mode("append").saveAsTable(target.location)
     elif target.kind == JDBC:
         df.write.format("jdbc").options(dbtable=target.location, **target.options) \
             .mode("append").save()

@@ -98,3 +98,34 @@ def test_file_topic_batch_and_dedup(spark, odd):
     for r in store.collect():
         if r.updated_at is not None and earliest[r.airport_id] is not None:
             assert earliest[r.airport_id] <= r.updated_at
+
+
+def test_bucketed_store_is_not_shuffled_for_loads(spark, sf001):
+    from aerofeed.operators.feed import coded_items
+    from aerofeed.operators.load import first_versions, insert_if_absent, new_rows
+    db = f"b_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tempfile.mkdtemp(prefix='aerofeed-db-')}/{db}'")
+    target = Target.table(f"{db}.airports")
+    table_reset(spark, target, bucket_by="airport_id", buckets=8)
+    store = spark.read.parquet(f"{sf001}/airport_store.parquet")
+    table_append(store.select(*AIRPORT_SCHEMA.names), target)
+    assert table_scan(spark, target).count() == store.count()
+    topic = spark.read.parquet(f"{sf001}/feed_messages.parquet")
+    keep = ("partition", "offset")
+    first = first_versions(coded_items(topic, keep))
+    stored = table_scan(spark, target, columns=["airport_id"])
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = new_rows(first, stored)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    lines = plan.splitlines()
+    scan = next(i for i, line in enumerate(lines) if "Bucketed: true" in line)
+    # The stored keys go from the bucketed scan through the distinct straight
+    # into the sort-merge join: no shuffle on the stored side.
+    assert all("HashAggregate" in line for line in lines[scan - 2:scan]), plan
+    assert "SortMergeJoin" in "\n".join(lines[scan - 8:scan]), plan
+    metrics = insert_if_absent(coded_items(topic, keep), target)
+    assert metrics.n_existing == store.count()
+    assert table_scan(spark, target).count() == store.count() + metrics.n_new
