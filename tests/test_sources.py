@@ -122,10 +122,19 @@ def test_bucketed_store_is_not_shuffled_for_loads(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     lines = plan.splitlines()
     scan = next(i for i, line in enumerate(lines) if "Bucketed: true" in line)
-    # The stored keys go from the bucketed scan through the distinct straight
-    # into the sort-merge join: no shuffle on the stored side.
-    assert all("HashAggregate" in line for line in lines[scan - 2:scan]), plan
-    assert "SortMergeJoin" in "\n".join(lines[scan - 8:scan]), plan
+    # Walk the bucketed scan's ancestors up to the join: the stored keys reach
+    # the sort-merge join through the distinct with no shuffle.
+    def depth(line):
+        return next(i for i, ch in enumerate(line) if ch.isalpha())
+    ancestors, level = [], depth(lines[scan])
+    for line in reversed(lines[:scan]):
+        if depth(line) < level:
+            ancestors.append(line.strip())
+            level = depth(line)
+            if "Join" in line:
+                break
+    assert "SortMergeJoin" in ancestors[-1], plan
+    assert not any("Exchange" in a for a in ancestors), ancestors
     metrics = insert_if_absent(coded_items(topic, keep), target)
     assert metrics.n_existing == store.count()
     assert table_scan(spark, target).count() == store.count() + metrics.n_new
