@@ -88,7 +88,7 @@ def extract_page_fields(log: DataFrame) -> DataFrame:
           (("page", "page"), ("totalCount", "total_count"),
            ("totalPages", "total_pages"), ("limit", "page_limit"))],
         F.when(obj, typed(path(F.get(items, 0), "_id"), T.StringType())).alias("first_item_id"),
-        F.when(obj, F.size(items)).cast("int").alias("item_count"))
+        F.when(obj & items.isNotNull(), F.size(items)).cast("int").alias("item_count"))
 
 
 def extract_page_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
