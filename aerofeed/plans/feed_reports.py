@@ -8,6 +8,7 @@ continuous versions.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,11 +100,23 @@ def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
 
 def quarantine_and_load(messages: DataFrame, quarantine: Target, target: Target) -> DataFrame:
     """Append the bad messages to ``quarantine`` and load the readable ones
-    insert-once into ``target``; returns the quarantined rows."""
-    good, bad = split_bad_messages(messages.select("partition", "offset", "timestamp", "value"))
-    table_append(bad.select("partition", "offset", "timestamp", "reason",
-                            F.col("value").cast("string").alias("value")), quarantine)
-    insert_if_absent(coded_items(good, keep=("partition", "offset")), target)
+    insert-once into ``target``; returns the quarantined rows.
+
+    The messages tagged with their parse status are persisted (memory, then
+    disk) for the two writes, so each page is checked once; lost blocks are
+    recomputed from the source.
+    """
+    pages = page_documents(messages.select("partition", "offset", "timestamp", "value"))
+    tagged = computed_once(pages, ["partition", "offset", "timestamp", "value"],
+                           {"reason": page_status("value", DOC)}).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = tagged.where(F.col("reason").isin(*BAD_STATUSES))
+        table_append(bad.select("partition", "offset", "timestamp", "reason",
+                                F.col("value").cast("string").alias("value")), quarantine)
+        good = tagged.where(~F.col("reason").isin(*BAD_STATUSES)).drop("reason")
+        insert_if_absent(coded_items(good, keep=("partition", "offset")), target)
+    finally:
+        tagged.unpersist()
     return table_scan(messages.sparkSession, quarantine, schema=QUARANTINE_SCHEMA)
 
 
