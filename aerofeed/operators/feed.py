@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -165,8 +166,21 @@ def _runway_count(item: Column) -> Column:
     return runway_count(F.when(array_of(runways, OBJECT), elements(runways)))
 
 
+# Built column expressions per (Spark context, item column).  Building the
+# typed expressions takes a few hundred py4j calls; the expressions are
+# immutable and unresolved, so one set serves every query of a session.
+_BUILT: dict[tuple[object, str], list[Column]] = {}
+
+
 def airport_columns(item: str = ITEM) -> list[Column]:
     """The 21 stored columns of an item, in table order."""
+    key = (SparkContext._active_spark_context, item)
+    if key not in _BUILT:
+        _BUILT[key] = _airport_columns(item)
+    return list(_BUILT[key])
+
+
+def _airport_columns(item: str) -> list[Column]:
     it = F.col(item)
     coords = item_field("geometry.coordinates", item)
     derived = {
