@@ -154,42 +154,39 @@ def page_envelope_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_envelope_checks(_topic(spark, data_dir))
 
 
-def _breaks(schema: Column, declared: str) -> Column:
-    """True when a value with this ``schema_of_variant`` string is present,
-    not null, and not of its declared JSON type."""
+def _declared_ok(declared: Column, schema: Column) -> Column:
+    """Whether a value with this ``schema_of_variant`` string has the
+    declared JSON type (one expression for every declared type)."""
     kind = kind_of_schema(schema)
-    ok = {
-        "text": kind == "string",
-        "integer": kind == INTEGER,
-        "number": kind.isin(INTEGER, NUMBER),
-        "boolean": kind == "boolean",
-        "object": kind == OBJECT,
-        "list of numbers": schema.rlike(ARRAY_OF[NUMBER]),
-        "list of integers": schema.rlike(ARRAY_OF[INTEGER]),
-        "list of objects": schema.rlike(ARRAY_OF[OBJECT]),
-    }[declared]
-    return schema.isNotNull() & (schema != "VOID") & ~ok
+    return (F.when(declared == "text", kind == "string")
+            .when(declared == "integer", kind == INTEGER)
+            .when(declared == "number", kind.isin(INTEGER, NUMBER))
+            .when(declared == "boolean", kind == "boolean")
+            .when(declared == "object", kind == OBJECT)
+            .when(declared == "list of numbers", schema.rlike(ARRAY_OF[NUMBER]))
+            .when(declared == "list of integers", schema.rlike(ARRAY_OF[INTEGER]))
+            .when(declared == "list of objects", schema.rlike(ARRAY_OF[OBJECT])))
 
 
 def item_type_violations(messages: DataFrame) -> DataFrame:
     """One row per item field sent with a JSON type other than declared.
 
-    Each declared path's schema string is computed once, in its own
-    projection, and the checks read only those strings.
+    Each declared path's schema string is computed once per item; the
+    (field, declared type, schema) triples then become rows, so one small
+    classification expression serves every field.
     """
     items = explode_page_items(messages.select("partition", "offset", "value"))
     it = F.col(ITEM)
-    schemas = items.select("partition", "offset", "position", *[
-        F.schema_of_variant(path(it, p)).alias(f"_s{i}")
-        for i, (p, _) in enumerate(DECLARED_JSON_TYPES)])
-    checks = F.array(*[
-        F.struct(F.lit(p).alias("field"),
-                 F.when(_breaks(F.col(f"_s{i}"), declared),
-                        F.when(kind_of_schema(F.col(f"_s{i}")) == INTEGER, F.lit(NUMBER))
-                        .otherwise(kind_of_schema(F.col(f"_s{i}")))).alias("found_type"))
-        for i, (p, declared) in enumerate(DECLARED_JSON_TYPES)])
-    found = F.filter(checks, lambda s: s["found_type"].isNotNull())
-    return schemas.select("partition", "offset", "position", F.inline(found))
+    triples = F.array(*[
+        F.struct(F.lit(p).alias("field"), F.lit(declared).alias("declared"),
+                 F.schema_of_variant(path(it, p)).alias("schema"))
+        for p, declared in DECLARED_JSON_TYPES])
+    fields = items.select("partition", "offset", "position", F.inline(triples))
+    present = fields.where(F.col("schema").isNotNull() & (F.col("schema") != "VOID"))
+    kind = kind_of_schema(F.col("schema"))
+    return (present.where(~_declared_ok(F.col("declared"), F.col("schema")))
+            .select("partition", "offset", "position", "field",
+                    F.when(kind == INTEGER, F.lit(NUMBER)).otherwise(kind).alias("found_type")))
 
 
 def item_type_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
