@@ -140,7 +140,7 @@ def page_envelope_checks(messages: DataFrame) -> DataFrame:
     readable = checked.where(F.col("status").isin(STATUS_OK, STATUS_EMPTY))
     lim, tc, tp, pg = (F.col(c).cast("long") for c in ("lim", "tc", "tp", "pg"))
     expected_pages = (F.when(tc == 0, F.lit(0).cast("long"))
-                      .when(lim > 0, F.ceil(tc.cast("double") / lim.cast("double"))))
+                      .when(lim != 0, F.ceil(tc.cast("double") / lim.cast("double"))))
     pages_ok = F.when(tc.isNotNull() & lim.isNotNull() & tp.isNotNull(),
                       F.coalesce(tp == expected_pages, F.lit(False)))
     return readable.select(
