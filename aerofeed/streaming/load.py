@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,11 +40,16 @@ def load_batch(target: Target, on_metrics: Callable[[int, BatchMetrics], None] |
     inserted rows and stored as that batch's epoch.
     """
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        messages = spread(batch)
-        if quarantine is not None:
-            table_append(quarantine_bad_messages(messages), quarantine)
-        coded = coded_items(messages, keep=("partition", "offset"))
-        metrics = insert_if_absent(coded, target, batch_id=epoch_id)
+        # The batch is read more than once (empty check, append, optional
+        # quarantine); keep it instead of fetching it from the source again.
+        messages = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if quarantine is not None:
+                table_append(quarantine_bad_messages(messages), quarantine)
+            coded = coded_items(messages, keep=("partition", "offset"))
+            metrics = insert_if_absent(coded, target, batch_id=epoch_id)
+        finally:
+            messages.unpersist()
         if snapshot is not None and metrics.n_new > 0:
             write_epoch(dashboard_snapshot(table_scan(batch.sparkSession, target)),
                         snapshot, epoch_id)
