@@ -173,3 +173,25 @@ def test_batch_metrics(spark, messages):
     empty = spark.createDataFrame([], AIRPORT_SCHEMA)
     row = batch_metrics(coded, empty).first()
     assert tuple(row) == (coded.count(), 5, 0, 5)
+
+
+def test_extract_json_fields_and_column_helpers(spark):
+    from pyspark.sql import types as T
+
+    from aerofeed.functions.columns import runway_count, split_coordinates
+    from aerofeed.functions.json import extract_json_fields
+    # Made-up bodies: a page, a page with wrong types, and text that is not JSON.
+    bodies = ['{"page":3,"items":[{"_id":"x"}],"meta":{"next":"p4"}}',
+              '{"page":"3","items":"none","meta":[1]}', "<html>", None]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    cols = extract_json_fields("body", {"page": ("page", T.IntegerType()),
+                                        "next": ("meta.next", T.StringType()),
+                                        "first": ("items", T.ArrayType(T.StringType()))})
+    got = [tuple(r) for r in df.select(*cols).collect()]
+    assert got == [(3, "p4", None), (None, None, None), (None, None, None), (None, None, None)]
+    arrays = spark.createDataFrame([([1.0, 2.0],), ([5.0],), (None,)], "c array<double>")
+    lon, lat = split_coordinates("c")
+    assert [tuple(r) for r in arrays.select(lon, lat).collect()] == [(1.0, 2.0), (5.0, None),
+                                                                     (None, None)]
+    assert [r[0] for r in arrays.select(runway_count("c")).collect()] == [2, 1, -1]
+    assert [r[0] for r in arrays.select(runway_count("c", missing=None)).collect()] == [2, 1, None]
