@@ -154,7 +154,9 @@ def table_append(df: DataFrame, target: Target) -> None:
     """Append rows to the target, creating it when it does not exist."""
     if target.kind == CATALOG:
         if spark_table_exists(df, target):
-            df.write.insertInto(target.location)
+            # insertInto matches columns by position: use the table's order.
+            columns = df.sparkSession.table(target.location).columns
+            df.select(*columns).write.insertInto(target.location)
         else:
             df.write.format("parquet").mode("append").saveAsTable(target.location)
     elif target.kind == JDBC:
@@ -173,7 +175,10 @@ def table_replace(df: DataFrame, target: Target) -> None:
     example with ``DataFrame.checkpoint``).
     """
     if target.kind == CATALOG:
-        df.write.format("parquet").mode("overwrite").saveAsTable(target.location)
+        # Overwriting through insertInto keeps the table's definition,
+        # bucketing included.
+        columns = df.sparkSession.table(target.location).columns
+        df.select(*columns).write.insertInto(target.location, overwrite=True)
     elif target.kind == JDBC:
         df.write.format("jdbc").options(dbtable=target.location, **target.options) \
             .mode("overwrite").save()

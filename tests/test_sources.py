@@ -138,3 +138,19 @@ def test_bucketed_store_is_not_shuffled_for_loads(spark, sf001):
     metrics = insert_if_absent(coded_items(topic, keep), target)
     assert metrics.n_existing == store.count()
     assert table_scan(spark, target).count() == store.count() + metrics.n_new
+
+
+def test_replace_keeps_bucketing_and_column_order(spark, odd):
+    db = f"r_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tempfile.mkdtemp(prefix='aerofeed-db-')}/{db}'")
+    target = Target.table(f"{db}.airports")
+    table_reset(spark, target, bucket_by="airport_id", buckets=4)
+    store = spark.read.parquet(f"{odd}/airport_store.parquet")
+    reversed_cols = list(reversed(store.columns))
+    table_append(store.select(*reversed_cols), target)
+    assert sorted(map(repr, table_scan(spark, target).collect())) == \
+        sorted(map(repr, store.collect()))
+    table_replace(table_scan(spark, target).where("airport_id IS NOT NULL").checkpoint(), target)
+    described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {db}.airports").collect()}
+    assert "airport_id" in described.get("Bucket Columns", "")
+    assert table_scan(spark, target).count() == store.where("airport_id IS NOT NULL").count()
