@@ -258,3 +258,31 @@ def test_snapshot_after_each_load(spark, sf001):
     got = read_latest(spark, f"{root}/snap").collect()
     want = dashboard.dashboard_snapshot(table_scan(spark, target)).collect()
     assert _bag(got) == _bag(want)
+
+
+def test_live_state_keeps_earliest_version_across_batches(spark):
+    from aerofeed.schemas import MESSAGE_SCHEMA
+    from aerofeed.sources.topic import file_topic_stream
+    from aerofeed.streaming.sink import read_latest, run_to_completion
+    root = _scratch()
+    topic_dir, folder, checkpoint = f"{root}/topic", f"{root}/out", f"{root}/ck"
+    t0 = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+
+    def land(partition, private, mode):
+        # Made-up page carrying one version of airport X.
+        page = ('{"items":[{"_id":"X","icaoCode":"XXXX","private":%s}]}'
+                % ("true" if private else "false"))
+        row = [(None, bytearray(page.encode()), "airports", partition, 0, t0, 0)]
+        spark.createDataFrame(row, MESSAGE_SCHEMA).coalesce(1).write.mode(mode).parquet(topic_dir)
+
+    def run():
+        run_to_completion(live.start_live_counts(file_topic_stream(spark, topic_dir), "access",
+                                                 folder, checkpoint))
+        return {r.access: r.total for r in read_latest(spark, folder).collect()}
+
+    land(1, True, "errorifexists")
+    assert run() == {"Est privé": 1}
+    # A version from partition 0 comes earlier in arrival order, though it
+    # is delivered later: it becomes the counted one.
+    land(0, False, "append")
+    assert run() == {"Est public": 1}
