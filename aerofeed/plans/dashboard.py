@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerofeed.functions.columns import access_label, category_label
+from aerofeed.schemas import ACCESS_LABELS
 from aerofeed.sources.table import read_table
 
 STORE = "airport_store"
@@ -264,15 +265,28 @@ SELECT metric, value, CASE WHEN value >= 80 THEN 'red' ELSE 'green' END AS statu
 
 
 def kpi_status(store: DataFrame, threshold: int = 80) -> DataFrame:
-    """The stat and access counts, red from ``threshold`` and green below."""
-    stats = store.agg(F.count("airport_id").alias("total_airports"),
-                      F.count_distinct("country").alias("countries_covered"))
-    stats = stats.unpivot([], ["total_airports", "countries_covered"], "metric", "value")
-    access = access_breakdown(store).select(F.col("access").alias("metric"),
-                                            F.col("total").alias("value"))
-    values = stats.unionByName(access)
-    return values.withColumn(
-        "status", F.when(F.col("value") >= threshold, "red").otherwise("green"))
+    """The stat and access counts, red from ``threshold`` and green below.
+
+    One aggregation computes every value; access labels without rows are
+    left out.
+    """
+    private = F.col("is_private")
+    labels = {True: private, False: ~private, None: private.isNull()}
+    values = store.agg(
+        F.count("airport_id").alias("total_airports"),
+        F.count_distinct("country").alias("countries_covered"),
+        *[F.count_if(cond).alias(f"access_{i}") for i, cond in enumerate(labels.values())])
+    rows = [F.struct(F.lit("total_airports").alias("metric"),
+                     F.col("total_airports").alias("value"), F.lit(True).alias("keep")),
+            F.struct(F.lit("countries_covered").alias("metric"),
+                     F.col("countries_covered").alias("value"), F.lit(True).alias("keep"))]
+    rows += [F.struct(F.lit(ACCESS_LABELS[flag]).alias("metric"),
+                      F.col(f"access_{i}").alias("value"),
+                      (F.col(f"access_{i}") > 0).alias("keep"))
+             for i, flag in enumerate(labels)]
+    return (values.select(F.inline(F.array(*rows))).where(F.col("keep"))
+            .select("metric", "value",
+                    F.when(F.col("value") >= threshold, "red").otherwise("green").alias("status")))
 
 
 def kpi_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,8 +329,8 @@ def dashboard_snapshot(store: DataFrame, top_k: int = 10, width: float = 500.0)
     """Every panel's numbers in one long table: (panel, label, value).
 
     The breakdowns (access, category, country, elevation bin) are one
-    grouping-sets aggregation, so the table is scanned once for all of them;
-    the two stats add one more aggregate.  Top countries keeps the ``top_k``
+    grouping-sets aggregation, and the two stats are derived from its
+    groups, so the table is scanned once for the whole snapshot.  Top countries keeps the ``top_k``
     largest (ties by country, null last), and ``share`` rows hold category
     percentages.
     """
@@ -350,8 +364,13 @@ def dashboard_snapshot(store: DataFrame, top_k: int = 10, width: float = 500.0)
     bins = grouped.where((F.col("gid") == gid["bin"]) & F.col("bin").isNotNull()).select(
         F.lit("elevation_histogram").alias("panel"), F.col("bin").cast("string").alias("label"),
         F.col("rows").cast("double").alias("value"))
-    stats = store.agg(F.count("airport_id").cast("double").alias("total_airports"),
-                      F.count_distinct("country").cast("double").alias("countries_covered")) \
+    # The stats come from the same grouping sets: ids summed over the access
+    # groups, and the non-null country groups counted.
+    stats = grouped.agg(
+        F.sum(F.when(F.col("gid") == gid["access"], F.col("ids"))).cast("double")
+        .alias("total_airports"),
+        F.count_if((F.col("gid") == gid["country"]) & F.col("country").isNotNull())
+        .cast("double").alias("countries_covered")) \
         .unpivot([], ["total_airports", "countries_covered"], "label", "value") \
         .select(F.lit("stats").alias("panel"), "label", "value")
     return (stats.unionByName(access).unionByName(category_rows).unionByName(share)
