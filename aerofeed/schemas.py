@@ -1,8 +1,8 @@
 """Fixed schemas, column lineage and label mappings of the airport feed.
 
 A topic message carries one page of the airport API as UTF-8 JSON.  The page
-and item schemas below are the wire contract; the flat airport row is the
-stored table's contract.  Everything is nullable.
+and item schemas below are the wire format; the flat airport row is the
+stored table's layout.  Everything is nullable.
 """
 
 from __future__ import annotations

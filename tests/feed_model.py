@@ -1,4 +1,4 @@
-"""A plain-Python model of the feed rules, used as a brute-force reference.
+"""A plain-Python model of the feed rules, used as a brute-force check.
 
 It reads every message with the standard ``json`` module and applies the
 rules one item at a time, with no Spark involved, so the Spark jobs can be
