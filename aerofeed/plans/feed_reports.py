@@ -428,7 +428,8 @@ def late_feed_messages(messages: DataFrame, chunk: int = 1 << 20) -> DataFrame:
 
 
 def late_feed_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return late_feed_messages(_topic(spark, data_dir))
+    # No page is parsed here, so the topic is read as it lies.
+    return late_feed_messages(read_table(spark, data_dir, TOPIC))
 
 
 def duplicate_feed_messages(messages: DataFrame) -> DataFrame:
@@ -450,7 +451,8 @@ def duplicate_feed_messages(messages: DataFrame) -> DataFrame:
 
 
 def duplicate_feed_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return duplicate_feed_messages(_topic(spark, data_dir))
+    # No page is parsed here, so the topic is read as it lies.
+    return duplicate_feed_messages(read_table(spark, data_dir, TOPIC))
 
 
 
