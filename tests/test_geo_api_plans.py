@@ -250,3 +250,12 @@ def test_api_page_coverage(spark, request, folder):
     log = spark.read.parquet(f"{path}/api_responses.parquet")
     got = {r.page: tuple(r)[1:] for r in api_reports.api_page_coverage(log).collect()}
     assert got == want
+
+
+def test_thresholds_scan_the_table_once(spark, sf001):
+    store = spark.read.parquet(f"{sf001}/airport_store.parquet")
+    df = dashboard.kpi_status(store)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    final = final.split("+- == Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1, final
