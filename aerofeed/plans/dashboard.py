@@ -328,11 +328,11 @@ def approx_elevation_quantiles_job(spark: SparkSession, data_dir: str) -> DataFr
 def dashboard_snapshot(store: DataFrame, top_k: int = 10, width: float = 500.0) -> DataFrame:
     """Every panel's numbers in one long table: (panel, label, value).
 
-    The breakdowns (access, category, country, elevation bin) are one
-    grouping-sets aggregation, and the two stats are derived from its
-    groups, so the table is scanned once for the whole snapshot.  Top countries keeps the ``top_k``
-    largest (ties by country, null last), and ``share`` rows hold category
-    percentages.
+    One grouping-sets aggregation counts the access, category, country and
+    elevation-bin groups in a single scan.  Everything else (category
+    shares, the ``top_k`` countries with ties by country and null last, the
+    two stats) comes from that small result through windows partitioned by
+    panel, so the table is read once and the aggregate is not recomputed.
     """
     x = F.col("elevation_meters").cast("double")
     keyed = store.select(
@@ -346,35 +346,36 @@ def dashboard_snapshot(store: DataFrame, top_k: int = 10, width: float = 500.0)
     ).agg(F.count(F.lit(1)).alias("rows"), F.count("airport_id").alias("ids"),
           F.grouping_id().alias("gid"))
     # grouping_id bits follow the grouping columns: access, category, country, bin.
-    gid = {"access": 7, "category": 11, "country": 13, "bin": 14}
-    access = grouped.where(F.col("gid") == gid["access"]).select(
-        F.lit("access").alias("panel"), F.col("access").alias("label"),
-        F.col("rows").cast("double").alias("value"))
-    category = grouped.where(F.col("gid") == gid["category"])
-    total_rows = F.sum("rows").over(Window.partitionBy())
-    share = category.select(F.lit("share").alias("panel"), F.col("category").alias("label"),
-                            (F.lit(100.0) * F.col("rows") / total_rows).alias("value"))
-    category_rows = category.select(F.lit("category").alias("panel"),
-                                     F.col("category").alias("label"),
-                                     F.col("rows").cast("double").alias("value"))
-    countries = (grouped.where(F.col("gid") == gid["country"])
-                 .orderBy(F.desc("ids"), F.asc_nulls_last("country")).limit(top_k)
-                 .select(F.lit("top_countries").alias("panel"), F.col("country").alias("label"),
-                         F.col("ids").cast("double").alias("value")))
-    bins = grouped.where((F.col("gid") == gid["bin"]) & F.col("bin").isNotNull()).select(
-        F.lit("elevation_histogram").alias("panel"), F.col("bin").cast("string").alias("label"),
-        F.col("rows").cast("double").alias("value"))
-    # The stats come from the same grouping sets: ids summed over the access
-    # groups, and the non-null country groups counted.
-    stats = grouped.agg(
-        F.sum(F.when(F.col("gid") == gid["access"], F.col("ids"))).cast("double")
-        .alias("total_airports"),
-        F.count_if((F.col("gid") == gid["country"]) & F.col("country").isNotNull())
-        .cast("double").alias("countries_covered")) \
-        .unpivot([], ["total_airports", "countries_covered"], "label", "value") \
-        .select(F.lit("stats").alias("panel"), "label", "value")
-    return (stats.unionByName(access).unionByName(category_rows).unionByName(share)
-            .unionByName(countries).unionByName(bins))
+    gid = F.col("gid")
+    panel = (F.when(gid == 7, "access").when(gid == 11, "category")
+             .when(gid == 13, "country").otherwise("bin"))
+    label = (F.when(gid == 7, F.col("access")).when(gid == 11, F.col("category"))
+             .when(gid == 13, F.col("country")).otherwise(F.col("bin").cast("string")))
+    groups = grouped.select(panel.alias("panel"), label.alias("label"), "rows", "ids")
+    by_panel = Window.partitionBy("panel")
+    ranked = Window.partitionBy("panel").orderBy(F.desc("ids"), F.asc_nulls_last("label"))
+    groups = groups.select(
+        "*", F.sum("rows").over(by_panel).alias("panel_rows"),
+        F.sum("ids").over(by_panel).alias("panel_ids"),
+        F.count("label").over(by_panel).alias("panel_labels"),
+        F.row_number().over(ranked).alias("rank"))
+
+    def out(name, lbl, value, keep):
+        return F.struct(F.lit(name).alias("panel"), lbl.alias("label"),
+                        value.cast("double").alias("value"), keep.alias("keep"))
+
+    p, lbl, rows = F.col("panel"), F.col("label"), F.col("rows")
+    first = F.col("rank") == 1
+    entries = F.array(
+        out("stats", F.lit("total_airports"), F.col("panel_ids"), (p == "access") & first),
+        out("stats", F.lit("countries_covered"), F.col("panel_labels"), (p == "country") & first),
+        out("access", lbl, rows, p == "access"),
+        out("category", lbl, rows, p == "category"),
+        out("share", lbl, F.lit(100.0) * rows / F.col("panel_rows"), p == "category"),
+        out("top_countries", lbl, F.col("ids"), (p == "country") & (F.col("rank") <= top_k)),
+        out("elevation_histogram", lbl, rows, (p == "bin") & lbl.isNotNull()))
+    return (groups.select(F.inline(entries)).where(F.col("keep"))
+            .select("panel", "label", "value"))
 
 
 def dashboard_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:

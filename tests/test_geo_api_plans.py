@@ -252,9 +252,10 @@ def test_api_page_coverage(spark, request, folder):
     assert got == want
 
 
-def test_thresholds_scan_the_table_once(spark, sf001):
+@pytest.mark.parametrize("panel", ["kpi_status", "dashboard_snapshot"])
+def test_panels_scan_the_table_once(spark, sf001, panel):
     store = spark.read.parquet(f"{sf001}/airport_store.parquet")
-    df = dashboard.kpi_status(store)
+    df = getattr(dashboard, panel)(store)
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     final = final.split("+- == Initial Plan ==")[0]
