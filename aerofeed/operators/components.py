@@ -1,13 +1,13 @@
-"""Connected components of an id graph, as iterated DataFrame joins.
-
-Labels start as the smallest id among a node and its neighbours.  Each
-round takes, for every node, the smallest label over its edges and then
-jumps to the label of its label (pointer jumping), which roughly halves the
-remaining distances; rounds repeat until no label changes.  The labels are
-checkpointed to the shared checkpoint folder every round, so the lineage
-stays short and a lost executor only repeats one round.  A node with a huge
-degree costs one skewed key in a sort-merge join and a partial aggregation,
-never a group held in one task.
+"""Connected components of an id graph, by contracting it round after round.
+
+In each round every node picks, among itself and its neighbours, the one
+that comes first in an order drawn anew for the round, and the graph of the
+picked nodes takes the place of the graph.  On average a constant share of
+the nodes goes in each round whatever the graph's shape, so a long chain
+takes a number of rounds that grows with the logarithm of its length.  A hub
+with very many neighbours is reduced on the map side, never held as a group.
+Each round is written to the shared checkpoint folder and read back, which
+gives the next round short lineage and true table sizes.
 """
 
 from __future__ import annotations
@@ -17,45 +17,47 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerofeed.runtime import ensure_checkpoint_dir
+from aerofeed.runtime import new_location
 
 log = logging.getLogger("aerofeed.components")
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    e = edges.select(F.col("src"), F.col("dst"))
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-        .where(F.col("src") != F.col("dst"))
+def _written(df: DataFrame, label: str) -> DataFrame:
+    path = new_location(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(node, label) for every node that has an edge; label is the smallest
-    node of its component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, label) for every node that has an edge to another one; label is
+    the smallest node of its component.
 
-    ``edges`` has string columns ``src`` and ``dst``.
+    ``edges`` has columns ``src`` and ``dst`` of one orderable type; edges
+    with a null end and edges from a node to itself are left out.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    sym = _both_ways(edges).distinct().checkpoint()
-    labels = (sym.groupBy("src").agg(F.min("dst").alias("m"))
-              .select(F.col("src").alias("node"), F.least("src", "m").alias("label"))
-              .checkpoint())
-    for round_no in range(max_rounds):
-        # Smallest label seen across each node's edges.
-        via_edges = (sym.join(labels.withColumnRenamed("node", "dst"), "dst")
-                     .groupBy("src").agg(F.min("label").alias("seen"))
-                     .withColumnRenamed("src", "node"))
-        merged = (labels.join(via_edges, "node", "left")
-                  .select("node", F.least("label", F.coalesce("seen", "label")).alias("label")))
-        # Pointer jumping: adopt the label of the current label.
-        parent = merged.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (merged.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).count())
-        labels = jumped
-        log.info("components round %d: %d labels changed", round_no, changed)
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    graph = _written(edges.where(F.col("src") != F.col("dst")).select("src", "dst"), "edges")
+    rounds: list[DataFrame] = []
+    while graph.head(1):
+        ends = graph.select("src", "dst").unionByName(graph.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        order = F.struct(F.xxhash64(F.lit(len(rounds)), "dst"), F.col("dst"))
+        own = F.struct(F.xxhash64(F.lit(len(rounds)), "src"), F.col("src").alias("dst"))
+        picked = ends.groupBy("src").agg(F.min(order).alias("first")) \
+            .select(F.col("src").alias("node"), F.least("first", own)["dst"].alias("label"))
+        picked = _written(picked, "picked")
+        rounds.append(picked)
+        for end in ("src", "dst"):
+            graph = graph.join(picked.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("label", end)
+        graph = _written(graph.where(F.col("src") != F.col("dst"))
+                         .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct(),
+                         "edges")
+        log.info("components round %d done", len(rounds))
+    if not rounds:
+        return graph.select(F.col("src").alias("node"), F.col("dst").alias("label"))
+    # Follow the picks from the last round, which has the fewest nodes, back to the first.
+    labels = rounds.pop()
+    while rounds:
+        last = labels.select(F.col("node").alias("label"), F.col("label").alias("_root"))
+        labels = rounds.pop().join(last, "label", "left").select("node", F.coalesce("_root", "label").alias("label"))
+        labels = _written(labels, "labels")
+    smallest = labels.groupBy("label").agg(F.min("node").alias("_least"))
+    return labels.join(smallest, "label").select("node", F.col("_least").alias("label"))
