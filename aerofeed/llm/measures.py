@@ -82,8 +82,9 @@ def measure(block: Block) -> dict[str, np.ndarray]:
     }
 
 
-def measured(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and every measure of the text, one row per input row.
+def measured(documents: DataFrame, *carry: str, text: str = "text") -> DataFrame:
+    """The ``carry`` columns (doc_id if none) and every measure of the text,
+    one row per input row.
 
     * n_words: runs of characters other than space and controls 9 to 13
     * word_chars: code points in words
@@ -94,15 +95,16 @@ def measured(documents: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
     All are 0 for a null or empty text.
     """
-    kind = documents.schema[key].dataType.simpleString()
-    schema = ", ".join([f"`{key}` {kind}", *[f"{m} long" for m in MEASURES]])
+    carried = documents.select(*(carry or ("doc_id",)))
+    schema = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in carried.schema],
+                        *[f"{m} long" for m in MEASURES]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(1)):
+            for block in blocks(batch.column("_text")):
                 found = measure(block)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, block.texts), *[pa.array(found[m]) for m in MEASURES]],
-                    names=[key, *MEASURES])
+                own = batch.drop_columns("_text").slice(block.first, block.texts)
+                yield pa.RecordBatch.from_arrays([*own.columns, *[pa.array(found[m]) for m in MEASURES]],
+                                                 names=[*own.schema.names, *MEASURES])
 
-    return documents.select(key, text).mapInArrow(run, schema)
+    return documents.select(*carried.columns, documents[text].alias("_text")).mapInArrow(run, schema)

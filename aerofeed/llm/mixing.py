@@ -84,3 +84,17 @@ def mix_sources(documents: DataFrame, weights: DataFrame, share: float, most: fl
             .join(edge.select("_source", "at", F.col("rest").alias("_rest"), "tied"), "_source", "left")
             .drop("rest").withColumnRenamed("_rest", "rest")
             .select(*columns, "source_size", "target", (F.col("whole") * F.col("size") + more).alias("taken")))
+
+
+def repeat_documents(taken: DataFrame, text: str = "text") -> DataFrame:
+    """The mix itself: each document as often as ``taken`` over ``size`` says.
+
+    A last repetition in part holds the first words, joined by a space.
+    Documents that the mix takes no words of are left out.
+    """
+    words = F.filter(F.split(F.col(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    times = F.sequence(F.lit(0).cast("long"), F.ceil(F.col("taken") / F.col("size")) - 1)
+    part = F.least(F.col("size"), F.col("taken") - F.col("_time") * F.col("size"))
+    whole = F.when(part == F.col("size"), F.col(text)) \
+        .otherwise(F.array_join(F.slice(words, F.lit(1), part.cast("int")), " "))
+    return taken.where(F.col("taken") > 0).withColumn("_time", F.explode(times)).withColumn(text, whole).drop("_time")

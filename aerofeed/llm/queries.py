@@ -11,11 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aerofeed.llm.embeddings import similar_vectors
 from aerofeed.llm.language import languages, prototypes
+from aerofeed.llm.lines import without_repeated_lines
 from aerofeed.llm.mixing import mix_sources
 from aerofeed.llm.packing import pack
 from aerofeed.llm.quality import held_out, quality_scores
 from aerofeed.llm.rules import ledger, passes
+from aerofeed.llm.similar import similar_groups
+from aerofeed.llm.spans import without_repeats
 from aerofeed.llm.tokens import token_pieces
 from aerofeed.llm.urls import ALLOW, BLOCK, filter_urls
 
@@ -81,3 +85,25 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                              F.struct("doc_id", F.xxhash64("text")).alias("_order"))
     return mix_sources(sized, cycled_weights(documents), share=1.5, most=2.0) \
         .select("doc_id", "size", "source_size", "target", "taken")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier ones, and a digest of the rest."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return without_repeats(documents).select("doc_id", "n_words", "n_removed",
+                                             F.sha2(F.col("text"), 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return similar_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every embedding belongs to."""
+    return similar_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), cosine=0.93)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, without later copies of runs of three lines or more."""
+    return without_repeated_lines(spark.read.parquet(f"{data_dir}/documents.parquet"))

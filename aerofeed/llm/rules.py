@@ -48,8 +48,8 @@ def mask(policy: str) -> int:
     return sum(1 << i for i, r in enumerate(RULES) if r.name in POLICIES[policy])
 
 
-def ledger(documents: DataFrame) -> DataFrame:
-    """doc_id, the measurements, and ``failures`` with bit i set if rule i fails.
+def ledger(documents: DataFrame, *carry: str) -> DataFrame:
+    """The ``carry`` columns (doc_id if none), the measurements, and ``failures`` with bit i set if rule i fails.
 
     One row per document row; a null text is measured as an empty one.
     """
@@ -58,7 +58,7 @@ def ledger(documents: DataFrame) -> DataFrame:
     failures = bits[0]
     for bit in bits[1:]:
         failures = failures.bitwiseOR(bit)
-    return measured(documents).withColumn("failures", failures)
+    return measured(documents, *carry).withColumn("failures", failures)
 
 
 def passes(policy: str):

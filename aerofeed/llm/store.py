@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 
 from aerofeed.runtime import new_location
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
+def saved(df: DataFrame, label: str, release: bool = False) -> DataFrame:
     """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read
     back: later steps start from files that any executor can read, and plan
-    with the table's true size."""
-    path = new_location(df.sparkSession, label)
+    with the table's true size.
+
+    The shuffle files behind ``df`` are then of no more use.  Spark removes
+    them when its driver collects garbage; ``release`` asks for that, so that
+    a job of many large steps needs the disk of one step and not of all.
+    """
+    spark = df.sparkSession
+    path = new_location(spark, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    if release:
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)
