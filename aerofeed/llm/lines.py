@@ -85,6 +85,8 @@ def without_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str
     gone = saved(repeated_lines(saved(lines, "lines"), min_lines).groupBy("key", "version")
                  .agg(F.collect_set("line").alias("_gone")), "repeated-lines", release=True)
     documents = documents.select("*", version.alias("_version"))
+    # The texts are joined in one way at every size: hashed, without a sort.
+    gone = gone.hint("shuffle_hash")
     joined = documents.join(gone, (documents["_version"] == gone["version"]) & documents[key].eqNullSafe(gone["key"]), "left")
 
     def rest(all_lines: Column) -> Column:
