@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerofeed.llm.store import saved
+from aerofeed.llm.store import discard, saved
 from aerofeed.llm.words import Block, blocks, mix, whole_windows, window_hashes, word_hashes
 from aerofeed.operators.components import connected_components
 
@@ -68,6 +68,21 @@ def shingle_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return shingles[new], of[new]
 
 
+class _Seen:
+    """Passes each node once in a task, which thins out exact copies before
+    any shuffle.  It forgets when it holds ``most`` nodes."""
+
+    def __init__(self, most: int = 1 << 20):
+        self.nodes, self.most = np.zeros(0, np.int64), most
+
+    def fresh(self, nodes: np.ndarray) -> np.ndarray:
+        first = np.zeros(len(nodes), bool)
+        first[np.unique(nodes, return_index=True)[1]] = True
+        first &= ~np.isin(nodes, self.nodes)
+        self.nodes = np.concatenate([self.nodes if len(self.nodes) < self.most else self.nodes[:0], nodes[first]])
+        return first
+
+
 def _nodes(shingles: np.ndarray, of: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
     """Size of each text's set, and a hash of the set."""
     size = np.bincount(of, minlength=texts)
@@ -78,7 +93,7 @@ def _nodes(shingles: np.ndarray, of: np.ndarray, texts: int) -> tuple[np.ndarray
 
 
 def _counted(documents: DataFrame, key: str) -> tuple[DataFrame, np.ndarray]:
-    """(key, n_shingles, node) of every document, and how common the shingles
+    """(key, n_shingles, node, classes) of every document, and how common the shingles
     of each slot are, as powers of two."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,12 +105,14 @@ def _counted(documents: DataFrame, key: str) -> tuple[DataFrame, np.ndarray]:
                 shingles, of = shingle_sets(block)
                 counts += np.bincount((shingles % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
                 size, node = _nodes(shingles, of, block.texts)
+                cell = of * CLASSES + (shingles % np.uint64(CLASSES)).astype(np.int64)
+                classes = np.bincount(cell, minlength=block.texts * CLASSES).astype("<u4").reshape(-1, CLASSES)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, block.texts), pa.array(size), pa.array(node),
-                     pa.nulls(block.texts, pa.int32()), pa.nulls(block.texts, pa.binary())], names=fields)
+                     pa.array([c.tobytes() for c in classes], pa.binary()), pa.nulls(block.texts, pa.int32()), pa.nulls(block.texts, pa.binary())], names=fields)
         if kind is not None:
             rows = counts.astype("<u4").reshape(-1, _SLOTS_PER_ROW)
-            empty = pa.nulls(len(rows), kind), pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.int64())
+            empty = [pa.nulls(len(rows), t) for t in (kind, pa.int64(), pa.int64(), pa.binary())]
             yield pa.RecordBatch.from_arrays(
                 [*empty, pa.array(np.arange(len(rows)), pa.int32()), pa.array([r.tobytes() for r in rows])], names=fields)
 
@@ -108,22 +125,23 @@ def _counted(documents: DataFrame, key: str) -> tuple[DataFrame, np.ndarray]:
         level = np.ceil(np.log2(total + 1)).astype(np.uint8)
         return pd.DataFrame({"part": [part], "level": [level.tobytes()]})
 
-    fields = [key, "n_shingles", "node", "part", "counts"]
+    fields = [key, "n_shingles", "node", "classes", "part", "counts"]
     kind = documents.schema[key].dataType.simpleString()
     found = saved(documents.select(key, "text").mapInArrow(
-        run, f"`{key}` {kind}, n_shingles long, node long, part int, counts binary"), "sets")
+        run, f"`{key}` {kind}, n_shingles long, node long, classes binary, part int, counts binary"), "sets")
     levels = found.where(F.col("part").isNotNull()).select("part", "counts").groupBy("part") \
         .applyInPandas(lambda frame: add([frame]), "part int, level binary").toPandas()
     table = np.zeros((SLOTS // _SLOTS_PER_ROW, _SLOTS_PER_ROW), np.uint8)
     for part, level in levels.itertuples(index=False):
         table[part] = np.frombuffer(level, np.uint8)
-    return found.where(F.col("part").isNull()).select(key, "n_shingles", "node"), table.ravel()
+    return found.where(F.col("part").isNull()).select(key, "n_shingles", "node", "classes"), table.ravel()
 
 
 def _prefixes(documents: DataFrame, common: np.ndarray) -> DataFrame:
     """(node, size, place, shingle) for the prefix of every set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = _Seen()
         for batch in batches:
             for block in blocks(batch.column(0)):
                 shingles, of = shingle_sets(block)
@@ -131,7 +149,7 @@ def _prefixes(documents: DataFrame, common: np.ndarray) -> DataFrame:
                 order = np.lexsort((shingles, common[shingles % np.uint64(SLOTS)], of))
                 shingles = shingles[order]
                 place = np.arange(len(of)) - (np.cumsum(size) - size)[of]
-                prefix = place <= size[of] - (4 * size[of] + 4) // 5
+                prefix = (place <= size[of] - (4 * size[of] + 4) // 5) & seen.fresh(node)[of]
                 of = of[prefix]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(node[of]), pa.array(size[of].astype(np.int32)), pa.array(place[prefix].astype(np.int32)),
@@ -141,22 +159,21 @@ def _prefixes(documents: DataFrame, common: np.ndarray) -> DataFrame:
 
 
 def _whole_sets(documents: DataFrame) -> DataFrame:
-    """(node, classes, shingles): the set, and its size in each hash class."""
+    """(node, shingles) of every set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = _Seen()
         for batch in batches:
             for block in blocks(batch.column(0)):
                 shingles, of = shingle_sets(block)
                 size, node = _nodes(shingles, of, block.texts)
-                cell = of * CLASSES + (shingles % np.uint64(CLASSES)).astype(np.int64)
-                classes = np.bincount(cell, minlength=block.texts * CLASSES).astype("<u4")
                 bounds = np.concatenate([[0], np.cumsum(size)])
+                fresh = np.flatnonzero(seen.fresh(node))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(node), pa.array([c.tobytes() for c in classes.reshape(-1, CLASSES)]),
-                     pa.array([shingles[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)])],
-                    names=["node", "classes", "shingles"])
+                    [pa.array(node[fresh]), pa.array([shingles[bounds[i]:bounds[i + 1]].tobytes() for i in fresh],
+                                                     pa.binary())], names=["node", "shingles"])
 
-    return documents.select("text").mapInArrow(run, "node long, classes binary, shingles binary")
+    return documents.select("text").mapInArrow(run, "node long, shingles binary")
 
 
 def _side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
@@ -170,8 +187,12 @@ def _may_link(a: str = "a", b: str = "b"):
     return (5 * size_a >= 4 * size_b) & (5 * size_b >= 4 * size_a) & (9 * overlap >= 4 * (size_a + size_b))
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (node_a, node_b) whose sets are similar enough."""
+def _links(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, key: str) -> DataFrame:
+    """The pairs (node_a, node_b) whose sets are similar enough.
+
+    ``nodes`` has each node's hash classes and a document that holds its
+    set.  Whole sets are made only for pairs that pass the suffix filter.
+    """
 
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,11 +211,17 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep.append(100 * shared >= 80 * (len(both) - shared))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    for column, check in (("classes", bounded), ("shingles", compared)):
-        pairs = saved(pairs.join(_side(sets, "a", "node", column), "node_a").join(_side(sets, "b", "node", column), "node_b")
-                      .select("node_a", "node_b", f"{column}_a", f"{column}_b")
-                      .mapInArrow(check, "node_a long, node_b long"), "pairs", release=True)
-    return pairs
+    def joined(table: DataFrame, column: str) -> DataFrame:
+        return pairs.join(_side(table, "a", "node", column), "node_a").join(_side(table, "b", "node", column), "node_b") \
+            .select("node_a", "node_b", f"{column}_a", f"{column}_b")
+
+    pairs = saved(joined(nodes, "classes").mapInArrow(bounded, "node_a long, node_b long"), "pairs", release=True)
+    ends = pairs.select(F.explode(F.array("node_a", "node_b")).alias("node")).distinct()
+    holders = nodes.join(ends, "node").select(key).distinct().hint("shuffle_hash")
+    sets = saved(_whole_sets(documents.select(key, "text").join(holders, key)), "whole-sets", release=True)
+    links = saved(joined(sets, "shingles").mapInArrow(compared, "node_a long, node_b long"), "links", release=True)
+    discard(sets)
+    return links
 
 
 def similar_groups(documents: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -205,19 +232,19 @@ def similar_groups(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     nulls, link with nothing.
     """
     members, common = _counted(documents, key)
-    rows = saved(_prefixes(documents, common).dropDuplicates(["shingle", "node"]), "prefixes", release=True)
-    centre = rows.groupBy("shingle").agg(F.min("node").alias("node_b"), F.max("node").alias("_last")) \
+    prefixes = saved(_prefixes(documents, common), "prefixes")
+    centre = prefixes.groupBy("shingle").agg(F.min("node").alias("node_b"), F.max("node").alias("_last")) \
         .where(F.col("node_b") < F.col("_last")).select("shingle", "node_b")
-    rows = saved(rows.join(centre, "shingle"), "shared-prefixes", release=True)
+    rows = saved(prefixes.join(centre, "shingle").dropDuplicates(["shingle", "node"]), "shared-prefixes", release=True)
+    discard(prefixes)
     often = rows.where(F.col("node") != F.col("node_b")).groupBy("node", "node_b").count()
     first = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "node_b"))
     pairs = saved(often.withColumn("_first", first).where(F.col("_first") <= CENTRES)
                   .select(F.col("node").alias("node_a"), "node_b"), "centres")
 
-    keyed = documents.select(key, "text").join(
-        members.join(rows.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min(key).alias(key)), key)
-    sets = saved(_whole_sets(keyed).dropDuplicates(["node"]), "whole-sets", release=True)
-    links = _links(pairs, sets)
+    nodes = saved(members.join(rows.select("node").distinct(), "node").groupBy("node")
+                  .agg(F.min(key).alias(key), F.first("classes").alias("classes")), "nodes")
+    links = _links(pairs, nodes, documents, key)
 
     def labelled(found: DataFrame) -> DataFrame:
         return connected_components(found.select(F.col("node_a").alias("src"), F.col("node_b").alias("dst")))
@@ -233,7 +260,7 @@ def similar_groups(documents: DataFrame, key: str = "doc_id") -> DataFrame:
               .join(other, (F.col("shingle_a") == F.col("shingle_b")) & (F.col("node_a") < F.col("node_b"))
                     & (F.col("label_a") != F.col("label_b")) & _may_link())
               .select("node_a", "node_b").distinct())
-    links = links.unionByName(_links(across, sets))
+    links = links.unionByName(_links(across, nodes, documents, key))
     smallest = members.where(F.col("n_shingles") > 0).join(labelled(links), "node", "left") \
         .withColumn("label", F.coalesce("label", "node"))
     smallest = saved(smallest.select("node", "label", key), "labels")

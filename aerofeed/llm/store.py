@@ -24,4 +24,13 @@ def saved(df: DataFrame, label: str, release: bool = False) -> DataFrame:
     if release:
         gc.collect()
         spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table._folder = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that ``saved`` returned and nothing needs any more."""
+    context = table.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(table._folder)
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)

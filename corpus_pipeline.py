@@ -49,7 +49,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """
     groups = similar_groups(docs.where(F.col("doc_id").isNotNull()))
     first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]) \
+    return docs.join(first.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]) \
         .unionByName(docs.where(F.col("doc_id").isNull()))
 
 
