@@ -29,9 +29,21 @@ def decode_value(value: Column | str = "value") -> Column:
     return _col(value).cast("string")
 
 
+# Closes the text that is parsed, so that a reader which stops after the first
+# complete value is noticed: it never gets here.
+END_MARK = "end-of-document-5f1c0a7e"
+
+
 def parse_document(text: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; null when the text is not JSON."""
-    return F.try_parse_json(_col(text))
+    """Parse JSON text into a VARIANT; null unless the text is one JSON value.
+
+    Text after the value makes it null.  The lambda keeps the parsed value,
+    so it is parsed once for both the check and the result.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{END_MARK}"]')))
+    complete = F.transform(F.array(whole), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "string") == END_MARK, F.variant_get(v, "$[0]", "variant")))
+    return F.get(complete, F.lit(0))
 
 
 def json_kind(v: Column) -> Column:
@@ -50,7 +62,9 @@ def kind_of_schema(s: Column) -> Column:
     """``json_kind`` from an already computed ``schema_of_variant`` string."""
     return (
         F.when(s == "STRING", F.lit(STRING))
-        .when(s == "BIGINT", F.lit(INTEGER))
+        # An integer beyond 64 bits is a decimal; a shorter decimal without
+        # fraction digits was written with one, as in 1.0.
+        .when((s == "BIGINT") | s.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), F.lit(INTEGER))
         .when(s == "BOOLEAN", F.lit(BOOLEAN))
         .when(s == "VOID", F.lit(NULL))
         .when(s.startswith("OBJECT"), F.lit(OBJECT))

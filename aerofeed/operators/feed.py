@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerofeed.functions.columns import runway_count
-from aerofeed.functions.json import (OBJECT, array_of, decode_value, elements,
+from aerofeed.functions.json import (END_MARK, OBJECT, array_of, decode_value, elements,
                                      field, is_json_null, is_object, page_items,
                                      parse_document, path, typed)
 from aerofeed.schemas import AIRPORT_SCHEMA, ENVELOPE_SCHEMA, ITEM_PATHS, ITEM_SCHEMA
@@ -116,8 +116,7 @@ def explode_items(pages: DataFrame, doc: str = DOC) -> DataFrame:
 # Only a page that is one well-formed JSON object with an items array gets
 # through without a corrupt record; the strict options stop the JSON reader
 # from accepting what a strict parser refuses.
-_ENVELOPE = ("limit VARIANT, totalCount VARIANT, totalPages VARIANT, page VARIANT, "
-             "items ARRAY<VARIANT>, _corrupt STRING")
+_ENVELOPE = "page STRUCT<items: ARRAY<VARIANT>>, end STRING, _corrupt STRING"
 _STRICT_JSON = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false",
                 "allowNonNumericNumbers": "false", "allowUnquotedControlChars": "false",
                 "mode": "PERMISSIVE"}
@@ -136,10 +135,11 @@ def explode_page_items(messages: DataFrame, value: str = "value", text: bool = F
     filter: each page is parsed exactly once.
     """
     src = F.col(value) if text else decode_value(value)
-    env = F.from_json(src, _ENVELOPE, _STRICT_JSON)
+    whole = F.concat(F.lit('{"page":'), src, F.lit(f',"end":"{END_MARK}"}}'))
+    env = F.from_json(whole, _ENVELOPE, _STRICT_JSON)
     rest = [c for c in messages.columns if c != value]
     pages = messages.select(*rest, env.alias("_env"))
-    usable = F.when(F.col("_env._corrupt").isNull(), F.col("_env.items"))
+    usable = F.when(F.col("_env._corrupt").isNull() & (F.col("_env.end") == END_MARK), F.col("_env.page.items"))
     rows = pages.select(*rest, F.posexplode_outer(usable).alias("position", ITEM))
     return rows.where(F.col("position").isNotNull() & ~is_json_null(F.col(ITEM)))
 

@@ -41,23 +41,6 @@ def first_versions(coded: DataFrame, keys: Sequence[str] = (KEY_COLUMN,),
         .select(*columns, count_as)
 
 
-def _key_parts(df: DataFrame, keys: Sequence[str], prefix: str) -> list:
-    """Null-safe join columns: the key with nulls replaced, and a null flag."""
-    parts = []
-    for i, k in enumerate(keys):
-        parts.append(F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"{prefix}{i}v"))
-        parts.append(F.col(k).isNull().alias(f"{prefix}{i}n"))
-    return parts
-
-
-def _all_keys_set(keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def stored_keys(existing: DataFrame, keys: Sequence[str] = (KEY_COLUMN,)) -> DataFrame:
     """Distinct stored keys without nulls.
 
@@ -66,41 +49,28 @@ def stored_keys(existing: DataFrame, keys: Sequence[str] = (KEY_COLUMN,)) -> Dat
     itself: the anti-join reuses that partitioning, and a table bucketed by
     the key needs no shuffle at all.
     """
-    return existing.select(*keys).where(_all_keys_set(keys)).distinct()
-
-
-def _anti_join_parts(incoming_set: DataFrame, incoming_null: DataFrame,
-                     existing_set: DataFrame, existing_null: DataFrame,
-                     keys: Sequence[str]) -> DataFrame:
-    """Anti-join split by whether the keys are all set (see ``new_rows``)."""
-    plain = incoming_set.join(existing_set.select(*keys).distinct(), list(keys), "left_anti")
-    left = incoming_null.select("*", *_key_parts(incoming_null, keys, "_i"))
-    right = existing_null.select(*_key_parts(existing_null, keys, "_s")).distinct()
-    cond = None
-    for i in range(len(keys)):
-        for suffix in ("v", "n"):
-            c = left[f"_i{i}{suffix}"] == right[f"_s{i}{suffix}"]
-            cond = c if cond is None else cond & c
-    unmatched = left.join(right, cond, "left_anti").select(*incoming_null.columns)
-    return plain.select(*incoming_set.columns).unionByName(unmatched)
+    return existing.select(*keys).dropna().distinct()
 
 
 def new_rows(incoming: DataFrame, existing: DataFrame,
              keys: Sequence[str] = (KEY_COLUMN,)) -> DataFrame:
     """Incoming rows whose key the existing table does not hold (null = null).
 
-    Rows whose keys are all set take a plain equality anti-join against the
-    distinct stored keys: incoming rows already grouped by the key are not
-    shuffled again, the distinct is reduced on the map side (an id stored
-    many times is shuffled once per map task), and a stored table bucketed
-    by the key needs no shuffle at all.  The few rows with a null key are
-    matched null-safely on their own.  No broadcast is forced, because the
-    stored side grows without bound: Spark broadcasts the keys only while
-    their measured size stays under its broadcast threshold.
+    One equality anti-join against the distinct stored keys, so the incoming
+    rows are computed once and, if already grouped by the key, not shuffled
+    again.  A null key never matches there; whether the table holds one is a
+    single value, asked on the side.  With several keys, the join itself
+    compares nulls.  No broadcast is forced, because the stored side grows
+    without bound.
     """
-    set_ = _all_keys_set(keys)
-    return _anti_join_parts(incoming.where(set_), incoming.where(~set_),
-                            existing.where(set_), existing.where(~set_), keys)
+    if len(keys) > 1:
+        stored = existing.select(*[F.col(k).alias(f"_stored_{k}") for k in keys]).distinct()
+        same = [incoming[k].eqNullSafe(stored[f"_stored_{k}"]) for k in keys]
+        return incoming.join(stored, same, "left_anti")
+    key = keys[0]
+    has_null = existing.where(F.col(key).isNull()).agg(F.count(F.lit(1)).alias("n")).scalar() > 0
+    return incoming.join(stored_keys(existing, keys), key, "left_anti") \
+        .select(*incoming.columns).where(F.col(key).isNotNull() | ~has_null)
 
 
 def batch_metrics(coded: DataFrame, existing: DataFrame,
@@ -144,40 +114,20 @@ def insert_if_absent(coded: DataFrame, target: Target, keys: Sequence[str] = (KE
                      order: Sequence[str] = ARRIVAL_ORDER, batch_id: int | None = None) -> BatchMetrics:
     """Append the first version of every id the target lacks.
 
-    ``coded`` holds flat airport rows with their arrival order.  All four
-    counts are observed while the single append job runs, each on its own
-    branch of the plan, instead of by separate count jobs.  Reading the
-    target fails the batch unless the target does not exist yet; write
-    errors fail it too.
+    ``coded`` holds flat airport rows with their arrival order.  The items
+    are read once, by the append; its counts are observed on the way.
+    Reading the target fails the batch unless the target does not exist yet;
+    write errors fail it too.
     """
-    spark = coded.sparkSession
-    if coded.isEmpty():
-        log.info("batch %s: empty", batch_id)
-        return BatchMetrics(0, 0, 0, 0)
-    set_ = _all_keys_set(keys)
-    first = first_versions(coded, keys, order, count_as="_n")
-    obs = {name: Observation(name) for name in
-           ("first_set", "first_null", "stored_set", "stored_null", "inserted")}
-
-    def counted(df: DataFrame, name: str, with_rows: bool) -> DataFrame:
-        aggs = [F.count(F.lit(1)).alias("rows")]
-        if with_rows:
-            aggs.append(F.sum("_n").alias("received"))
-        return df.observe(obs[name], *aggs)
-
-    existing = table_scan(spark, target, columns=list(keys))
-    fresh = _anti_join_parts(
-        counted(first.where(set_), "first_set", True),
-        counted(first.where(~set_), "first_null", True),
-        counted(existing.where(set_), "stored_set", False),
-        counted(existing.where(~set_), "stored_null", False), keys)
-    fresh = counted(fresh.drop("_n"), "inserted", False)
+    obs = {name: Observation(name) for name in ("first", "inserted")}
+    first = first_versions(coded, keys, order, count_as="_n").observe(
+        obs["first"], F.count(F.lit(1)).alias("rows"), F.sum("_n").alias("received"))
+    existing = table_scan(coded.sparkSession, target, columns=list(keys))
+    n_existing = existing.count()
+    fresh = new_rows(first, existing, keys).drop("_n").observe(obs["inserted"], F.count(F.lit(1)).alias("rows"))
     table_append(fresh, target)
-    metrics = BatchMetrics(
-        _observed(obs["first_set"], "received") + _observed(obs["first_null"], "received"),
-        _observed(obs["first_set"], "rows") + _observed(obs["first_null"], "rows"),
-        _observed(obs["stored_set"], "rows") + _observed(obs["stored_null"], "rows"),
-        _observed(obs["inserted"], "rows"))
+    metrics = BatchMetrics(_observed(obs["first"], "received"), _observed(obs["first"], "rows"),
+                           n_existing, _observed(obs["inserted"], "rows"))
     log.info("batch %s: received=%d unique=%d existing=%d new=%d", batch_id,
              metrics.n_received, metrics.n_unique, metrics.n_existing, metrics.n_new)
     return metrics

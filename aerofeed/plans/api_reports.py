@@ -51,7 +51,7 @@ def api_fetch_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requested_page(url: str = "url") -> F.Column:
     """The ``page`` query parameter of a request URL as an integer."""
-    return F.parse_url(F.col(url), F.lit("QUERY"), F.lit("page")).try_cast("int")
+    return F.try_parse_url(F.col(url), F.lit("QUERY"), F.lit("page")).try_cast("int")
 
 
 def api_page_coverage(log: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ continuous versions.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +25,7 @@ from aerofeed.operators.load import first_versions, insert_if_absent, new_rows
 from aerofeed.plans.dashboard import top_countries
 from aerofeed.runtime import new_location
 from aerofeed.schemas import AIRPORT_COLUMNS, ARRIVAL_ORDER, DECLARED_JSON_TYPES
-from aerofeed.sources.table import (Target, read_table, spread, table_append,
+from aerofeed.sources.table import (Target, read_table, table_append,
                                     table_scan)
 
 TOPIC = "feed_messages"
@@ -34,7 +33,7 @@ STORE = "airport_store"
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, TOPIC))
+    return read_table(spark, data_dir, TOPIC)
 
 
 def _store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,21 +101,16 @@ def quarantine_and_load(messages: DataFrame, quarantine: Target, target: Target)
     """Append the bad messages to ``quarantine`` and load the readable ones
     insert-once into ``target``; returns the quarantined rows.
 
-    The messages tagged with their parse status are persisted (memory, then
-    disk) for the two writes, so each page is checked once; lost blocks are
-    recomputed from the source.
+    Each write reads the messages from their source; no page is held in
+    memory or shuffled.
     """
     pages = page_documents(messages.select("partition", "offset", "timestamp", "value"))
     tagged = computed_once(pages, ["partition", "offset", "timestamp", "value"],
-                           {"reason": page_status("value", DOC)}).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bad = tagged.where(F.col("reason").isin(*BAD_STATUSES))
-        table_append(bad.select("partition", "offset", "timestamp", "reason",
-                                F.col("value").cast("string").alias("value")), quarantine)
-        good = tagged.where(~F.col("reason").isin(*BAD_STATUSES)).drop("reason")
-        insert_if_absent(coded_items(good, keep=("partition", "offset")), target)
-    finally:
-        tagged.unpersist()
+                           {"reason": page_status("value", DOC)})
+    bad = tagged.where(F.col("reason").isin(*BAD_STATUSES))
+    table_append(bad.select("partition", "offset", "timestamp", "reason",
+                            F.col("value").cast("string").alias("value")), quarantine)
+    insert_if_absent(coded_items(messages, keep=("partition", "offset")), target)
     return table_scan(messages.sparkSession, quarantine, schema=QUARANTINE_SCHEMA)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aerofeed.functions.columns import normalise_code
 from aerofeed.operators.components import connected_components
-from aerofeed.operators.geo import nearby_pairs
+from aerofeed.operators.geo import distinct_points, nearby_pairs
 from aerofeed.sources.table import read_table
 
 STORE = "airport_store"
@@ -38,9 +38,15 @@ def shared_code_edges(store: DataFrame) -> DataFrame:
 def airport_identity_clusters(store: DataFrame, max_distance_m: float = 1000.0) -> DataFrame:
     """Ids linked by a shared code or a position within the distance,
     transitively; one row per id in a cluster of two or more."""
-    near = nearby_pairs(store, max_distance_m).select(
+    # Ids at one point are tied to the smallest of them, which alone looks for
+    # neighbours: a point shared by many ids makes no pairs among them.
+    points = distinct_points(store)
+    centres = points.groupBy("lon", "lat").agg(F.min("id").alias("centre"))
+    same_point = points.join(centres, ["lon", "lat"]).where(F.col("id") != F.col("centre")) \
+        .select(F.col("id").alias("src"), F.col("centre").alias("dst"))
+    near = nearby_pairs(centres, max_distance_m, "centre", "lon", "lat").select(
         F.col("id_a").alias("src"), F.col("id_b").alias("dst"))
-    edges = shared_code_edges(store).unionByName(near)
+    edges = shared_code_edges(store).unionByName(same_point).unionByName(near)
     labels = connected_components(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes, "label")

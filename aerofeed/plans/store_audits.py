@@ -260,7 +260,10 @@ GROUP BY airport_id HAVING count(*) >= 2
 def store_duplicate_ids(store: DataFrame) -> DataFrame:
     """Ids stored more than once, with their number of distinct versions."""
     whole_row = F.struct(*[F.col(c) for c in AIRPORT_COLUMNS])
-    return (store.where(F.col("airport_id").isNotNull())
+    # Most ids are stored once: find the others by id alone, then compare their rows.
+    often = store.where(F.col("airport_id").isNotNull()).groupBy("airport_id").count() \
+        .where(F.col("count") >= 2).select("airport_id")
+    return (store.join(often, "airport_id", "left_semi")
             .groupBy("airport_id")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.count_distinct(whole_row).alias("versions"))

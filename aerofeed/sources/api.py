@@ -10,6 +10,7 @@ the raw response log; server errors and timeouts are retried.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import sys
 import time
@@ -38,7 +39,7 @@ def fetch(url: str, timeout_s: float) -> tuple[int | None, int | None, str | Non
     except urllib.error.HTTPError as err:
         body = err.read().decode("utf-8", errors="replace")
         status = err.code
-    except (urllib.error.URLError, TimeoutError, OSError):
+    except (urllib.error.URLError, http.client.HTTPException, TimeoutError, OSError):
         return None, None, None
     return status, int((time.monotonic() - start) * 1000), body
 
@@ -63,10 +64,12 @@ class ApiPagesReader(DataSourceReader):
         self.pages = int(pages) if pages else None
 
     def _page_count(self) -> int:
-        status, _, body = fetch(self.url.format(page=self.first_page), self.timeout_s)
-        if status != 200 or body is None:
-            raise RuntimeError(f"cannot read the page count: status {status}")
-        return int(json.loads(body)["totalPages"])
+        """From the first page, retried as any page is."""
+        status = None
+        for _, _, _, _, status, _, body in self.read(PageRange(self.first_page, self.first_page)):
+            if status == 200 and body is not None:
+                return int(json.loads(body)["totalPages"])
+        raise RuntimeError(f"cannot read the page count: status {status}")
 
     def partitions(self) -> list[PageRange]:
         total = self.pages if self.pages is not None else self._page_count()

@@ -12,6 +12,7 @@ catalog or JDBC table, where the catalog or the database drops the data.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -56,23 +57,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin rows over at least the session's default parallelism when
-    the scan yields fewer partitions.
-
-    A few large files (one Parquet row group each) would otherwise be parsed
-    by a few tasks; a topic spread over many files is left as it is, so no
-    shuffle is added at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+# How databases word a missing table; a missing column, role or database is
+# another matter and fails the read.
+_NO_TABLE = re.compile(r"""(relation|table|view)\s+["'`\w.]+\s+(does not|doesn't) exist|Table not found""", re.IGNORECASE)
 
 
 def _is_missing(err: Exception) -> bool:
     text = str(err)
-    return any(s in text for s in (
-        "PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "does not exist",
-        "Table not found", "doesn't exist"))
+    return any(s in text for s in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")) or bool(_NO_TABLE.search(text))
 
 
 def _jdbc_reader(spark: SparkSession, target: Target):

@@ -13,7 +13,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +21,7 @@ from aerofeed.operators.load import BatchMetrics, insert_if_absent
 from aerofeed.plans.dashboard import dashboard_snapshot
 from aerofeed.plans.feed_reports import quarantine_bad_messages
 from aerofeed.runtime import new_location
-from aerofeed.sources.table import Target, spread, table_append, table_reset, table_scan
+from aerofeed.sources.table import Target, table_append, table_reset, table_scan
 from aerofeed.sources.topic import file_topic_stream
 from aerofeed.streaming.sink import run_to_completion, write_epoch
 
@@ -40,16 +39,10 @@ def load_batch(target: Target, on_metrics: Callable[[int, BatchMetrics], None] |
     inserted rows and stored as that batch's epoch.
     """
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        # The batch is read more than once (empty check, append, optional
-        # quarantine); keep it instead of fetching it from the source again.
-        messages = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if quarantine is not None:
-                table_append(quarantine_bad_messages(messages), quarantine)
-            coded = coded_items(messages, keep=("partition", "offset"))
-            metrics = insert_if_absent(coded, target, batch_id=epoch_id)
-        finally:
-            messages.unpersist()
+        if quarantine is not None:
+            table_append(quarantine_bad_messages(batch), quarantine)
+        coded = coded_items(batch, keep=("partition", "offset"))
+        metrics = insert_if_absent(coded, target, batch_id=epoch_id)
         if snapshot is not None and metrics.n_new > 0:
             write_epoch(dashboard_snapshot(table_scan(batch.sparkSession, target)),
                         snapshot, epoch_id)
@@ -83,19 +76,22 @@ def load_topic_folder(spark: SparkSession, topic_path: str, target: Target, chec
     return seen
 
 
-def rebuild_airport_table(spark: SparkSession, topic_path: str, target: Target,
-                          checkpoint: str | None = None) -> DataFrame:
-    """Drop and recreate the target, then load the whole topic into it.
+def rebuild_airport_table(messages: DataFrame, target: Target, checkpoint: str | None = None) -> DataFrame:
+    """Drop and recreate the target, then load everything that the message
+    stream holds by now into it.
 
-    The load reads from the earliest message and starts from a new
-    checkpoint, so nothing of an earlier run is skipped.
+    ``messages`` is any topic stream, Kafka or landed files, that starts at
+    the earliest message.  The load starts from a new checkpoint, so nothing
+    of an earlier run is skipped.
     """
+    spark = messages.sparkSession
     table_reset(spark, target)
-    load_topic_folder(spark, topic_path, target, checkpoint or new_location(spark, "rebuild-checkpoint"))
+    run_to_completion(stream_load(messages, target, checkpoint or new_location(spark, "rebuild-checkpoint"),
+                                  {"availableNow": True}))
     return table_scan(spark, target)
 
 
 def rebuild_airport_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a new stored table from the topic in ``data_dir``."""
     target = Target.parquet(new_location(spark, "rebuilt-airports"))
-    return rebuild_airport_table(spark, f"{data_dir.rstrip('/')}/feed_messages.parquet", target)
+    return rebuild_airport_table(file_topic_stream(spark, f"{data_dir.rstrip('/')}/feed_messages.parquet"), target)

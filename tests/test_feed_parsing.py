@@ -195,3 +195,14 @@ def test_extract_json_fields_and_column_helpers(spark):
                                                                      (None, None)]
     assert [r[0] for r in arrays.select(runway_count("c")).collect()] == [2, 1, -1]
     assert [r[0] for r in arrays.select(runway_count("c", missing=None)).collect()] == [2, 1, None]
+
+
+def test_text_after_the_page_is_refused_by_both_readers(spark):
+    # Made-up pages: complete, with text after them, and two in one message.
+    from aerofeed.operators.feed import explode_page_items, page_documents, page_status
+    page = '{"page": 1, "items": [{"_id": "a"}]}'
+    texts = [page, f" {page}\n", f"{page} trailing", f"{page}</html>", page + page, f"{page}] x", f"{page}}} x", f"{page},{page}"]
+    df = spark.createDataFrame([(i, bytearray(t.encode())) for i, t in enumerate(texts)], "id int, value binary")
+    status = [r[0] for r in page_documents(df).orderBy("id").select(page_status()).collect()]
+    assert status == ["ok"] * 2 + ["unparsable"] * 6
+    assert sorted(r.id for r in explode_page_items(df).collect()) == [0, 1]

@@ -105,6 +105,24 @@ def test_long_chain_converges(spark):
     assert got == {("id000", 41)}
 
 
+@pytest.mark.parametrize("length", [60, 1000])
+def test_shuffled_chain_is_one_component(spark, length):
+    import random
+    from aerofeed.operators.components import connected_components
+    ids = list(range(length))
+    random.Random(1).shuffle(ids)
+    edges = spark.createDataFrame(list(zip(ids[:-1], ids[1:], strict=True)), "src long, dst long")
+    got = connected_components(edges).collect()
+    assert len(got) == length and {r.label for r in got} == {0}
+
+
+def test_ids_at_one_point_are_one_cluster(spark):
+    rows = [(f"id{i:04d}", None, 20.0, 10.0) for i in range(1500)]
+    df = spark.createDataFrame(rows, "airport_id string, icao string, longitude double, latitude double")
+    got = geo_reports.airport_identity_clusters(df).groupBy("cluster_id", "cluster_size").count().collect()
+    assert [tuple(r) for r in got] == [("id0000", 1500, 1500)]
+
+
 def test_normalised_codes(spark):
     df = spark.createDataFrame([(" lszh ",), ("",), ("  ",), (None,), ("EGLL",)], "c string")
     assert [r[0] for r in df.select(normalise_code("c")).collect()] == ["LSZH", None, None, None, "EGLL"]

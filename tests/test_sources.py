@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerofeed.schemas import AIRPORT_SCHEMA
-from aerofeed.sources.table import (Target, spread, table_append, table_replace, table_reset,
+from aerofeed.sources.table import (Target, table_append, table_replace, table_reset,
                                     table_scan, target_exists)
 from aerofeed.sources.topic import as_messages, folder_publish, kafka_options, stream_path
 
@@ -78,11 +78,42 @@ def test_published_folder_holds_key_and_value(spark, odd):
     assert back.columns == ["key", "value"] and back.count() == store.count()
 
 
-def test_spread_only_when_partitions_are_few(spark, odd):
-    df = spark.read.parquet(f"{odd}/feed_messages.parquet")
-    assert spread(df, 16).rdd.getNumPartitions() == 16
-    many = df.repartition(20)
-    assert spread(many, 4) is many
+def test_only_a_missing_table_reads_as_empty():
+    from aerofeed.sources.table import _is_missing
+    assert _is_missing(Exception('ERROR: relation "airports" does not exist'))
+    assert _is_missing(Exception("[PATH_NOT_FOUND] Path does not exist"))
+    for other in ('column "airport_id" does not exist', 'role "loader" does not exist', 'database "feed" does not exist'):
+        assert not _is_missing(Exception(other))
+
+
+def test_cut_off_and_failing_responses_are_attempts(monkeypatch):
+    import http.client
+    from aerofeed.sources import api
+    answers = iter([http.client.IncompleteRead(b"{"), (503, 1, "busy"), (200, 1, '{"totalPages": 3}')])
+
+    def opened(url, timeout):
+        answer = next(answers)
+        if isinstance(answer, Exception):
+            raise answer
+        return _Response(*answer)
+
+    monkeypatch.setattr(api.urllib.request, "urlopen", opened)
+    reader = api.ApiPagesReader({"url": "http://api.example/{page}", "backoff": "0"})
+    assert [(p.first, p.last) for p in reader.partitions()] == [(1, 3)]
+
+
+class _Response:
+    def __init__(self, status, _, body):
+        self.status, self.body = status, body.encode()
+
+    def read(self):
+        return self.body
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *error):
+        return False
 
 
 def test_file_topic_batch_and_dedup(spark, odd):

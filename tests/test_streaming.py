@@ -18,6 +18,7 @@ from aerofeed.operators.load import insert_if_absent
 from aerofeed.plans import feed_reports as fr
 from aerofeed.sources.table import Target, table_append, table_scan
 from aerofeed.streaming import live
+from aerofeed.sources.topic import file_topic_stream
 from aerofeed.streaming.load import load_batch, load_topic_folder, rebuild_airport_table
 
 ACCESS = {True: "Est privé", False: "Est public", None: "Inconnu"}
@@ -145,7 +146,7 @@ def test_unreadable_target_fails_the_batch(spark, sf001):
 
 def test_rebuild_matches_batch_rebuild(spark, sf001):
     target = Target.parquet(f"{_scratch()}/rebuilt")
-    got = rebuild_airport_table(spark, f"{sf001}/feed_messages.parquet", target).collect()
+    got = rebuild_airport_table(file_topic_stream(spark, f"{sf001}/feed_messages.parquet"), target).collect()
     want = fr.rebuilt_table(spark.read.parquet(f"{sf001}/feed_messages.parquet")).collect()
     assert _bag(got) == _bag(want)
     ids = [r.airport_id for r in got]
