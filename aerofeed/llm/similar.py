@@ -181,12 +181,31 @@ def _side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
 
 
 def _may_link(a: str = "a", b: str = "b"):
-    """Length and positional filters on two rows that share a prefix shingle."""
+    """Length and positional filters on two rows that share a prefix shingle.
+
+    The overlap is bounded as if the shingle were the first that the two sets
+    share.  Similar sets pass at the one that is the first.
+    """
     size_a, size_b, place_a, place_b = (F.col(f"{c}_{s}") for c in ("size", "place") for s in (a, b))
-    overlap = F.least(place_a, place_b) + 1 + F.least(size_a - place_a, size_b - place_b) - 1
+    overlap = F.least(size_a - place_a, size_b - place_b)
     return (5 * size_a >= 4 * size_b) & (5 * size_b >= 4 * size_a) & (9 * overlap >= 4 * (size_a + size_b))
 
 
+def _centres(prefixes: DataFrame) -> DataFrame:
+    """(shingle, node_b, size_b, place_b): of each shingle that several nodes
+    have, the node where it comes first.
+
+    Changed words give a copy rare shingles, which push the others back, so
+    this is the text that the copies were made from, or one close to it.
+    """
+    rank = F.shiftleft(F.col("place").cast("long"), 32) + F.col("node").bitwiseAND(0xFFFFFFFF)
+    return prefixes.withColumn("_rank", rank).groupBy("shingle").agg(
+        F.min_by("node", "_rank").alias("node_b"), F.min_by("size", "_rank").alias("size_b"),
+        F.min("_rank").alias("_rank"), F.min("node").alias("_first"), F.max("node").alias("_last")) \
+        .where(F.col("_first") < F.col("_last")) \
+        .select("shingle", "node_b", "size_b", F.shiftright("_rank", 32).cast("int").alias("place_b"))
+
+
 def _links(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, key: str) -> DataFrame:
     """The pairs (node_a, node_b) whose sets are similar enough.
 
@@ -233,11 +252,11 @@ def similar_groups(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     """
     members, common = _counted(documents, key)
     prefixes = saved(_prefixes(documents, common), "prefixes")
-    centre = prefixes.groupBy("shingle").agg(F.min("node").alias("node_b"), F.max("node").alias("_last")) \
-        .where(F.col("node_b") < F.col("_last")).select("shingle", "node_b")
-    rows = saved(prefixes.join(centre, "shingle").dropDuplicates(["shingle", "node"]), "shared-prefixes", release=True)
+    rows = saved(prefixes.join(_centres(prefixes), "shingle").dropDuplicates(["shingle", "node"]),
+                 "shared-prefixes", release=True)
     discard(prefixes)
-    often = rows.where(F.col("node") != F.col("node_b")).groupBy("node", "node_b").count()
+    often = rows.withColumnsRenamed({"size": "size_a", "place": "place_a"}) \
+        .where((F.col("node") != F.col("node_b")) & _may_link()).groupBy("node", "node_b").count()
     first = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "node_b"))
     pairs = saved(often.withColumn("_first", first).where(F.col("_first") <= CENTRES)
                   .select(F.col("node").alias("node_a"), "node_b"), "centres")
@@ -251,15 +270,17 @@ def similar_groups(documents: DataFrame, key: str = "doc_id") -> DataFrame:
 
     grouped = rows.select("shingle", "node", "size", "place").join(labelled(links), "node", "left") \
         .withColumn("label", F.coalesce("label", "node"))
-    apart = grouped.groupBy("shingle").agg(F.min("label").alias("_a"), F.max("label").alias("_b")) \
-        .where(F.col("_a") < F.col("_b")).select("shingle")
-    grouped = saved(grouped.join(apart, "shingle"), "apart")
-    columns = ["shingle", "node", "size", "place", "label"]
-    other = _side(grouped, "b", *columns)
+    # Of each shingle, the component with most nodes is only compared with the others, not with itself.
+    most = grouped.groupBy("shingle", "label").count().groupBy("shingle") \
+        .agg(F.max_by("label", "count").alias("main"), F.count("*").alias("_labels")).where(F.col("_labels") > 1)
+    grouped = saved(grouped.join(most.select("shingle", "main"), "shingle"), "apart")
+    columns = ["shingle", "node", "size", "place", "label", "main"]
+    other = _side(grouped.where(F.col("label") != F.col("main")), "b", *columns)
     across = (_side(grouped, "a", *columns)
-              .join(other, (F.col("shingle_a") == F.col("shingle_b")) & (F.col("node_a") < F.col("node_b"))
-                    & (F.col("label_a") != F.col("label_b")) & _may_link())
-              .select("node_a", "node_b").distinct())
+              .join(other, (F.col("shingle_a") == F.col("shingle_b")) & (F.col("label_a") != F.col("label_b"))
+                    & ((F.col("label_a") == F.col("main_a")) | (F.col("node_a") < F.col("node_b"))) & _may_link())
+              .select(F.least("node_a", "node_b").alias("node_a"), F.greatest("node_a", "node_b").alias("node_b"))
+              .distinct())
     links = links.unionByName(_links(across, nodes, documents, key))
     smallest = members.where(F.col("n_shingles") > 0).join(labelled(links), "node", "left") \
         .withColumn("label", F.coalesce("label", "node"))
