@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerofeed.llm.store import saved
+from aerofeed.llm.store import discard, saved
 
 MIN_LINES = 3
 PLACE = ("key", "version", "line")
@@ -82,8 +82,10 @@ def without_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str
     version = F.xxhash64(F.col(text)).alias("version")
     lines = documents.select(F.col(key).alias("key"), version, F.posexplode(
         F.transform(worded_lines(F.col(text)), lambda line: F.xxhash64(line))).alias("line", "rank"))
-    gone = saved(repeated_lines(saved(lines, "lines"), min_lines).groupBy("key", "version")
-                 .agg(F.collect_set("line").alias("_gone")), "repeated-lines", release=True)
+    lines = saved(lines, "lines")
+    gone = saved(repeated_lines(lines, min_lines).groupBy("key", "version").agg(F.collect_set("line").alias("_gone")),
+                 "repeated-lines", release=True)
+    discard(lines)
     documents = documents.select("*", version.alias("_version"))
     # The texts are joined in one way at every size: hashed, without a sort.
     gone = gone.hint("shuffle_hash")

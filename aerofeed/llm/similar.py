@@ -191,19 +191,16 @@ def _may_link(a: str = "a", b: str = "b"):
     return (5 * size_a >= 4 * size_b) & (5 * size_b >= 4 * size_a) & (9 * overlap >= 4 * (size_a + size_b))
 
 
-def _centres(prefixes: DataFrame) -> DataFrame:
-    """(shingle, node_b, size_b, place_b): of each shingle that several nodes
-    have, the node where it comes first.
+def _centres(rows: DataFrame) -> DataFrame:
+    """(shingle, node_b, size_b, place_b): for each shingle the node where it comes first.
 
     Changed words give a copy rare shingles, which push the others back, so
     this is the text that the copies were made from, or one close to it.
     """
     rank = F.shiftleft(F.col("place").cast("long"), 32) + F.col("node").bitwiseAND(0xFFFFFFFF)
-    return prefixes.withColumn("_rank", rank).groupBy("shingle").agg(
+    return rows.withColumn("_rank", rank).groupBy("shingle").agg(
         F.min_by("node", "_rank").alias("node_b"), F.min_by("size", "_rank").alias("size_b"),
-        F.min("_rank").alias("_rank"), F.min("node").alias("_first"), F.max("node").alias("_last")) \
-        .where(F.col("_first") < F.col("_last")) \
-        .select("shingle", "node_b", "size_b", F.shiftright("_rank", 32).cast("int").alias("place_b"))
+        F.shiftright(F.min("_rank"), 32).cast("int").alias("place_b"))
 
 
 def _links(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, key: str) -> DataFrame:
@@ -252,10 +249,12 @@ def similar_groups(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     """
     members, common = _counted(documents, key)
     prefixes = saved(_prefixes(documents, common), "prefixes")
-    rows = saved(prefixes.join(_centres(prefixes), "shingle").dropDuplicates(["shingle", "node"]),
-                 "shared-prefixes", release=True)
+    shared = prefixes.groupBy("shingle").agg(F.min("node").alias("_first"), F.max("node").alias("_last")) \
+        .where(F.col("_first") < F.col("_last")).select("shingle")
+    shared = saved(shared, "shared-shingles", release=True)
+    rows = saved(prefixes.join(shared, "shingle").dropDuplicates(["shingle", "node"]), "shared-prefixes", release=True)
     discard(prefixes)
-    often = rows.withColumnsRenamed({"size": "size_a", "place": "place_a"}) \
+    often = rows.withColumnsRenamed({"size": "size_a", "place": "place_a"}).join(_centres(rows), "shingle") \
         .where((F.col("node") != F.col("node_b")) & _may_link()).groupBy("node", "node_b").count()
     first = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "node_b"))
     pairs = saved(often.withColumn("_first", first).where(F.col("_first") <= CENTRES)
@@ -274,6 +273,7 @@ def similar_groups(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     most = grouped.groupBy("shingle", "label").count().groupBy("shingle") \
         .agg(F.max_by("label", "count").alias("main"), F.count("*").alias("_labels")).where(F.col("_labels") > 1)
     grouped = saved(grouped.join(most.select("shingle", "main"), "shingle"), "apart")
+    discard(rows)
     columns = ["shingle", "node", "size", "place", "label", "main"]
     other = _side(grouped.where(F.col("label") != F.col("main")), "b", *columns)
     across = (_side(grouped, "a", *columns)
@@ -282,6 +282,8 @@ def similar_groups(documents: DataFrame, key: str = "doc_id") -> DataFrame:
               .select(F.least("node_a", "node_b").alias("node_a"), F.greatest("node_a", "node_b").alias("node_b"))
               .distinct())
     links = links.unionByName(_links(across, nodes, documents, key))
+    discard(grouped)
+    discard(nodes)
     smallest = members.where(F.col("n_shingles") > 0).join(labelled(links), "node", "left") \
         .withColumn("label", F.coalesce("label", "node"))
     smallest = saved(smallest.select("node", "label", key), "labels")
