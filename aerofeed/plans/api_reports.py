@@ -20,7 +20,7 @@ from aerofeed.runtime import new_location
 from aerofeed.schemas import AIRPORT_COLUMNS
 from aerofeed.sources.api import api_pages
 from aerofeed.sources.table import read_table
-from aerofeed.sources.topic import as_messages, folder_publish
+from aerofeed.sources.topic import folder_publish
 
 API_LOG = "api_responses"
 STORE = "airport_store"
@@ -118,10 +118,15 @@ def collect_api_pages(log: DataFrame) -> DataFrame:
 
 
 def publish_api_pages(log: DataFrame, pages_out: str, rejects_out: str) -> None:
-    """Publish kept pages to a topic folder and set rejected fetches aside."""
+    """Publish kept pages to a topic folder and set rejected fetches aside.
+
+    Beside key and value the folder has each page's fetch and number.
+    """
     kept, rejected = split_fetches(log)
-    folder_publish(as_messages(kept.select(counter(DOC, "page").alias("page"), "body"),
-                               "page", "body"), pages_out)
+    page = counter(DOC, "page")
+    folder_publish(kept.select(page.cast("string").alias("key"), F.col("body").alias("value"),
+                               "request_id", "requested_at", page.alias("page")),
+                   pages_out, keep=("request_id", "requested_at", "page"))
     rejected.select("request_id", "requested_at", "url", "attempt", "http_status",
                     "duration_ms").write.mode("errorifexists").parquet(rejects_out)
 
@@ -162,16 +167,17 @@ def collect_api_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the kept pages of the fetch log to a new topic folder, set the
     rejected fetches aside, and return the published pages."""
     log = _log(spark, data_dir)
-    publish_api_pages(log, new_location(spark, "api-pages"), new_location(spark, "api-rejects"))
-    return collect_api_pages(log)
+    pages = new_location(spark, "api-pages")
+    publish_api_pages(log, pages, new_location(spark, "api-rejects"))
+    return spark.read.parquet(pages).select("request_id", "requested_at", "page", "value")
 
 
 def repack_api_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repack the fetched airports and publish them to a new topic folder."""
     records = repack_api_items(_log(spark, data_dir))
     out = new_location(spark, "airport-records")
-    folder_publish(records.select(F.col("airport_id").alias("key"), "value"), out)
-    return records
+    folder_publish(records.withColumn("key", F.col("airport_id")), out, keep=records.drop("value").columns)
+    return spark.read.parquet(out).select(*records.columns)
 
 
 def publish_airport_records_job(spark: SparkSession, data_dir: str) -> DataFrame:

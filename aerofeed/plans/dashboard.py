@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerofeed.functions.columns import access_label, category_label
+from aerofeed.functions.columns import access_label, category_label, valid_point
 from aerofeed.schemas import ACCESS_LABELS
 from aerofeed.sources.table import read_table
 
@@ -328,8 +328,10 @@ def approx_elevation_quantiles_job(spark: SparkSession, data_dir: str) -> DataFr
 def dashboard_snapshot(store: DataFrame, top_k: int = 10, width: float = 500.0) -> DataFrame:
     """Every panel's numbers in one long table: (panel, label, value).
 
-    One grouping-sets aggregation counts the access, category, country and
-    elevation-bin groups in a single scan.  Everything else (category
+    One grouping-sets aggregation counts the access, category, country,
+    elevation-bin and map-cell groups in a single scan.  The map panel has
+    rows per one-degree cell, labelled "longitude,latitude" of its lower
+    corner, so that it stays small for any table.  Everything else (category
     shares, the ``top_k`` countries with ties by country and null last, the
     two stats) comes from that small result through windows partitioned by
     panel, so the table is read once and the aggregate is not recomputed.
@@ -340,17 +342,19 @@ def dashboard_snapshot(store: DataFrame, top_k: int = 10, width: float = 500.0)
         category_label("airport_type").alias("category"),
         F.col("country"),
         bin_start(x, width).alias("bin"),
+        F.when(valid_point(), F.concat_ws(",", F.floor("longitude"), F.floor("latitude"))).alias("cell"),
         F.col("airport_id"))
     grouped = keyed.groupingSets(
-        [["access"], ["category"], ["country"], ["bin"]], "access", "category", "country", "bin"
+        [["access"], ["category"], ["country"], ["bin"], ["cell"]], "access", "category", "country", "bin", "cell"
     ).agg(F.count(F.lit(1)).alias("rows"), F.count("airport_id").alias("ids"),
           F.grouping_id().alias("gid"))
-    # grouping_id bits follow the grouping columns: access, category, country, bin.
+    # grouping_id bits follow the grouping columns: access, category, country, bin, cell.
     gid = F.col("gid")
-    panel = (F.when(gid == 7, "access").when(gid == 11, "category")
-             .when(gid == 13, "country").otherwise("bin"))
-    label = (F.when(gid == 7, F.col("access")).when(gid == 11, F.col("category"))
-             .when(gid == 13, F.col("country")).otherwise(F.col("bin").cast("string")))
+    panel = (F.when(gid == 0b01111, "access").when(gid == 0b10111, "category")
+             .when(gid == 0b11011, "country").when(gid == 0b11101, "bin").otherwise("cell"))
+    label = (F.when(gid == 0b01111, F.col("access")).when(gid == 0b10111, F.col("category"))
+             .when(gid == 0b11011, F.col("country")).when(gid == 0b11101, F.col("bin").cast("string"))
+             .otherwise(F.col("cell")))
     groups = grouped.select(panel.alias("panel"), label.alias("label"), "rows", "ids")
     by_panel = Window.partitionBy("panel")
     ranked = Window.partitionBy("panel").orderBy(F.desc("ids"), F.asc_nulls_last("label"))
@@ -373,7 +377,8 @@ def dashboard_snapshot(store: DataFrame, top_k: int = 10, width: float = 500.0)
         out("category", lbl, rows, p == "category"),
         out("share", lbl, F.lit(100.0) * rows / F.col("panel_rows"), p == "category"),
         out("top_countries", lbl, F.col("ids"), (p == "country") & (F.col("rank") <= top_k)),
-        out("elevation_histogram", lbl, rows, (p == "bin") & lbl.isNotNull()))
+        out("elevation_histogram", lbl, rows, (p == "bin") & lbl.isNotNull()),
+        out("map", lbl, rows, (p == "cell") & lbl.isNotNull()))
     return (groups.select(F.inline(entries)).where(F.col("keep"))
             .select("panel", "label", "value"))
 

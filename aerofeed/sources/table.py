@@ -31,13 +31,15 @@ class Target:
 
     ``location`` is a folder path, a catalog table name, or a JDBC table
     name; ``options`` go to the reader and writer (for JDBC: url, user,
-    password, driver, and optionally partitionColumn, lowerBound,
-    upperBound and numPartitions for a parallel read).
+    password, driver).  A JDBC table is read over one connection for each of
+    the ``predicates``, which together must match every row once; see
+    ``hash_predicates``.
     """
 
     kind: str
     location: str
     options: Mapping[str, str] = field(default_factory=dict)
+    predicates: Sequence[str] = ()
 
     @classmethod
     def parquet(cls, path: str) -> Target:
@@ -48,8 +50,21 @@ class Target:
         return cls(CATALOG, name)
 
     @classmethod
-    def jdbc(cls, url: str, table: str, **options: str) -> Target:
-        return cls(JDBC, table, {"url": url, **options})
+    def jdbc(cls, url: str, table: str, predicates: Sequence[str] = (), **options: str) -> Target:
+        return cls(JDBC, table, {"url": url, **options}, tuple(predicates))
+
+
+def hash_predicates(hashed: str, parts: int) -> list[str]:
+    """Conditions that split a database table into ``parts`` even shares.
+
+    ``hashed`` is the database's own integer hash of the key, such as
+    ``hashtext(airport_id)`` in PostgreSQL, so that text keys can be read in
+    parallel.  Negative hashes are covered; rows without a key are in the
+    first share.
+    """
+    shares = [f"MOD({hashed}, {parts}) IN ({i}, {i - parts})" for i in range(parts)]
+    shares[0] = f"MOD({hashed}, {parts}) = 0 OR ({hashed}) IS NULL"
+    return shares
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,8 +82,11 @@ def _is_missing(err: Exception) -> bool:
     return any(s in text for s in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")) or bool(_NO_TABLE.search(text))
 
 
-def _jdbc_reader(spark: SparkSession, target: Target):
-    return spark.read.format("jdbc").options(dbtable=target.location, **target.options)
+def _jdbc_rows(spark: SparkSession, target: Target) -> DataFrame:
+    if not target.predicates:
+        return spark.read.format("jdbc").options(dbtable=target.location, **target.options).load()
+    rest = {k: v for k, v in target.options.items() if k != "url"}
+    return spark.read.jdbc(target.options["url"], target.location, predicates=list(target.predicates), properties=rest)
 
 
 def table_scan(spark: SparkSession, target: Target, columns: Sequence[str] | None = None,
@@ -87,7 +105,7 @@ def table_scan(spark: SparkSession, target: Target, columns: Sequence[str] | Non
                 raise AnalysisException(f"TABLE_OR_VIEW_NOT_FOUND {target.location}")
             df = spark.table(target.location)
         elif target.kind == JDBC:
-            df = _jdbc_reader(spark, target).load()
+            df = _jdbc_rows(spark, target)
         else:
             raise ValueError(f"unknown target kind {target.kind!r}")
     except Exception as err:
@@ -105,7 +123,7 @@ def target_exists(spark: SparkSession, target: Target) -> bool:
         if target.kind == PARQUET:
             spark.read.parquet(target.location)
         else:
-            _jdbc_reader(spark, target).load()
+            _jdbc_rows(spark, target)
         return True
     except Exception as err:
         if _is_missing(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):

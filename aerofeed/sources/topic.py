@@ -7,7 +7,7 @@ timestampType) stands in for it, read by Spark's file stream source.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,6 +104,7 @@ def topic_publish(df: DataFrame, servers: str, topic: str,
      .options(**(extra or {})).save())
 
 
-def folder_publish(df: DataFrame, path: str) -> None:
-    """Offline stand-in for a topic: append (key, value) rows as Parquet."""
-    df.select("key", "value").write.mode("append").parquet(path)
+def folder_publish(df: DataFrame, path: str, keep: Sequence[str] = ()) -> None:
+    """Offline stand-in for a topic: append (key, value) rows as Parquet,
+    with the columns ``keep`` beside them."""
+    df.select("key", "value", *keep).write.mode("append").parquet(path)

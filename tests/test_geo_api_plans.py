@@ -167,6 +167,15 @@ def test_api_log_queries(spark, request, folder):
             assert v == want[c], c
 
 
+@pytest.mark.parametrize("job, rows", [(api_reports.collect_api_pages_job, api_reports.collect_api_pages),
+                                       (api_reports.repack_api_items_job, api_reports.repack_api_items)])
+def test_jobs_return_what_they_published(spark, odd, job, rows):
+    want = rows(spark.read.parquet(f"{odd}/api_responses.parquet"))
+    got = job(spark, odd)
+    assert got.dtypes == want.dtypes
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def test_published_records_round_trip(spark, odd):
     store = spark.read.parquet(f"{odd}/airport_store.parquet")
     out = api_reports.publish_airport_records(store).collect()

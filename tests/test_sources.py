@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerofeed.schemas import AIRPORT_SCHEMA
-from aerofeed.sources.table import (Target, table_append, table_replace, table_reset,
+from aerofeed.sources.table import (Target, hash_predicates, table_append, table_replace, table_reset,
                                     table_scan, target_exists)
 from aerofeed.sources.topic import as_messages, folder_publish, kafka_options, stream_path
 
@@ -185,3 +185,10 @@ def test_replace_keeps_bucketing_and_column_order(spark, odd):
     described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {db}.airports").collect()}
     assert "airport_id" in described.get("Bucket Columns", "")
     assert table_scan(spark, target).count() == store.where("airport_id IS NOT NULL").count()
+
+
+def test_hash_predicates_match_every_row_once(spark):
+    rows = spark.range(500).selectExpr("if(id % 50 = 0, null, cast(id AS string)) AS id")
+    # Databases hash null to null, Spark to a number.
+    shares = [rows.where(p).count() for p in hash_predicates("if(id IS NULL, NULL, hash(id))", 7)]
+    assert sum(shares) == 500 and all(shares)
