@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,17 @@ def decode_value(value: Column | str = "value") -> Column:
 END_MARK = "end-of-document-5f1c0a7e"
 
 
+def keep_last_of_repeated_keys(df: DataFrame) -> None:
+    """Let the session of ``df`` read JSON objects that repeat a key, with the
+    key's last value, as JSON parsers commonly do.
+
+    Spark's VARIANT parser refuses such objects unless this session setting
+    is on, which would lose a whole page for one odd item.  Every function
+    here that parses the pages of a DataFrame turns it on.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(text: Column | str) -> Column:
     """Parse JSON text into a VARIANT; null unless the text is one JSON value.
 

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from aerofeed.functions.columns import runway_count
 from aerofeed.functions.json import (END_MARK, OBJECT, array_of, decode_value, elements,
-                                     field, is_json_null, is_object, page_items,
+                                     field, is_json_null, is_object,
+                                     keep_last_of_repeated_keys, page_items,
                                      parse_document, path, typed)
 from aerofeed.schemas import AIRPORT_SCHEMA, ENVELOPE_SCHEMA, ITEM_PATHS, ITEM_SCHEMA
 
@@ -45,6 +46,7 @@ def page_documents(messages: DataFrame, value: str = "value", text: bool = False
 
     ``value`` holds UTF-8 bytes, or text when ``text`` is true.
     """
+    keep_last_of_repeated_keys(messages)
     src = F.col(value) if text else decode_value(value)
     return messages.withColumn(DOC, parse_document(src))
 
@@ -80,6 +82,7 @@ def parse_envelope(messages: DataFrame, schema: T.StructType = ENVELOPE_SCHEMA,
     a wrongly typed field is null and its siblings survive.  Items that are
     not objects stay as null-field structs in place, so positions hold.
     """
+    keep_last_of_repeated_keys(messages)
     doc = parse_document(decode_value(value))
     item_schema = schema["items"].dataType.elementType
 
@@ -134,6 +137,7 @@ def explode_page_items(messages: DataFrame, value: str = "value", text: bool = F
     generator output, so Catalyst cannot copy the parse into a pushed-down
     filter: each page is parsed exactly once.
     """
+    keep_last_of_repeated_keys(messages)
     src = F.col(value) if text else decode_value(value)
     whole = F.concat(F.lit('{"page":'), src, F.lit(f',"end":"{END_MARK}"}}'))
     env = F.from_json(whole, _ENVELOPE, _STRICT_JSON)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerofeed.functions.json import (elements, field, fields_to_json,
-                                     is_object, page_items, parse_document, path,
+                                     is_object, keep_last_of_repeated_keys,
+                                     page_items, parse_document, path,
                                      typed)
 from aerofeed.operators.feed import (DOC, computed_once, counter, explode_items,
                                      flatten_airports)
@@ -79,6 +80,7 @@ def api_page_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_page_fields(log: DataFrame) -> DataFrame:
     """Chosen JSON paths of each fetched body as typed columns."""
+    keep_last_of_repeated_keys(log)
     doc = parse_document("body")
     items = elements(field(doc, "items"))
     obj = is_object(doc)
@@ -101,6 +103,7 @@ def split_fetches(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     A fetch is kept when its status is 200 and its body is one JSON object
     with an items array (an empty array counts).
     """
+    keep_last_of_repeated_keys(log)
     doc = parse_document("body")
     tagged = computed_once(log, log.columns, {DOC: doc})
     keep = F.coalesce((F.col("http_status") == 200) & is_object(F.col(DOC))

@@ -235,16 +235,17 @@ def batch_load_metrics(messages: DataFrame, store: DataFrame) -> DataFrame:
     coded = coded_items(messages, keep=("timestamp",)).select(
         utc_date("timestamp").alias("batch_day"), "airport_id")
     days = messages.select(utc_date("timestamp").alias("batch_day")).distinct()
-    # One aggregate of (id, day) feeds both the daily counts and each id's
-    # first day, so the topic is parsed once.
-    id_days = coded.groupBy("airport_id", "batch_day").agg(F.count(F.lit(1)).alias("n"))
-    per_day = id_days.groupBy("batch_day").agg(
-        F.sum("n").alias("n_received"), F.count(F.lit(1)).alias("n_unique"))
-    first_day = id_days.groupBy("airport_id").agg(F.min("batch_day").alias("batch_day"))
-    inserted = (new_rows(first_day, store.select("airport_id"))
-                .groupBy("batch_day").agg(F.count(F.lit(1)).alias("n_new")))
+    # Each id's days are few, so a window finds its first one in the same pass
+    # that counts the days, and the topic is parsed once.
+    first = F.min("batch_day").over(Window.partitionBy("airport_id"))
+    id_days = coded.groupBy("airport_id", "batch_day").agg(F.count(F.lit(1)).alias("n")) \
+        .withColumn("_starts", F.col("batch_day") == first)
+    stored = store.select(F.col("airport_id").alias("_stored_id"), F.lit(True).alias("_stored")).distinct()
+    per_day = (id_days.join(stored, F.col("airport_id").eqNullSafe(F.col("_stored_id")), "left")
+               .groupBy("batch_day").agg(F.sum("n").alias("n_received"), F.count(F.lit(1)).alias("n_unique"),
+                                         F.count_if(F.col("_starts") & F.col("_stored").isNull()).alias("n_new")))
     n_stored = store.select(F.count(F.lit(1))).scalar()
-    daily = (days.join(per_day, "batch_day", "left").join(inserted, "batch_day", "left")
+    daily = (days.join(per_day, "batch_day", "left")
              .select("batch_day",
                      F.coalesce("n_received", F.lit(0)).alias("n_received"),
                      F.coalesce("n_unique", F.lit(0)).alias("n_unique"),

@@ -206,3 +206,19 @@ def test_text_after_the_page_is_refused_by_both_readers(spark):
     status = [r[0] for r in page_documents(df).orderBy("id").select(page_status()).collect()]
     assert status == ["ok"] * 2 + ["unparsable"] * 6
     assert sorted(r.id for r in explode_page_items(df).collect()) == [0, 1]
+
+
+def test_repeated_keys_keep_their_page_and_trailing_text_loses_it(spark):
+    """Made-up pages; of a repeated key the last value counts, as in the model."""
+    pages = [
+        '{"page":8,"page":9,"items":[{"_id":"old"}],"items":[{"_id":"a6","_id":"a7","icaoCode":"XDDD",'
+        '"elevation":{"value":1,"value":2}},{"_id":"a8","icaoCode":"XEEE"}]}',
+        '{"page":1,"items":[{"_id":"x2","icaoCode":"XX"}]} trailing',
+        '{"page":1,"items":[{"_id":"x3","icaoCode":"XX"}]}{"page":2,"items":[]}',
+    ]
+    odd_pages = spark.createDataFrame(
+        [(None, bytearray(p.encode()), "airports", 0, i, T0, 0) for i, p in enumerate(pages)], MESSAGE_SCHEMA)
+    test_flat_rows_match_model(odd_pages)
+    test_fast_and_strict_explode_agree(odd_pages)
+    test_envelope_status(odd_pages)
+    assert [r.airport_id for r in feed_items(odd_pages, keep=("offset",)).orderBy("position").collect()] == ["a7", "a8"]

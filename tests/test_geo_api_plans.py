@@ -241,6 +241,17 @@ def test_flattening_parses_each_page_once(spark, sf001):
         assert plan.count("parseJson") + plan.count("from_json") == 1, plan
 
 
+def test_a_load_parses_each_page_once(spark, sf001):
+    topic = spark.read.parquet(f"{sf001}/feed_messages.parquet")
+    store = spark.read.parquet(f"{sf001}/airport_store.parquet")
+    for load in (feed_reports.airports_to_insert, feed_reports.batch_load_metrics):
+        df = load(topic, store)
+        df.collect()
+        # The outer plan as it ran: an exchange that is used again is not computed again.
+        ran = _plan(df).split("\n+- == Initial Plan ==")[0]
+        assert ran.count("from_json") == 1, load.__name__
+
+
 def test_key_scan_reads_only_the_key(spark, sf001):
     folder = os.path.join(tempfile.mkdtemp(prefix="aerofeed-keys-"), "table")
     target = Target.parquet(folder)
