@@ -1,27 +1,36 @@
 """Delete repeated runs of lines, keeping the first copy of each.
 
+A run counts if it has enough lines, or enough words whatever its lines are:
+a shared passage may sit in a single long line.
+
 Every document is a sequence of line ids, and the suffixes of all sequences
-are sorted by distributed prefix doubling: suffixes that are ranked by their
-first d lines get a rank by up to 2 d lines from their own rank and that of
-the suffix d lines further on.  Suffixes with equal ranks are an interval of
-the suffix array whose longest common prefix has at least that many lines.
-A suffix that is alone in its interval cannot be part of a repeated run of
-that length, so it leaves the sort, and each round works on fewer rows.
-
-Sorting to the depth of the shortest run that counts is enough: every longer
+are sorted by prefixes of growing depth: suffixes that are ranked by their
+first d lines get a rank by d + 1 lines from their own rank and that of the
+next suffix.  Suffixes with equal ranks are an interval of the suffix array
+whose longest common prefix has at least that many lines.  A suffix that is
+alone in its interval cannot be part of a repeated run of that length, so it
+leaves the sort, and each round works on fewer rows.
+
+Sorting to the depth at which every run counts is enough: every longer
 repeated run is made of overlapping runs of that depth, so the intervals
-found there cover exactly the lines of all maximal repeated runs.
+found there cover exactly the lines of all maximal repeated runs.  On the way
+there, each depth gives the shorter runs that count for their words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerofeed.llm.store import discard, saved
 
 MIN_LINES = 3
+MIN_WORDS = 50    # of a run with fewer lines
 PLACE = ("key", "version", "line")
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def worded_lines(text: Column) -> Column:
@@ -34,43 +43,52 @@ def _repeated(ranks: DataFrame, by: list[str]) -> DataFrame:
     return ranks.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
 
 
-def sorted_suffixes(lines: DataFrame, depth: int) -> DataFrame:
-    """(key, version, line, rank) of every suffix whose first ``depth`` lines
-    also begin another suffix; equal beginnings have equal ranks, and ranks
-    follow the order of the suffixes.
+def sorted_suffixes(lines: DataFrame, depth: int) -> Iterator[DataFrame]:
+    """For each depth from 1 to ``depth``: (key, version, line, rank, head,
+    words) of every suffix whose first lines, as many as the depth, also begin
+    another suffix.  Equal beginnings have equal ranks.  ``head`` is the number
+    of words in the first line, ``words`` that in all lines of the beginning.
 
-    ``lines`` has key, version, line (a number from 0) and ``rank``, the id
-    of the line.
+    ``lines`` has key, version, line (a number from 0), ``rank``, the id of
+    the line, and ``head``.
     """
-    ranks = saved(lines.join(_repeated(lines, ["rank"]), "rank").dropDuplicates([*PLACE]), "ranks", release=True)
-    done = 1
-    while done < depth:
-        step = min(done, depth - done)
+    ranks = saved(lines.join(_repeated(lines, ["rank"]), "rank").dropDuplicates([*PLACE])
+                  .withColumn("words", F.col("head")), "ranks", release=True)
+    yield ranks
+    for _ in range(1, depth):
         ahead = ranks.select(F.col("key").alias("_key"), F.col("version").alias("_version"),
-                             (F.col("line") - step).alias("_line"), F.col("rank").alias("next"))
+                             (F.col("line") - 1).alias("_line"), F.col("rank").alias("next"),
+                             F.col("words").alias("_words"))
         same_place = (F.col("version") == F.col("_version")) & (F.col("line") == F.col("_line")) \
             & F.col("key").eqNullSafe(F.col("_key"))
-        pairs = saved(ranks.join(ahead, same_place).select(*PLACE, "rank", "next"), "pairs")
+        pairs = saved(ranks.join(ahead, same_place).select(
+            *PLACE, "rank", "next", "head", (F.col("head") + F.col("_words")).alias("words")), "pairs")
         # After a sort, increasing ids follow its order over all partitions.
         order = saved(_repeated(pairs, ["rank", "next"]).orderBy("rank", "next")
                       .withColumn("_rank", F.monotonically_increasing_id()), "order")
-        ranks = saved(pairs.join(order, ["rank", "next"]).select(*PLACE, F.col("_rank").alias("rank")), "ranks")
-        done += step
-    return ranks
+        ranks = saved(pairs.join(order, ["rank", "next"]).select(
+            *PLACE, F.col("_rank").alias("rank"), "head", "words"), "ranks")
+        yield ranks
 
 
-def repeated_lines(lines: DataFrame, min_lines: int) -> DataFrame:
+def repeated_lines(lines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """(key, version, line) of each line in a later copy of a repeated run."""
-    ranks = sorted_suffixes(lines, min_lines)
-    first = ranks.groupBy("rank").agg(F.min(F.struct(*PLACE)).alias("_first"))
-    later = ranks.join(first, "rank").where(F.struct(*PLACE) > F.col("_first"))
-    run = F.sequence(F.col("line"), F.col("line") + min_lines - 1)
-    return later.select("key", "version", F.explode(run).alias("line"))
+
+    def later_copies(ranks: DataFrame, depth: int) -> DataFrame:
+        runs = ranks if depth == min_lines else ranks.where(F.col("words") >= min_words)
+        first = runs.groupBy("rank").agg(F.min(F.struct(*PLACE)).alias("_first"))
+        later = runs.join(first, "rank").where(F.struct(*PLACE) > F.col("_first"))
+        run = F.sequence(F.col("line"), F.col("line") + depth - 1)
+        return later.select("key", "version", F.explode(run).alias("line"))
+
+    return reduce(DataFrame.unionByName,
+                  [later_copies(ranks, depth) for depth, ranks in enumerate(sorted_suffixes(lines, min_lines), 1)])
 
 
 def without_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text",
-                           min_lines: int = MIN_LINES) -> DataFrame:
-    """``documents`` without later copies of runs of ``min_lines`` lines or more.
+                           min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+    """``documents`` without later copies of runs of ``min_lines`` lines or
+    more, or of fewer lines that hold ``min_words`` words or more.
 
     Copies are ordered by key, null first, and by place in the text; rows
     with equal key and text count as one document.  Lines without a word are
@@ -80,10 +98,12 @@ def without_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str
     """
     columns = documents.columns
     version = F.xxhash64(F.col(text)).alias("version")
-    lines = documents.select(F.col(key).alias("key"), version, F.posexplode(
-        F.transform(worded_lines(F.col(text)), lambda line: F.xxhash64(line))).alias("line", "rank"))
-    lines = saved(lines, "lines")
-    gone = saved(repeated_lines(lines, min_lines).groupBy("key", "version").agg(F.collect_set("line").alias("_gone")),
+    lines = documents.select(F.col(key).alias("key"), version, F.posexplode(F.transform(
+        worded_lines(F.col(text)),
+        lambda line: F.struct(F.xxhash64(line).alias("rank"), F.regexp_count(line, F.lit(WORD)).alias("head"))))
+        .alias("line", "_line"))
+    lines = saved(lines.select("key", "version", "line", "_line.*"), "lines")
+    gone = saved(repeated_lines(lines, min_lines, min_words).groupBy("key", "version").agg(F.collect_set("line").alias("_gone")),
                  "repeated-lines", release=True)
     discard(lines)
     documents = documents.select("*", version.alias("_version"))

@@ -105,5 +105,5 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, without later copies of runs of three lines or more."""
+    """All documents, without later copies of runs of three lines or 50 words."""
     return without_repeated_lines(spark.read.parquet(f"{data_dir}/documents.parquet"))

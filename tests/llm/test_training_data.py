@@ -101,17 +101,33 @@ def test_near_copies_are_grouped(documents):
 def test_repeated_lines_go(documents):
     split = {i: [x for x in (t or "").split("\n") if _words(x)] for i, t in _texts()}
     first = {}
+
+    def runs(lines):
+        for n in (1, 2, 3):
+            for k in range(len(lines) - n + 1):
+                if n == 3 or len(_words("\n".join(lines[k:k + n]))) >= 50:
+                    yield k, n
+
     for i, lines in split.items():
-        for k in range(len(lines) - 2):
-            first.setdefault(tuple(lines[k:k + 3]), (i, k))
+        for k, n in runs(lines):
+            first.setdefault(tuple(lines[k:k + n]), (i, k))
     for row in without_repeated_lines(documents).collect():
         lines = split[row.doc_id]
-        gone = {k + j for k in range(len(lines) - 2) if first[tuple(lines[k:k + 3])] < (row.doc_id, k) for j in range(3)}
+        gone = {k + j for k, n in runs(lines) if first[tuple(lines[k:k + n])] < (row.doc_id, k) for j in range(n)}
         assert row.lines_removed == len(gone)
         if gone:
             assert row.text == "\n".join(x for k, x in enumerate(lines) if k not in gone)
 
 
+def test_long_passages_in_one_or_two_lines_go(spark):
+    line = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    long, half, rest, short = line("a", 50), line("b", 30), line("c", 20), line("d", 49)
+    texts = [[long, "x", half, rest, "y", short], ["p", long, "q"], ["r", half, rest, "s"], ["t", short, "u", half, "v"]]
+    rows = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")
+    got = {r.doc_id: r.text.split("\n") for r in without_repeated_lines(rows).collect()}
+    assert got == {0: texts[0], 1: ["p", "q"], 2: ["r", "s"], 3: texts[3]}
+
+
 def test_pieces_round_trip_and_fill_sequences(documents):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
