@@ -4,6 +4,10 @@ The longest rule that fits a URL decides.  URLs that no rule covers are judged b
 one learned from the URLs that the rules allow and one from those that they
 block: the difference of their log-likelihoods per character, minus a
 threshold calibrated on URLs that neither model has seen.
+
+What a byte adds to the difference depends only on the byte and the few before
+it, together a gram.  The exact counts of all grams, and what each adds, are
+Spark tables that grow with the URLs.
 """
 
 from __future__ import annotations
@@ -12,15 +16,15 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerofeed.llm.store import saved
-from aerofeed.llm.words import mix
 
-ORDERS = 6          # contexts of 0 to 5 characters
-SLOTS = 1 << 16     # counts of contexts share slots by hash: the model's size is fixed
+GRAM = 6            # a byte after contexts of 0 to 5 bytes
 SMOOTHING = 2.0
+UNIT = 1 << 24      # sums of whole units do not depend on their order
+COMMON = 1 << 16    # grams that make up more than this part of all are not joined, but sent to the tasks
 GRID = 400          # calibration thresholds, evenly from -4 to 4
 ALLOW, BLOCK = "allow", "block"
 
@@ -53,81 +57,107 @@ def fitting_rule(rules: Mapping[str, str], host: Column, path: Column) -> Column
     return found
 
 
-def _places(urls: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte of every URL: its URL, and by context length the slots
-    of the context and of the context with the byte."""
+def _grams(urls: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The gram that ends at each byte of every URL, and its URL.
+
+    The last byte is the lowest of the number; zeros stand before a URL.
+    """
     raw = [(u or "").encode() for u in urls.to_pylist()]
-    text = np.frombuffer(b"".join(b"\0" * ORDERS + r for r in raw), np.uint8).astype(np.uint64)
-    of = np.repeat(np.arange(len(raw)), [len(r) + ORDERS for r in raw])
+    text = np.frombuffer(b"".join(b"\0" * (GRAM - 1) + r for r in raw), np.uint8).astype(np.int64)
+    of = np.repeat(np.arange(len(raw)), [len(r) + GRAM - 1 for r in raw])
     at = np.flatnonzero(text)
-    contexts, pairs, context = [], [], np.zeros(len(at), np.uint64)
-    for order in range(ORDERS):
-        contexts.append(mix(context + np.uint64(order)) % np.uint64(SLOTS))
-        pairs.append(mix(mix(context + np.uint64(order)) + text[at]) % np.uint64(SLOTS) + np.uint64(SLOTS))
-        context = mix(context + text[at - order - 1] + np.uint64(1))
-    return of[at], np.array(contexts, np.int64), np.array(pairs, np.int64)
+    grams = np.zeros(len(at), np.int64)
+    for back in reversed(range(GRAM)):
+        grams = grams << 8 | text[at - back]
+    return grams, of[at]
 
 
-def learn(urls: DataFrame) -> np.ndarray:
-    """Counts of contexts and continuations, for blocked (0) and allowed (1) URLs.
+def gram_counts(urls: DataFrame) -> DataFrame:
+    """(gram, n, blocked, allowed): how often each gram occurs in all URLs, and
+    in those that the models learn from.
 
-    ``urls`` has ``address`` and ``verdict``.  All of them are counted; the
-    counts are summed by Spark, and their number is fixed.
+    ``urls`` has ``address`` and ``lesson``: the verdict to learn, or null.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 2 * SLOTS), np.int64)
         for batch in batches:
-            of, contexts, pairs = _places(batch.column(0))
-            allowed = np.array([v == ALLOW for v in batch.column(1).to_pylist()], bool)[of]
-            for kind in (0, 1):
-                own = allowed == bool(kind)
-                for slots in (contexts, pairs):
-                    counts[kind] += np.bincount(slots[:, own].ravel(), minlength=2 * SLOTS)
-        slot = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_pydict({"slot": slot, "n": counts.ravel()[slot]})
+            grams, of = _grams(batch.column(0))
+            lesson = np.array(batch.column(1).to_pylist(), object)[of]
+            distinct, place = np.unique(grams, return_inverse=True)
+            columns = [place, place[lesson == BLOCK], place[lesson == ALLOW]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(distinct), *[pa.array(np.bincount(c, minlength=len(distinct))) for c in columns]],
+                names=["gram", "n", "blocked", "allowed"])
 
-    sums = (urls.select("address", "verdict").mapInArrow(run, "slot long, n long")
-            .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros(4 * SLOTS)
-    counts[sums["slot"]] = sums["n"]
-    return counts.reshape(2, -1)
+    return urls.select("address", "lesson").mapInArrow(run, "gram long, n long, blocked long, allowed long") \
+        .groupBy("gram").agg(*[F.sum(c).alias(c) for c in ("n", "blocked", "allowed")])
 
 
-def ratios(urls: pa.Array, counts: np.ndarray) -> np.ndarray:
-    """Log-likelihood as an allowed URL minus that as a blocked one, per byte.
+def gram_ratios(counts: DataFrame) -> DataFrame:
+    """(gram, n, ratio): the log-likelihood of each gram's last byte as part of
+    an allowed URL minus that as part of a blocked one, in whole units.
 
     The estimate for a context is smoothed with that for the next shorter
-    one, down to equally likely bytes.  0 for an empty URL.
+    one, down to equally likely bytes.
     """
-    of, contexts, pairs = _places(urls)
-    difference = np.zeros(len(of))
-    for sign, own in zip((-1, 1), counts, strict=True):
-        p = np.full(len(of), 1 / 256)
-        for context, pair in zip(contexts, pairs, strict=True):
-            p = (np.minimum(own[pair], own[context]) + SMOOTHING * p) / (own[context] + SMOOTHING)
-        difference += sign * np.log(p)
-    length = np.maximum(np.bincount(of, minlength=len(urls)), 1)
-    return np.bincount(of, difference, len(urls)) / length
-
-
-def _scored(urls: DataFrame, counts: np.ndarray) -> DataFrame:
-    """``urls`` with ``score``."""
+    kinds = ("blocked", "allowed")
+    shorter = None
+    for size in range(1, GRAM + 1):
+        end = F.col("gram").bitwiseAND(F.lit((1 << 8 * size) - 1)).alias("gram")
+        found = counts if size == GRAM else counts.groupBy(end).agg(*[F.sum(c).alias(c) for c in kinds])
+        # A context has at most 256 continuations.
+        context = Window.partitionBy(F.shiftright("gram", 8))
+        found = found.select("*", *[F.sum(c).over(context).alias(f"{c}_context") for c in kinds])
+        if shorter is None:
+            found = found.select("*", *[F.lit(1 / 256).alias(f"{c}_shorter") for c in kinds])
+        else:
+            shorter = shorter.select(F.col("gram").alias("_end"), *[F.col(f"{c}_p").alias(f"{c}_shorter") for c in kinds])
+            found = found.join(shorter, F.col("gram").bitwiseAND(F.lit((1 << 8 * (size - 1)) - 1)) == F.col("_end"))
+        shorter = found.select("gram", *(["n"] if size == GRAM else []), *[
+            ((F.col(c) + SMOOTHING * F.col(f"{c}_shorter")) / (F.col(f"{c}_context") + SMOOTHING)).alias(f"{c}_p")
+            for c in kinds])
+    ratio = F.round((F.log("allowed_p") - F.log("blocked_p")) * UNIT).cast("long")
+    return shorter.select("gram", "n", ratio.alias("ratio"))
+
+
+def scored(urls: DataFrame, ratios: DataFrame) -> DataFrame:
+    """``urls`` with ``score``, the mean ratio of the grams of ``address``; 0
+    for an empty one.  ``row`` tells the rows apart.
+
+    Grams that many URLs share are few, and looked up where the URLs are; only
+    the others are joined, so no join key has a large part of the rows.
+    """
+    total = ratios.agg(F.sum("n")).first()[0] or 0
+    common = ratios.where(F.col("n") * COMMON > total).select("gram", "ratio").orderBy("gram").toPandas()
+    known = np.append(common["gram"].to_numpy(np.int64), np.iinfo(np.int64).max)
+    worth = np.append(common["ratio"].to_numpy(np.int64), 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            score = pa.array(ratios(batch.column("address"), counts))
-            yield pa.RecordBatch.from_arrays([*batch.columns, score], names=[*batch.schema.names, "score"])
+            grams, of = _grams(batch.column("address"))
+            place = np.searchsorted(known, grams)
+            rare = known[place] != grams
+            here = np.bincount(of[~rare], worth[place[~rare]], batch.num_rows).astype(np.int64)
+            ends = np.cumsum(np.bincount(of[rare], minlength=batch.num_rows))
+            others = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(grams[rare]))
+            length = np.bincount(of, minlength=batch.num_rows)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(here), pa.array(length), others],
+                                             names=[*batch.schema.names, "_here", "_length", "_others"])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in urls.schema)
-    return urls.mapInArrow(run, f"{columns}, score double")
+    parts = saved(urls.mapInArrow(run, f"{columns}, _here long, _length long, _others array<long>"), "url-parts")
+    joined = parts.select("row", F.explode("_others").alias("gram")).join(ratios, "gram") \
+        .groupBy("row").agg(F.sum("ratio").alias("_joined"))
+    ratio = F.col("_here") + F.coalesce("_joined", F.lit(0))
+    return parts.join(joined, "row", "left").select(
+        *urls.columns, (ratio / F.greatest("_length", F.lit(1)) / UNIT).alias("score"))
 
 
-def calibrated(urls: DataFrame, counts: np.ndarray) -> float:
-    """The threshold that best tells allowed from blocked URLs, both weighing
+def calibrated(urls: DataFrame) -> float:
+    """The threshold on ``score`` that best tells allowed from blocked URLs, both weighing
     the same; 0 unless there are URLs of both kinds."""
     step = F.greatest(F.lit(0), F.least(F.lit(GRID), F.ceil((F.col("score") + 4) / 8 * GRID)))
-    sums = _scored(urls.select("address", "verdict"), counts).groupBy("verdict", step.alias("step")).count().collect()
+    sums = urls.groupBy("verdict", step.alias("step")).count().collect()
     seen = np.zeros((2, GRID + 1))
     for row in sums:
         seen[int(row.verdict == ALLOW), int(row.step)] += row["count"]
@@ -154,12 +184,13 @@ def filter_urls(pages: DataFrame, rules: Mapping[str, str], key: str = "page_id"
         verdict = F.when(F.col("rule") == name, F.lit(what)).otherwise(verdict)
     judged = judged.withColumn("rule", rule).withColumn("verdict", verdict) \
         .withColumn("address", F.concat("host", "path"))
-    judged = saved(judged, "urls")
-    known = judged.where(F.col("rule").isNotNull())
     unseen = F.pmod(F.xxhash64("address"), F.lit(8)) == 0
-    counts = learn(known.where(~unseen))
-    threshold = calibrated(known.where(unseen), counts)
+    judged = saved(judged.withColumn("lesson", F.when(~unseen, F.col("verdict")))
+                   .withColumn("row", F.monotonically_increasing_id()), "urls")
+    ratios = saved(gram_ratios(saved(gram_counts(judged), "gram-counts")), "gram-ratios")
+    judged = saved(scored(judged, ratios), "scored-urls")
+    threshold = calibrated(judged.where(F.col("rule").isNotNull() & unseen))
     score = F.col("score") - threshold
     by_model = F.when((F.col("address") != "") & (score >= 0), F.lit(ALLOW)).otherwise(F.lit(BLOCK))
-    return _scored(judged, counts).select(
+    return judged.select(
         key, "host", "path", "rule", F.coalesce("verdict", by_model).alias("verdict"), score.alias("score"))

@@ -163,6 +163,34 @@ def test_url_rules(spark):
                    2: ("a.b.net", "/es/", "net/es/"), 3: ("", "", None), 4: ("", "", None), 5: ("h", "", None)}
 
 
+def test_url_scores_rest_on_exact_counts(spark):
+    chance = random.Random(3)
+    hosts = ["a.com", "b.net", "c.org"]
+    urls = [chance.choice(hosts) + "/" + "".join(chance.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=30))
+            for _ in range(2500)]
+    pages = spark.createDataFrame([(i, "http://" + u) for i, u in enumerate(urls)], "page_id int, url string")
+    got = {r.page_id: r.score for r in filter_urls(pages, {"a.com/": "allow", "b.net/": "block"}).collect()}
+    held = {r.page_id for r in pages.where("pmod(xxhash64(substring(url, 8)), 8) = 0").collect()}
+    counts = {"a": Counter(), "b": Counter()}
+    grams = lambda url: [("\0" * 5 + url)[i:i + 6] for i in range(len(url))]
+    for i, url in enumerate(urls):
+        if i not in held and url[0] in counts:
+            for gram in grams(url):
+                for size in range(6):
+                    counts[url[0]].update([(gram[5 - size:5], None), (gram[5 - size:5], gram[5])])
+
+    def chance_of(gram, kind):
+        p = 1 / 256
+        for size in range(6):
+            context = gram[5 - size:5]
+            p = (counts[kind][context, gram[5]] + 2 * p) / (counts[kind][context, None] + 2)
+        return p
+
+    score = [np.mean([np.log(chance_of(g, "a") / chance_of(g, "b")) for g in grams(url)]) for url in urls]
+    threshold = score[0] - got[0]
+    assert np.allclose([got[i] + threshold for i in range(len(urls))], score, atol=1e-6)
+
+
 def test_equal_and_unusable_vectors(spark):
     rows = [(0, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1.0, 0.1], 1), (3, [1.0, 0.0], 2), (4, [0.0, 0.0], 1),
             (5, None, 1), (6, [float("nan"), 1.0], 1), (7, [1.0, None], 1), (8, [1.0, 0.0], None), (9, [0.0, 1.0], 1)]
