@@ -42,15 +42,15 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies.
+    """The document with the smallest id, null first, of each group of near copies.
 
-    Documents without an id cannot be told apart and all stay; of rows that
-    repeat an id one stays.
+    Ids may be missing or repeated: documents are told apart by id and text,
+    and only rows that are equal in both count as one.
     """
-    groups = similar_groups(docs.where(F.col("doc_id").isNotNull()))
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]) \
-        .unionByName(docs.where(F.col("doc_id").isNull()))
+    rows = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("version")))
+    groups = similar_groups(rows, "_row")
+    first = groups.where(F.col("_row") == F.col("component_id")).select("_row")
+    return rows.join(first.hint("merge"), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

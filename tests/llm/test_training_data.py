@@ -23,6 +23,7 @@ from aerofeed.llm.similar import similar_groups
 from aerofeed.llm.spans import without_repeats
 from aerofeed.llm.tokens import token_pieces
 from aerofeed.llm.urls import filter_urls
+from corpus_pipeline import near_duplicates
 
 
 def _texts() -> list[tuple[int, str | None]]:
@@ -98,6 +99,15 @@ def test_near_copies_are_grouped(documents):
         == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_different_documents_with_one_id_stay(spark):
+    text = lambda name, last="": " ".join(f"{name}{i}" for i in range(100)) + last
+    rows = [(1, text("a")), (2, text("b")), (2, text("a", " more")), (2, text("c")), (2, text("c")),
+            (None, text("d")), (None, text("e")), (3, text("e", " more")), (None, text("d"))]
+    kept = near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) \
+        == [(0, text("d")), (0, text("e")), (1, text("a")), (2, text("b")), (2, text("c"))]
+
+
 def test_repeated_lines_go(documents):
     split = {i: [x for x in (t or "").split("\n") if _words(x)] for i, t in _texts()}
     first = {}
