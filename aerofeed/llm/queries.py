@@ -40,7 +40,7 @@ def ruled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measurements, failed rules, and whether it is kept."""
     entries = ledger(spark.read.parquet(f"{data_dir}/documents.parquet"))
     return entries.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                          (~passes("base")).alias("base_failed"), passes("web-1").alias("kept"), "failures")
+                          (~passes("base")).alias("base_failed"), passes("web-2").alias("kept"), "failures")
 
 
 def quality_scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:

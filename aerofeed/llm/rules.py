@@ -34,12 +34,16 @@ RULES = (
     Rule("short_words", "word_chars < 2 * n_words"),
     Rule("long_words", "word_chars > 15 * n_words"),
     Rule("few_distinct_words", "n_words >= 50 AND n_words < 1000 AND 10 * n_distinct_words < 2 * n_words"),
+    # Vocabulary grows about with the square root of the length: from 1,000 words on that is the lower bound.
+    Rule("small_vocabulary", "n_words >= 50 AND 10 * n_distinct_words < 2 * n_words"
+                             " AND n_distinct_words * n_distinct_words < 40 * n_words"),
 )
 
 # Versions of what rejects a document; published versions stay as they are.
 POLICIES = {
     "base": ("few_words", "repeated_words"),
-    "web-1": tuple(r.name for r in RULES),
+    "web-1": tuple(r.name for r in RULES[:10]),
+    "web-2": tuple(r.name for r in RULES if r.name != "few_distinct_words"),
 }
 
 

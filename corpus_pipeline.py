@@ -30,7 +30,7 @@ def _with_length(docs: DataFrame) -> DataFrame:
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the current policy does not reject."""
     rows = docs.select(F.struct(*docs.columns).alias("_document"), "text")
-    return ledger(rows, "_document").where(passes("web-1")).select("_document.*")
+    return ledger(rows, "_document").where(passes("web-2")).select("_document.*")
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from aerofeed.llm.similar import similar_groups
 from aerofeed.llm.spans import without_repeats
 from aerofeed.llm.tokens import token_pieces
 from aerofeed.llm.urls import filter_urls
-from corpus_pipeline import near_duplicates
+from corpus_pipeline import near_duplicates, quality_rules
 
 
 def _texts() -> list[tuple[int, str | None]]:
@@ -67,6 +67,15 @@ def test_rules_and_ablation(documents):
     assert failed["few_words"] == sum(len(_words(t)) < 50 for _, t in _texts())
 
 
+def test_small_vocabulary_is_rejected_at_every_length(spark):
+    chance = random.Random(5)
+    sizes = [(100, 999), (100, 1000), (100, 5000), (2000, 5000), (60, 100)]
+    words = ["".join(chance.choices("abcdefgh", k=6)) for _ in range(2000)]
+    texts = [" ".join(chance.choices(words[:most], k=n)) for most, n in sizes]
+    rows = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id int, text string, source string")
+    assert {r.doc_id for r in quality_rules(spark, rows, "").collect()} == {3, 4}
+
+
 def test_passages_of_earlier_documents_go(documents):
     first, size = {}, 50
     for i, text in _texts():
