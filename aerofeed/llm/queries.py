@@ -11,17 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aerofeed.llm.counts import token_counts
 from aerofeed.llm.embeddings import similar_vectors
 from aerofeed.llm.language import languages, prototypes
 from aerofeed.llm.lines import without_repeated_lines
 from aerofeed.llm.mixing import mix_sources
 from aerofeed.llm.packing import pack
+from aerofeed.llm.phrases import collocations
 from aerofeed.llm.quality import held_out, quality_scores
 from aerofeed.llm.rules import ledger, passes
 from aerofeed.llm.similar import similar_groups
 from aerofeed.llm.spans import without_repeats
 from aerofeed.llm.tokens import token_pieces
 from aerofeed.llm.urls import ALLOW, BLOCK, filter_urls
+from aerofeed.llm.whitening import whiten
 
 SEQUENCE_TOKENS = 4096
 
@@ -107,3 +110,22 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, without later copies of runs of three lines or 50 words."""
     return without_repeated_lines(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in every language."""
+    return collocations(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+CONTEXT_TOKENS = 1024
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, and whether it exceeds a context of 1024."""
+    return token_counts(spark.read.parquet(f"{data_dir}/documents.parquet"),
+                        os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), CONTEXT_TOKENS)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's first four principal components, scaled to unit variance."""
+    return whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
