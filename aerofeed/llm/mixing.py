@@ -59,9 +59,11 @@ def mix_sources(documents: DataFrame, weights: DataFrame, share: float, most: fl
     total = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     level = water_level(sources, total, most)
     target = F.least(F.col("weight") * F.lit(level), F.col("source_size") * F.lit(most))
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    plan = sources.withColumn("target", target).withColumn("whole", whole.cast("long")).withColumn(
-        "rest", F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long"))
+    # The target in words, as whole repetitions and a rest below one.
+    words = F.round(target).cast("long")
+    whole = F.when(F.col("source_size") > 0, F.call_function("div", words, F.col("source_size"))).otherwise(0)
+    plan = sources.select("*", target.alias("target"), whole.alias("whole"),
+                          (words - whole * F.col("source_size")).alias("rest"))
     edge = plan.select("_source", F.lit(0).cast("long").alias("at"), "rest", F.lit(0).cast("long").alias("tied"))
     # Each pass narrows every source's edge, the place in the random order up
     # to which documents are repeated once more, by the next bits of the order.
