@@ -4,7 +4,8 @@ Pieces are dealt by hash into shards of bounded size, and each shard is
 packed by a grouping genetic algorithm: a solution's genes are whole
 sequences.  Crossover injects well-filled sequences of one parent into the
 other, removes the sequences that held the same pieces, and puts the
-displaced pieces where they fit best.  Every shard evolves on several
+displaced pieces where they fit best, after swapping them for shorter ones
+wherever that fills a sequence better.  Every shard evolves on several
 islands, which are separate Spark tasks; after each epoch the best solutions
 of an island also go to the next one.  A shard that reaches the lower bound
 (total length over capacity, rounded up) stops evolving.
@@ -25,9 +26,11 @@ from aerofeed.llm.store import saved
 SHARD_PIECES = 8192
 ISLANDS = 2
 EPOCHS = 2
-GENERATIONS = 6
+GENERATIONS = 40
 POPULATION = 4
 ELITES = 2
+INJECTED = 0.03     # of the donor's better filled sequences
+BROKEN = 0.02       # of the other parent's sequences
 
 
 def best_fit(lengths: np.ndarray, items: np.ndarray, home: np.ndarray, free: np.ndarray,
@@ -64,21 +67,45 @@ def fitness(home: np.ndarray, lengths: np.ndarray) -> tuple[int, float]:
     return len(fill), -float((fill ** 2).sum())
 
 
+def exchange(lengths: np.ndarray, displaced: np.ndarray, home: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """Swap each displaced item, longest first, for a shorter one of the
+    sequence that it then fills best.  Returns the items displaced in the end,
+    which are shorter and fit into gaps more easily."""
+    placed = np.flatnonzero(home >= 0)
+    size, room = lengths[placed], free[home[placed]]
+    out = displaced[np.argsort(-lengths[displaced], kind="stable")]
+    for i, item in enumerate(out.tolist()):
+        if not len(placed):
+            break
+        longer = lengths[item] - size
+        left = np.where((longer > 0) & (longer <= room), room - longer, np.iinfo(np.int64).max)
+        k = int(left.argmin())
+        if left[k] < room[k]:
+            out[i], placed[k] = placed[k], item
+            home[item], home[out[i]] = home[out[i]], -1
+            size[k] = lengths[item]
+            free[home[item]] = left[k]
+            room[home[placed] == home[item]] = left[k]
+    return out
+
+
 def crossover(donor: np.ndarray, other: np.ndarray, lengths: np.ndarray, capacity: int,
               chance: np.random.Generator) -> np.ndarray:
+    """``other`` with some well-filled sequences of ``donor``; what these and a
+    few badly filled ones displace is put back where it fits best."""
     fill = np.bincount(donor, weights=lengths)
-    well_filled = fill >= np.median(fill)
-    injected = (well_filled & (chance.random(len(fill)) < 0.5))[donor]
-    broken = np.zeros(other.max() + 1, bool)
+    injected = ((fill >= np.median(fill)) & (chance.random(len(fill)) < INJECTED))[donor]
+    gaps = capacity - np.bincount(other, weights=lengths)
+    broken = np.zeros(len(gaps), bool)
     broken[other[injected]] = True
-    emptiest = np.argsort(np.bincount(other, weights=lengths))[:2]
-    broken[emptiest] = True
+    broken[np.argsort(-gaps * chance.random(len(gaps)))[:max(2, int(BROKEN * len(gaps)))]] = True
     displaced = np.flatnonzero(broken[other] & ~injected)
-    child = np.where(injected, other.max() + 1 + donor, other)
+    child = np.where(injected, len(gaps) + donor, other)
     child[displaced] = -1
     stay = child >= 0
     child[stay] = dense(child[stay])
     free = capacity - np.bincount(child[stay], weights=lengths[stay]).astype(np.int64)
+    displaced = exchange(lengths, displaced, child, free)
     displaced = displaced[np.argsort(-lengths[displaced], kind="stable")]
     best_fit(lengths, displaced, child, free, capacity)
     return dense(child)
@@ -102,7 +129,9 @@ def evolve(lengths: np.ndarray, settlers: list[np.ndarray], capacity: int, seed:
         if len(np.unique(people[0])) == least:
             break
         a, b = chance.choice(len(people), 2, replace=False)
-        people = people[:POPULATION - 1] + [crossover(people[a], people[b], lengths, capacity, chance)]
+        child = crossover(people[a], people[b], lengths, capacity, chance)
+        if len(people) < POPULATION or fitness(child, lengths) < fitness(people[-1], lengths):
+            people = [*people[:POPULATION - 1], child]
     people.sort(key=lambda p: fitness(p, lengths))
     return people[:ELITES]
 

@@ -30,11 +30,10 @@ class WordTokens:
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.plain = Tokenizer.from_file(tokenizer_file)
-        self.plain.encode_special_tokens = True
         special = self.tokenizer.get_added_tokens_decoder()
         self.separator = min(special) if special else None
         self.between = special[self.separator].content if special else None
+        self.opening = self.between[:1] if special else ""
         self.clear()
 
     def clear(self) -> None:
@@ -45,15 +44,16 @@ class WordTokens:
 
     def encode(self, words: list[str]) -> list[list[int]]:
         """Ids of each word.  Many words go in one call, told apart by a
-        special token; words that could hold one are encoded on their own."""
-        if self.between is None or any("<" in w for w in words):
-            return [e.ids for e in self.plain.encode_batch(words, add_special_tokens=False)]
+        special token; words that could hold one are encoded on their own, and
+        a special token in them is that token, as in the whole text."""
+        if self.between is None or any(self.opening in w for w in words):
+            return [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
         ids = np.array(self.tokenizer.encode(self.between.join(words), add_special_tokens=False).ids)
         return [part[1:] for part in np.split(np.concatenate([[self.separator], ids]),
                                               np.flatnonzero(ids == self.separator) + 1)]
 
     def add(self, hashes: np.ndarray, words: list[str]) -> None:
-        odd = ["<" in w for w in words]
+        odd = [self.opening in w for w in words]
         found: list = [None] * len(words)
         for special in (False, True):
             own = [i for i, o in enumerate(odd) if o == special]

@@ -16,7 +16,7 @@ from aerofeed.llm.language import languages, prototypes
 from aerofeed.llm.lines import without_repeated_lines
 from aerofeed.llm.measures import measured
 from aerofeed.llm.mixing import mix_sources
-from aerofeed.llm.packing import pack
+from aerofeed.llm.packing import best_fit, evolve, pack
 from aerofeed.llm.quality import quality_scores
 from aerofeed.llm.rules import ablation, ledger
 from aerofeed.llm.similar import similar_groups
@@ -162,6 +162,28 @@ def test_pieces_round_trip_and_fill_sequences(documents):
     assert (before == rows.offset).all() and rows.groupby("sequence_id").length.sum().max() <= 256
 
 
+def test_special_tokens_inside_texts(spark):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["a<|endoftext|>b c", "<|startoftext|> x", "x <|endoftext|>", "a < b <| c |> <|endoftext |>", "<|endoftext|><|endoftext|>"]
+    rows = token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), path, 64, with_ids=True)
+    tokenizer = Tokenizer.from_file(path)
+    assert {r.doc_id: r.ids for r in rows.collect()} \
+        == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+
+
+def test_evolution_saves_sequences():
+    """Lengths that fill 800 sequences exactly in threes, which plain best fit does not find."""
+    chance = np.random.default_rng(6)
+    a, b = chance.integers(1100, 1500, 800), chance.integers(900, 1300, 800)
+    lengths = np.concatenate([a, b, 4096 - a - b])
+    plain = np.full(len(lengths), -1, np.int64)
+    best_fit(lengths, np.argsort(-lengths, kind="stable"), plain, np.zeros(0, np.int64), 4096)
+    evolved = evolve(lengths, [], 4096, seed=0)[0]
+    assert np.bincount(evolved, weights=lengths).max() <= 4096
+    assert plain.max() + 1 > 860 and evolved.max() + 1 <= 0.95 * (plain.max() + 1)
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, f"s{i % 4}" if i % 4 else None, i % 50, i) for i in range(400)] + [(7, "s3", 7, 7)] * 3
     sizes = spark.createDataFrame(rows, "doc_id int, source string, size long, _order int")
@@ -173,6 +195,34 @@ def test_mix_meets_its_targets(spark):
     assert (sums.target <= 2 * sums.source_size).all()
 
 
+def test_small_sources_meet_their_targets(spark):
+    """A target just below a whole repetition is taken, like every other."""
+    chance = random.Random(8)
+    mixes = [{"a": (3000, 5.0), "b": (1332, 2.0), "c": (1000, 1.0)}]
+    mixes += [{s: (chance.randrange(1, 400), chance.choice([1.0, 2.0, 5.0])) for s in "abcdefg"[:chance.randrange(1, 7)]}
+              for _ in range(5)]
+    for sources in mixes:
+        total = 1.5 * sum(n for n, _ in sources.values())
+        targets, full = {}, set()
+        while len(full) < len(sources):
+            rest = total - sum(2.0 * sources[s][0] for s in full)
+            weight = sum(w for s, (_, w) in sources.items() if s not in full)
+            targets = {s: 2.0 * n if s in full else rest * w / weight for s, (n, w) in sources.items()}
+            over = {s for s in sources if s not in full and targets[s] >= 2 * sources[s][0]}
+            if not over:
+                break
+            full |= over
+        targets |= {s: 2.0 * sources[s][0] for s in full}
+        rows = [(i, s, 1, f"{s}{i}") for s, (n, _) in sources.items() for i in range(n)]
+        sizes = spark.createDataFrame(rows, "doc_id int, source string, size long, _order string")
+        weights = spark.createDataFrame([(s, w) for s, (_, w) in sources.items()], "source string, weight double")
+        got = mix_sources(sizes, weights, 1.5, 2.0).toPandas()
+        assert got["taken"].max() <= 2
+        sums = got.groupby("source").agg({"taken": "sum", "target": "first"})
+        for s, target in targets.items():
+            assert abs(sums.target[s] - target) < 1e-6 and abs(sums.taken[s] - target) <= 1
+
+
 def test_url_rules(spark):
     urls = ["http://www.Example.com/en/x?y", "https://example.com/en/1", "https://a.b.net/es/#t", "no url", None, "x://h"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
