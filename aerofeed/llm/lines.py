@@ -4,17 +4,17 @@ A run counts if it has enough lines, or enough words whatever its lines are:
 a shared passage may sit in a single long line.
 
 Every document is a sequence of line ids, and the suffixes of all sequences
-are sorted by prefixes of growing depth: suffixes that are ranked by their
-first d lines get a rank by d + 1 lines from their own rank and that of the
-next suffix.  Suffixes with equal ranks are an interval of the suffix array
-whose longest common prefix has at least that many lines.  A suffix that is
-alone in its interval cannot be part of a repeated run of that length, so it
-leaves the sort, and each round works on fewer rows.
-
-Sorting to the depth at which every run counts is enough: every longer
-repeated run is made of overlapping runs of that depth, so the intervals
-found there cover exactly the lines of all maximal repeated runs.  On the way
-there, each depth gives the shorter runs that count for their words.
+are sorted by prefix doubling: the rank of a suffix by its first 2d lines
+comes from its own rank by d lines and that of the suffix d lines on.
+Suffixes of equal rank are an interval of the suffix array whose common
+prefix has at least that many lines, so each is a copy of one repeated run.
+A suffix alone in its interval has no longer repeated run and leaves the
+sort, which ends when none is left.
+
+The first place of an interval keeps its lines.  At every other place the
+longest such prefix is a later copy, and copies that overlap make up the
+maximal run that goes.  Besides the powers of two, the sort stops at every
+depth up to the least number of lines, where shorter runs begin to count.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerofeed.llm.store import discard, saved
@@ -38,51 +38,62 @@ def worded_lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
 
-def _repeated(ranks: DataFrame, by: list[str]) -> DataFrame:
-    """``by`` of the intervals that hold two suffixes or more."""
-    return ranks.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+def _ranked(suffixes: DataFrame, by: list[str], label: str) -> DataFrame:
+    """Suffixes that share their values of ``by`` with another one, with a
+    ``rank`` in the order of these values and the ``first`` place of each rank.
+
+    The repeated values are written before the join, so that Spark knows their
+    size and can split a very common one over several tasks.
+    """
+    order = suffixes.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*PLACE)).alias("first"))
+    # After a sort, increasing ids follow its order over all partitions.
+    order = saved(order.where(F.col("_n") > 1).drop("_n").orderBy(*by).withColumn("_rank", F.monotonically_increasing_id()), "order")
+    return saved(suffixes.join(order, by).select(*PLACE, F.col("_rank").alias("rank"), "first", "words"), label)
+
+
+def _lengthened(ranks: DataFrame, further: DataFrame, depth: int) -> DataFrame:
+    """Suffixes known by ``depth`` lines, with the rank that ``further`` gives
+    to the suffix as many lines on."""
+    ahead = further.select(F.col("key").alias("_key"), F.col("version").alias("_version"), (F.col("line") - depth).alias("_line"),
+                           F.col("rank").alias("next"), F.col("words").alias("_words"))
+    same_place = (F.col("version") == F.col("_version")) & (F.col("line") == F.col("_line")) & F.col("key").eqNullSafe(F.col("_key"))
+    return ranks.join(ahead, same_place).select(*PLACE, "rank", "next", (F.col("words") + F.col("_words")).alias("words"))
 
 
-def sorted_suffixes(lines: DataFrame, depth: int) -> Iterator[DataFrame]:
-    """For each depth from 1 to ``depth``: (key, version, line, rank, head,
-    words) of every suffix whose first lines, as many as the depth, also begin
-    another suffix.  Equal beginnings have equal ranks.  ``head`` is the number
-    of words in the first line, ``words`` that in all lines of the beginning.
+def suffix_intervals(lines: DataFrame, min_lines: int) -> Iterator[tuple[int, DataFrame]]:
+    """For growing depths, the suffixes whose first lines, as many as the
+    depth, also begin another suffix: (key, version, line, rank, first, words).
+    Equal beginnings have equal ranks, ``first`` is where the beginning occurs
+    first, and ``words`` are the words in it.
 
-    ``lines`` has key, version, line (a number from 0), ``rank``, the id of
-    the line, and ``head``.
+    ``lines`` has key, version, line (a number from 0), ``id``, equal for equal
+    lines, and its number of ``words``.
     """
-    ranks = saved(lines.join(_repeated(lines, ["rank"]), "rank").dropDuplicates([*PLACE])
-                  .withColumn("words", F.col("head")), "ranks", release=True)
-    yield ranks
-    for _ in range(1, depth):
-        ahead = ranks.select(F.col("key").alias("_key"), F.col("version").alias("_version"),
-                             (F.col("line") - 1).alias("_line"), F.col("rank").alias("next"),
-                             F.col("words").alias("_words"))
-        same_place = (F.col("version") == F.col("_version")) & (F.col("line") == F.col("_line")) \
-            & F.col("key").eqNullSafe(F.col("_key"))
-        pairs = saved(ranks.join(ahead, same_place).select(
-            *PLACE, "rank", "next", "head", (F.col("head") + F.col("_words")).alias("words")), "pairs")
-        # After a sort, increasing ids follow its order over all partitions.
-        order = saved(_repeated(pairs, ["rank", "next"]).orderBy("rank", "next")
-                      .withColumn("_rank", F.monotonically_increasing_id()), "order")
-        ranks = saved(pairs.join(order, ["rank", "next"]).select(
-            *PLACE, F.col("_rank").alias("rank"), "head", "words"), "ranks")
-        yield ranks
-
-
-def repeated_lines(lines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """(key, version, line) of each line in a later copy of a repeated run."""
-
-    def later_copies(ranks: DataFrame, depth: int) -> DataFrame:
-        runs = ranks if depth == min_lines else ranks.where(F.col("words") >= min_words)
-        first = runs.groupBy("rank").agg(F.min(F.struct(*PLACE)).alias("_first"))
-        later = runs.join(first, "rank").where(F.struct(*PLACE) > F.col("_first"))
-        run = F.sequence(F.col("line"), F.col("line") + depth - 1)
-        return later.select("key", "version", F.explode(run).alias("line"))
-
-    return reduce(DataFrame.unionByName,
-                  [later_copies(ranks, depth) for depth, ranks in enumerate(sorted_suffixes(lines, min_lines), 1)])
+    known = {1: _ranked(lines.dropDuplicates([*PLACE]), ["id"], "ranks")}
+    yield 1, known[1]
+    depth = 1
+    while known[depth].head(1):
+        for longer in (*range(depth + 1, min(2 * depth, min_lines + 1)), 2 * depth):
+            pairs = saved(_lengthened(known[depth], known[longer - depth], depth), "pairs")
+            known[longer] = _ranked(pairs, ["rank", "next"], "ranks")
+            discard(pairs)
+            yield longer, known[longer]
+        depth *= 2
+
+
+def repeated_runs(lines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """(key, version, line, end): the maximal runs of lines, up to before
+    ``end``, that consist of later copies."""
+    copies = []
+    for depth, suffixes in suffix_intervals(lines, min_lines):
+        counts = F.lit(True) if depth >= min_lines else F.col("words") >= min_words
+        copies.append(suffixes.where(counts & (F.struct(*PLACE) > F.col("first"))).select(*PLACE, (F.col("line") + depth).alias("end")))
+    longest = reduce(DataFrame.unionByName, copies).groupBy(*PLACE).agg(F.max("end").alias("end"))
+    document = Window.partitionBy("key", "version").orderBy("line")
+    before = F.max("end").over(document.rowsBetween(Window.unboundedPreceding, -1))
+    apart = longest.withColumn("_apart", F.coalesce(F.col("line") > before, F.lit(True)).cast("int"))
+    return apart.withColumn("_run", F.sum("_apart").over(document)).groupBy("key", "version", "_run") \
+        .agg(F.min("line").alias("line"), F.max("end").alias("end")).drop("_run")
 
 
 def without_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text",
@@ -94,29 +105,29 @@ def without_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str
     with equal key and text count as one document.  Lines without a word are
     not part of runs; a text that loses lines loses these too, and one that
     loses all is empty.  Other texts, null ones included, stay as they are.
-    ``lines_removed`` is added.
+    ``lines_removed`` is added, in place of a column of that name; columns of
+    any other name are carried along.
     """
-    columns = documents.columns
-    version = F.xxhash64(F.col(text)).alias("version")
-    lines = documents.select(F.col(key).alias("key"), version, F.posexplode(F.transform(
-        worded_lines(F.col(text)),
-        lambda line: F.struct(F.xxhash64(line).alias("rank"), F.regexp_count(line, F.lit(WORD)).alias("head"))))
-        .alias("line", "_line"))
+    columns = [c for c in documents.columns if c != "lines_removed"]
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_document"), F.col(key).alias("key"),
+                            F.xxhash64(F.col(text)).alias("version"), F.col(text).alias("text"))
+    lines = rows.select("key", "version", F.posexplode(F.transform(
+        worded_lines(F.col("text")),
+        lambda line: F.struct(F.xxhash64(line).alias("id"), F.regexp_count(line, F.lit(WORD)).alias("words")))).alias("line", "_line"))
     lines = saved(lines.select("key", "version", "line", "_line.*"), "lines")
-    gone = saved(repeated_lines(lines, min_lines, min_words).groupBy("key", "version").agg(F.collect_set("line").alias("_gone")),
-                 "repeated-lines", release=True)
+    gone = F.flatten(F.collect_list(F.sequence(F.col("line"), F.col("end") - 1))).alias("_gone")
+    gone = saved(repeated_runs(lines, min_lines, min_words).groupBy("key", "version").agg(gone), "repeated-lines", release=True)
     discard(lines)
-    documents = documents.select("*", version.alias("_version"))
     # The texts are joined in one way at every size: hashed, without a sort.
-    gone = gone.hint("shuffle_hash")
-    joined = documents.join(gone, (documents["_version"] == gone["version"]) & documents[key].eqNullSafe(gone["key"]), "left")
+    gone = gone.select(F.col("key").alias("_key"), F.col("version").alias("_version"), "_gone").hint("shuffle_hash")
+    joined = rows.join(gone, (F.col("version") == F.col("_version")) & F.col("key").eqNullSafe(F.col("_key")), "left")
 
     def rest(all_lines: Column) -> Column:
         left = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_gone"))
         return F.array_join(F.transform(left, lambda i: F.get(all_lines, i)), "\n")
 
     # The one-element array lets the lines be split off once, not once per line.
-    kept = F.when(F.col("_gone").isNull(), documents[text]) \
-        .otherwise(F.get(F.transform(F.array(worded_lines(documents[text])), rest), F.lit(0)))
-    return joined.select(*[kept.alias(c) if c == text else documents[c] for c in columns],
+    kept = F.when(F.col("_gone").isNull(), F.col("text")) \
+        .otherwise(F.get(F.transform(F.array(worded_lines(F.col("text"))), rest), F.lit(0)))
+    return joined.select(*[kept.alias(c) if c == text else F.col(f"_document.`{c}`").alias(c) for c in columns],
                          F.coalesce(F.size("_gone"), F.lit(0)).alias("lines_removed"))

@@ -138,6 +138,39 @@ def test_repeated_lines_go(documents):
             assert row.text == "\n".join(x for k, x in enumerate(lines) if k not in gone)
 
 
+@pytest.mark.parametrize("min_lines,min_words", [(3, 50), (6, 9), (1, 50)])
+def test_repeated_runs_of_any_length_go(spark, min_lines, min_words):
+    """Runs of 1 to 40 lines, overlapping ones included, and other columns."""
+    chance = random.Random(12)
+    lines = [f"l{i}" + " w" * (i % 5) + " v" * (60 * (i % 17 == 0)) for i in range(70)]
+    texts = []
+    for i in range(40):
+        own = [f"own {i} {k}" for k in range(3)]
+        starts = [(chance.randrange(70), n) for n in (i + 1, chance.randrange(1, 6), chance.randrange(1, 6))]
+        texts.append([x for (a, n), o in zip(starts, own) for x in [*lines[a:a + n], o]])
+    texts += [["same", "again"] * 9, texts[5], texts[5]]
+    first = {}
+
+    def runs(text):
+        for k in range(len(text)):
+            for n in range(1, len(text) - k + 1):
+                if n >= min_lines or len(" ".join(text[k:k + n]).split()) >= min_words:
+                    yield k, n
+
+    for i, text in enumerate(texts):
+        for k, n in runs(text):
+            first.setdefault(tuple(text[k:k + n]), (i, k))
+    names = ["_version", "_gone", "version", "key", "line", "_document", "lines_removed", "a.b"]
+    rows = spark.createDataFrame([(i, "\n".join(t), *range(len(names))) for i, t in enumerate(texts)], ["doc_id", "text", *names])
+    got = without_repeated_lines(rows, min_lines=min_lines, min_words=min_words)
+    assert set(got.columns) == {"doc_id", "text", *names}
+    for row in got.collect():
+        text = texts[row.doc_id]
+        gone = {k + j for k, n in runs(text) if first[tuple(text[k:k + n])] < (row.doc_id, k) for j in range(n)}
+        assert row.lines_removed == len(gone) and row.text == "\n".join(x for k, x in enumerate(text) if k not in gone)
+        assert (row._version, row["a.b"]) == (0, 7)
+
+
 def test_long_passages_in_one_or_two_lines_go(spark):
     line = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
     long, half, rest, short = line("a", 50), line("b", 30), line("c", 20), line("d", 49)
