@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructField, StructType
 
 from aerofeed.llm.words import (Block, blocks, mix, span_hashes, whole_windows, window_hashes,
                                 word_hashes)
@@ -96,8 +97,7 @@ def measured(documents: DataFrame, *carry: str, text: str = "text") -> DataFrame
     All are 0 for a null or empty text.
     """
     carried = documents.select(*(carry or ("doc_id",)))
-    schema = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in carried.schema],
-                        *[f"{m} long" for m in MEASURES]])
+    schema = StructType([*carried.schema, *[StructField(m, LongType()) for m in MEASURES]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

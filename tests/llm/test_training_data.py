@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from aerofeed.llm.embeddings import similar_vectors
 from aerofeed.llm.language import languages, prototypes
@@ -21,9 +22,10 @@ from aerofeed.llm.quality import quality_scores
 from aerofeed.llm.rules import ablation, ledger
 from aerofeed.llm.similar import similar_groups
 from aerofeed.llm.spans import without_repeats
+from aerofeed.llm.store import saved
 from aerofeed.llm.tokens import token_pieces
 from aerofeed.llm.urls import filter_urls
-from corpus_pipeline import near_duplicates, quality_rules
+from corpus_pipeline import STAGES, near_duplicates, quality_rules, run
 
 
 def _texts() -> list[tuple[int, str | None]]:
@@ -49,6 +51,48 @@ def documents(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, source string, length double")
 
 
+@pytest.fixture(scope="module")
+def staged(spark):
+    """What every stage makes of small made-up documents with columns of many names."""
+    chance = random.Random(21)
+    words = ["".join(chance.choices("abcdefghijklmnop", k=chance.randrange(2, 9))) for _ in range(3000)]
+    lines = lambda n: [" ".join(chance.choices(words, k=12)) for _ in range(n)]
+    shared = lines(5)
+    clean = [lines(12) for _ in range(12)]
+    texts = {i: text for i, text in enumerate(clean)}
+    texts |= {20: [*lines(12), *shared], 21: [*lines(12), *shared], 22: ["buy now"] * 3}
+    near = [" ".join(line.split()[::-1]) for line in lines(12)]
+    texts |= {23: near, 24: [" ".join(near)[:-1] + "x"]}
+    names = ["_version", "_gone", "lines_removed", "_row", "_order", "size", "taken", "n_words", "a.b"]
+    rows = [(i, "\n".join(t), f"s{i % 2}", *range(len(names))) for i, t in texts.items()] + [(None, None, None, *range(len(names)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"`{n}` int" for n in names))
+    kept = [docs]
+    for _, stage in STAGES:
+        kept.append(saved(stage(spark, kept[-1], ""), "stage"))
+    return texts, kept
+
+
+def test_stages_keep_the_columns_and_the_clean_documents(staged):
+    texts, (docs, ruled, lined, apart, mixed, packed) = staged
+    for stage in (ruled, lined, apart, mixed):
+        assert stage.columns == docs.columns
+        assert {(r._version, r._gone, r.lines_removed, r._row, r["a.b"]) for r in stage.collect()} == {(0, 1, 2, 3, 8)}
+    ids = lambda table: {r.doc_id for r in table.collect()}
+    assert ids(ruled) == set(texts) - {22}
+    text = {r.doc_id: r.text for r in lined.collect()}
+    assert text == {i: "\n".join(t[:12] if i == 21 else t) for i, t in texts.items() if i != 22}
+    assert ids(apart) == set(texts) - {22, 24}
+    assert ids(mixed) <= ids(apart) and {r.source for r in mixed.select("source").collect()} == {"s0", "s1"}
+    assert packed.groupBy("sequence_id").sum("length").agg({"sum(length)": "max"}).first()[0] <= 4096
+    assert ids(packed) == ids(mixed)
+
+
+def test_run_starts_from_the_stored_documents(spark, tmp_path):
+    rows = [(1, None, "a", None, 0), (2, "too short", None, None, 9)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    assert run(spark, str(tmp_path)).count() == 0
+
+
 def _words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
@@ -112,7 +156,7 @@ def test_different_documents_with_one_id_stay(spark):
     text = lambda name, last="": " ".join(f"{name}{i}" for i in range(100)) + last
     rows = [(1, text("a")), (2, text("b")), (2, text("a", " more")), (2, text("c")), (2, text("c")),
             (None, text("d")), (None, text("e")), (3, text("e", " more")), (None, text("d"))]
-    kept = near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    kept = near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("s")), "").collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) \
         == [(0, text("d")), (0, text("e")), (1, text("a")), (2, text("b")), (2, text("c"))]
 
