@@ -54,10 +54,14 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
 
 
+def trimmed_upper(text: Column | str) -> Column:
+    """Text without surrounding white space (any Unicode space), in upper case."""
+    return F.upper(F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", ""))
+
+
 def normalise_code(code: Column | str) -> Column:
-    """A code with surrounding white space (any Unicode space) removed and
-    letters upper-cased; null when nothing is left."""
-    c = F.upper(F.regexp_replace(_col(code), r"(?U)^\s+|\s+$", ""))
+    """A code without surrounding white space, in upper case; null when nothing is left."""
+    c = trimmed_upper(code)
     return F.when(c != "", c)
 
 

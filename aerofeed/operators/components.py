@@ -17,17 +17,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerofeed.runtime import new_location
+from aerofeed.runtime import written
 
 log = logging.getLogger("aerofeed.components")
 
 
-def _written(df: DataFrame, label: str) -> DataFrame:
-    path = new_location(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) for every node that has an edge to another one; label is
     the smallest node of its component.
@@ -35,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has columns ``src`` and ``dst`` of one orderable type; edges
     with a null end and edges from a node to itself are left out.
     """
-    graph = _written(edges.where(F.col("src") != F.col("dst")).select("src", "dst"), "edges")
+    graph = written(edges.where(F.col("src") != F.col("dst")).select("src", "dst"), "edges")
     rounds: list[DataFrame] = []
     while graph.head(1):
         ends = graph.select("src", "dst").unionByName(graph.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -43,11 +37,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         own = F.struct(F.xxhash64(F.lit(len(rounds)), "src"), F.col("src").alias("dst"))
         picked = ends.groupBy("src").agg(F.min(order).alias("first")) \
             .select(F.col("src").alias("node"), F.least("first", own)["dst"].alias("label"))
-        picked = _written(picked, "picked")
+        picked = written(picked, "picked")
         rounds.append(picked)
         for end in ("src", "dst"):
             graph = graph.join(picked.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("label", end)
-        graph = _written(graph.where(F.col("src") != F.col("dst"))
+        graph = written(graph.where(F.col("src") != F.col("dst"))
                          .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct(),
                          "edges")
         log.info("components round %d done", len(rounds))
@@ -58,6 +52,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while rounds:
         last = labels.select(F.col("node").alias("label"), F.col("label").alias("_root"))
         labels = rounds.pop().join(last, "label", "left").select("node", F.coalesce("_root", "label").alias("label"))
-        labels = _written(labels, "labels")
+        labels = written(labels, "labels")
     smallest = labels.groupBy("label").agg(F.min("node").alias("_least"))
     return labels.join(smallest, "label").select("node", F.col("_least").alias("label"))

@@ -1,4 +1,4 @@
-"""Spatial matching of airports: pairs within a distance, without all pairs.
+"""Spatial matching of airports: pairs within a distance, and nearest places.
 
 Positions become points on the unit sphere and fall into a 3-D grid whose
 cell edge is the straight-line length of the search distance.  Two points
@@ -13,12 +13,15 @@ latitude cells would.
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerofeed.functions.columns import (chord_for_distance, great_circle_m,
                                         unit_vector, valid_point)
+from aerofeed.runtime import written
+from aerofeed.schemas import EARTH_RADIUS_M
 
 # The cell itself and the 13 neighbours that come after it in (dx, dy, dz)
 # order: probing these from every point meets each neighbouring pair of
@@ -76,3 +79,62 @@ def nearby_pairs(df: DataFrame, max_distance_m: float = 1000.0, id_col: str = "a
                               dist.alias("distance_m")) \
         .where(F.col("distance_m") <= max_distance_m)
     return close.groupBy("id_a", "id_b").agg(F.min("distance_m").alias("distance_m"))
+
+
+# Edges of the search grids, coarsest first.  In the first one every cell
+# borders on every other, as no two points of the unit sphere are further
+# apart than 2; the last has cells of about 70 metres.
+SEARCH_GRIDS = [2.0 / 3 ** k for k in range(12)]
+CROWD = 32
+
+
+def _places(points: DataFrame) -> DataFrame:
+    """Each distinct point once, with its smallest and its largest id: one of
+    them is another id than any given one, if there is another."""
+    ends = points.groupBy("lon", "lat").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    return ends.select("lon", "lat", F.explode(F.array_distinct(F.array("low", "high"))).alias("id"))
+
+
+def _first_grid(places: DataFrame) -> int:
+    """The coarsest grid that has no crowded cell, or else the finest one."""
+    x, y, z = unit_vector("lon", "lat")
+    grid = places.select(x.alias("x"), y.alias("y"), z.alias("z"), F.posexplode(F.array(*map(F.lit, SEARCH_GRIDS))).alias("grid", "edge"))
+    cells = grid.groupBy("grid", *[F.floor(F.col(c) / F.col("edge")).alias(c) for c in "xyz"]).agg(F.count(F.lit(1)).alias("n"))
+    fullest = cells.groupBy("grid").agg(F.max("n").alias("n"))
+    return fullest.where(F.col("n") <= CROWD).agg(F.coalesce(F.min("grid"), F.lit(len(SEARCH_GRIDS) - 1))).first()[0]
+
+
+def nearest_places(searched: DataFrame, places: DataFrame, id_col: str = "airport_id",
+                   lon: str = "longitude", lat: str = "latitude") -> DataFrame:
+    """(id, nearest_id, distance_m): for every id in ``searched`` with a valid
+    point, the closest of ``places`` that has another id, however far.
+
+    The search runs in rings.  In a grid of cells, all places within one edge
+    of a point lie in its own and the neighbouring cells, so the nearest one
+    found there is the nearest of all if it is no further than an edge.  Only
+    points without such a proof go on to the next grid, three times coarser.
+    The first grid is as fine as the most crowded place asks for, and points
+    in a crowd end there, so few candidates are ever compared.
+    """
+    places = written(_places(distinct_points(places, id_col, lon, lat)), "places")
+    left = distinct_points(searched, id_col, lon, lat)
+    around = F.explode(F.array(*[F.struct(*map(F.lit, o)) for o in itertools.product((-1, 0, 1), repeat=3)]))
+    cell = ["cx", "cy", "cz"]
+    found = []
+    for grid in range(_first_grid(places), -1, -1):
+        edge = SEARCH_GRIDS[grid]
+        targets = _with_cells(places, edge).select(*cell, F.col("id").alias("nearest_id"), F.col("lon").alias("_lon"), F.col("lat").alias("_lat"))
+        probes = _with_cells(left, edge).withColumn("_o", around).select(
+            "id", "lon", "lat", *[(F.col(c) + F.col(f"_o.col{i}")).alias(c) for i, c in enumerate(cell, 1)])
+        near = probes.join(targets, cell).where(F.col("id") != F.col("nearest_id")) \
+            .groupBy("id", "lon", "lat").agg(F.min(F.struct(great_circle_m("lon", "lat", "_lon", "_lat").alias("distance_m"), "nearest_id")).alias("_best"))
+        # A hair less than an edge, so rounding never hides a closer place two cells on.
+        proven = 2 * EARTH_RADIUS_M * F.asin(F.lit(min(edge / 2, 1.0))) * (1 - 1e-9) if grid else F.lit(float("inf"))
+        ring = written(left.join(near, ["id", "lon", "lat"], "left").withColumn("_proven", F.coalesce(
+            F.col("_best.distance_m") <= proven, F.lit(grid == 0))), "nearest")
+        found.append(ring.where("_proven").select("id", "_best"))
+        left = ring.where("NOT _proven").select("id", "lon", "lat")
+        if not left.head(1):
+            break
+    best = reduce(DataFrame.unionByName, found).groupBy("id").agg(F.min("_best").alias("_best"))
+    return best.select("id", "_best.nearest_id", "_best.distance_m")

@@ -1,4 +1,4 @@
-"""Duplicate candidates among stored airports: nearby pairs and identity clusters."""
+"""Where stored airports lie to each other: nearby pairs, identity clusters, alternates to land at."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aerofeed.functions.columns import normalise_code
 from aerofeed.operators.components import connected_components
-from aerofeed.operators.geo import distinct_points, nearby_pairs
+from aerofeed.operators.geo import distinct_points, nearby_pairs, nearest_places
 from aerofeed.sources.table import read_table
 
 STORE = "airport_store"
@@ -56,3 +56,22 @@ def airport_identity_clusters(store: DataFrame, max_distance_m: float = 1000.0)
 
 def airport_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return airport_identity_clusters(read_table(spark, data_dir, STORE))
+
+
+# Type codes of places where aeroplanes land.
+AERODROME_TYPES = (1, 2, 3, 5, 6)
+
+
+def nearest_aerodromes(store: DataFrame) -> DataFrame:
+    """For every stored airport id with a valid point, the nearest other
+    aerodrome and its distance; null when there is no other one.
+
+    An id stored at several points counts from the closest of them.  Rows
+    without an id or a valid point are left out.
+    """
+    aerodromes = store.where(F.col("airport_type").isin(*AERODROME_TYPES))
+    return nearest_places(store, aerodromes).withColumnRenamed("id", "airport_id")
+
+
+def nearest_aerodromes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nearest_aerodromes(read_table(spark, data_dir, STORE))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerofeed.functions.columns import category_label, normalise_code, valid_point
+from aerofeed.functions.columns import category_label, normalise_code, trimmed_upper, valid_point
 from aerofeed.runtime import ensure_checkpoint_dir
 from aerofeed.schemas import AIRPORT_COLUMNS, KNOWN_TYPE_RANGE
 from aerofeed.sources.table import Target, read_table, table_replace, table_scan
@@ -247,6 +247,17 @@ def bad_country_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad_country_codes(_store(spark, data_dir))
 
 
+def country_code_repairs(store: DataFrame) -> DataFrame:
+    """Stored rows whose country is not in trimmed upper case, with the value
+    that is.  A country of white space only becomes empty text."""
+    repaired = store.select("airport_id", "country", trimmed_upper("country").alias("repaired_country"))
+    return repaired.where(F.col("country") != F.col("repaired_country"))
+
+
+def country_code_repairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return country_code_repairs(_store(spark, data_dir))
+
+
 # --- duplicates -----------------------------------------------------------
 
 STORE_DUPLICATE_IDS_SQL = f"""

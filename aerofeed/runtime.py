@@ -12,7 +12,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger("aerofeed")
 
@@ -54,3 +54,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, label: str) -> str:
     """A folder path that no other run uses, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/aerofeed/{label}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` stored as Parquet under the checkpoint root and read back, which
+    ends its lineage and gives later plans its true size."""
+    path = new_location(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def new_database(spark: SparkSession, label: str) -> str:
+    """A new catalog database for tables that a job makes for itself, stored
+    under the checkpoint root."""
+    name = f"{label}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{new_location(spark, name)}'")
+    return name

@@ -194,3 +194,18 @@ def table_replace(df: DataFrame, target: Target) -> None:
             .mode("overwrite").save()
     else:
         raise ValueError("only catalog and JDBC tables can be replaced in place")
+
+
+def replace_partitions(df: DataFrame, table: str) -> None:
+    """Replace those partitions of a catalog table that ``df`` has rows for.
+
+    For tables known to the catalog Spark takes the overwrite mode from the
+    session alone, so it is set there for the time of the write.
+    """
+    conf, mode = df.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(mode)
+    conf.set(mode, "dynamic")
+    try:
+        df.select(*df.sparkSession.table(table).columns).write.insertInto(table, overwrite=True)
+    finally:
+        conf.set(mode, before)

@@ -89,9 +89,3 @@ def rebuild_airport_table(messages: DataFrame, target: Target, checkpoint: str |
     run_to_completion(stream_load(messages, target, checkpoint or new_location(spark, "rebuild-checkpoint"),
                                   {"availableNow": True}))
     return table_scan(spark, target)
-
-
-def rebuild_airport_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild a new stored table from the topic in ``data_dir``."""
-    target = Target.parquet(new_location(spark, "rebuilt-airports"))
-    return rebuild_airport_table(file_topic_stream(spark, f"{data_dir.rstrip('/')}/feed_messages.parquet"), target)
