@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from aerofeed.operators.dedup import earliest_per_key
 from aerofeed.schemas import AIRPORT_COLUMNS, ARRIVAL_ORDER, KEY_COLUMN
-from aerofeed.sources.table import Target, table_append, table_scan
+from aerofeed.runtime import written
+from aerofeed.sources.table import Target, stored_ids, table_append, table_scan
 
 log = logging.getLogger("aerofeed.load")
 
@@ -117,12 +118,18 @@ def insert_if_absent(coded: DataFrame, target: Target, keys: Sequence[str] = (KE
     ``coded`` holds flat airport rows with their arrival order.  The items
     are read once, by the append; its counts are observed on the way.
     Reading the target fails the batch unless the target does not exist yet;
-    write errors fail it too.
+    write errors fail it too.  Of a target with shares, only those of the
+    batch's ids are read, and ``n_existing`` counts their rows.
     """
     obs = {name: Observation(name) for name in ("first", "inserted")}
     first = first_versions(coded, keys, order, count_as="_n").observe(
         obs["first"], F.count(F.lit(1)).alias("rows"), F.sum("_n").alias("received"))
-    existing = table_scan(coded.sparkSession, target, columns=list(keys))
+    if target.shares:
+        # Stored once, because the shares are looked up before the rows are compared.
+        first = written(first, "first-versions")
+        existing = stored_ids(coded.sparkSession, target, first, *keys)
+    else:
+        existing = table_scan(coded.sparkSession, target, columns=list(keys))
     n_existing = existing.count()
     fresh = new_rows(first, existing, keys).drop("_n").observe(obs["inserted"], F.count(F.lit(1)).alias("rows"))
     table_append(fresh, target)

@@ -17,10 +17,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerofeed.schemas import AIRPORT_SCHEMA
+from aerofeed.schemas import AIRPORT_SCHEMA, KEY_COLUMN
 
 PARQUET, CATALOG, JDBC = "parquet", "table", "jdbc"
 
@@ -34,16 +35,22 @@ class Target:
     password, driver).  A JDBC table is read over one connection for each of
     the ``predicates``, which together must match every row once; see
     ``hash_predicates``.
+
+    A Parquet folder with ``shares`` keeps its rows in that many folders by a
+    hash of the airport id, and a load reads only those that its own ids
+    belong to.  The number stays the same for the life of the table; a load
+    writes one file to each share that gets new rows.
     """
 
     kind: str
     location: str
     options: Mapping[str, str] = field(default_factory=dict)
     predicates: Sequence[str] = ()
+    shares: int = 0
 
     @classmethod
-    def parquet(cls, path: str) -> Target:
-        return cls(PARQUET, path)
+    def parquet(cls, path: str, shares: int = 0) -> Target:
+        return cls(PARQUET, path, shares=shares)
 
     @classmethod
     def table(cls, name: str) -> Target:
@@ -67,6 +74,24 @@ def hash_predicates(hashed: str, parts: int) -> list[str]:
     return shares
 
 
+SHARE = "id_share"
+
+
+def id_share(target: Target, key: str = KEY_COLUMN) -> Column:
+    """The share of the target that a row belongs to; 0 without an id."""
+    return F.coalesce(F.pmod(F.xxhash64(key), F.lit(target.shares)), F.lit(0)).cast("int").alias(SHARE)
+
+
+def stored_ids(spark: SparkSession, target: Target, incoming: DataFrame, key: str = KEY_COLUMN) -> DataFrame:
+    """The stored ids of the shares that ``incoming`` rows belong to.
+
+    The driver learns the shares' numbers, at most as many as the target has.
+    """
+    shares = [r[0] for r in incoming.select(id_share(target, key)).distinct().collect()]
+    schema = T.StructType([*AIRPORT_SCHEMA, T.StructField(SHARE, T.IntegerType())])
+    return table_scan(spark, target, schema=schema).where(F.col(SHARE).isin(shares)).select(key)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table ``name`` stored in ``data_dir`` as ``name.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -99,7 +124,8 @@ def table_scan(spark: SparkSession, target: Target, columns: Sequence[str] | Non
     """
     try:
         if target.kind == PARQUET:
-            df = spark.read.schema(schema).parquet(target.location)
+            # A folder with shares has a column more than the table.
+            df = spark.read.schema(schema).parquet(target.location).select(*schema.names)
         elif target.kind == CATALOG:
             if not spark.catalog.tableExists(target.location):
                 raise AnalysisException(f"TABLE_OR_VIEW_NOT_FOUND {target.location}")
@@ -172,6 +198,8 @@ def table_append(df: DataFrame, target: Target) -> None:
     elif target.kind == JDBC:
         df.write.format("jdbc").options(dbtable=target.location, **target.options) \
             .mode("append").save()
+    elif target.kind == PARQUET and target.shares:
+        df.withColumn(SHARE, id_share(target)).repartition(SHARE).write.mode("append").partitionBy(SHARE).parquet(target.location)
     elif target.kind == PARQUET:
         df.write.mode("append").parquet(target.location)
     else:

@@ -1,18 +1,19 @@
 """Live dashboard counts over the message topic.
 
-Counts "per airport" need one state entry per airport id: the first coded
-version in arrival order, which a streaming ``groupBy(id)`` with ``min_by``
-keeps exactly even when a version with an earlier position arrives in a
-later batch.  Spark cannot chain a second streaming aggregation, so the
-per-label counts are taken from that state in ``foreachBatch`` and stored
-as the current result.  No watermark is set: an id is counted however late
-it arrives.  The approximate distinct count keeps a HyperLogLog++ sketch
-instead, whose state does not grow with the number of ids.
+An airport is counted under the label of its first coded version in arrival
+order.  Spark's state store holds that version for each id, and the stream
+gives only changes: one for an id that is new, two when a version that comes
+earlier arrives later and moves the airport to another label.  Each trigger
+adds its changes to the counts of the trigger before, so its work follows
+what arrived and not what was ever counted.  No watermark is set: an id is
+counted however late it arrives.  The approximate distinct count keeps a
+HyperLogLog++ sketch instead, whose state does not grow with the number of ids.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,42 +26,58 @@ from aerofeed.operators.feed import (DOC, coded_items, page_documents,
 from aerofeed.runtime import new_location
 from aerofeed.schemas import ARRIVAL_ORDER
 from aerofeed.sources.topic import file_topic_stream
-from aerofeed.streaming.sink import read_latest, run_to_completion, start_result_stream
+from aerofeed.streaming.first_versions import FirstVersions
+from aerofeed.streaming.sink import (read_before, read_latest, run_to_completion, start_result_stream,
+                                     write_epoch)
 
-
-def first_coded_state(messages: DataFrame, fields: dict[str, Column | str]) -> DataFrame:
-    """Per airport id (null ids one group), ``fields`` of its first coded
-    item in arrival order; streaming or batch."""
-    coded = coded_items(messages, keep=("partition", "offset", "timestamp"))
-    order = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-    value = F.struct(*[(F.col(v) if isinstance(v, str) else v).alias(k)
-                       for k, v in fields.items()])
-    return (coded.groupBy("airport_id").agg(F.min_by(value, order).alias("_first"))
-            .select("airport_id", "_first.*"))
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def access_counts(state: DataFrame) -> DataFrame:
-    return state.groupBy(access_label("is_private").alias("access")) \
-        .agg(F.count(F.lit(1)).alias("total"))
+@dataclass(frozen=True)
+class LiveCount:
+    """A result that is kept current: airports per ``label``, or all of them.
 
+    Items without an id count as one airport, unless ``ids_only``.
+    ``shown`` names a column for the airports of any kind, which keeps a label
+    that only items without an id have.
+    """
 
-def category_counts(state: DataFrame) -> DataFrame:
-    return state.groupBy(category_label("airport_type").alias("category")) \
-        .agg(F.count(F.lit(1)).alias("total"))
+    label: str | None
+    value: Callable[[], Column]
+    count: str
+    ids_only: bool = False
+    shown: str | None = None
+    kind: str = "string"
 
 
-def country_counts(state: DataFrame) -> DataFrame:
-    return state.groupBy("country").agg(F.count("airport_id").alias("airports"))
+LIVE_RESULTS = {
+    "access": LiveCount("access", lambda: access_label("is_private"), "total"),
+    "category": LiveCount("category", lambda: category_label("airport_type"), "total"),
+    "country": LiveCount("country", lambda: F.col("country"), "airports", ids_only=True, shown="_any"),
+    "new_per_day": LiveCount("day", lambda: utc_date("timestamp"), "new_airports", ids_only=True, kind="date"),
+    "total": LiveCount(None, lambda: F.lit(None), "airports", ids_only=True),
+}
 
 
-def daily_new_counts(state: DataFrame) -> DataFrame:
-    return (state.where(F.col("airport_id").isNotNull())
-            .groupBy(utc_date("timestamp").alias("day"))
-            .agg(F.count(F.lit(1)).alias("new_airports")))
+def label_changes(messages: DataFrame, live: LiveCount) -> DataFrame:
+    """(has_id, label, change): airports that a message stream adds to a
+    label (1) or takes from it (-1)."""
+    coded = coded_items(messages, keep=("partition", "offset", "timestamp"))
+    return (coded.select("airport_id", *ARRIVAL_ORDER, live.value().cast("string").alias("label")).groupBy("airport_id")
+            .transformWithState(FirstVersions(), "has_id boolean, label string, change int", "Update", "None"))
 
 
-def total_count(state: DataFrame) -> DataFrame:
-    return state.agg(F.count("airport_id").alias("airports"))
+def counted(changes: DataFrame, live: LiveCount, before: DataFrame | None) -> DataFrame:
+    """The counts ``before`` with the changes added; labels left without an airport go."""
+    airports = F.when(F.col("has_id"), F.col("change")).otherwise(0) if live.ids_only else F.col("change")
+    columns = {live.count: airports} | ({live.shown: F.col("change")} if live.shown else {})
+    labels = {live.label: F.col("label").cast(live.kind)} if live.label else {}
+    rows = changes.select(*[c.cast("long" if n in columns else live.kind).alias(n) for n, c in {**labels, **columns}.items()])
+    if before is not None:
+        rows = rows.unionByName(before)
+    sums = rows.groupBy(*labels).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns])
+    return sums.where(F.col(live.shown or live.count) > 0) if labels else sums
 
 
 def approx_distinct_ids(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -83,23 +100,24 @@ def throughput_by_hour(messages: DataFrame) -> DataFrame:
             .select(F.col("w.start").alias("window_start"), "messages", "value_bytes", "items"))
 
 
-# What each live result keeps per airport id, and how it is summarised.
-LIVE_RESULTS: dict[str, tuple[dict[str, str], Callable[[DataFrame], DataFrame]]] = {
-    "access": ({"is_private": "is_private"}, access_counts),
-    "category": ({"airport_type": "airport_type"}, category_counts),
-    "country": ({"country": "country"}, country_counts),
-    "new_per_day": ({"timestamp": "timestamp"}, daily_new_counts),
-    "total": ({"icao": "icao"}, total_count),
-}
-
-
 def start_live_counts(messages: DataFrame, kind: str, folder: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Keep one of the ``LIVE_RESULTS`` current in ``folder``."""
-    fields, summarise = LIVE_RESULTS[kind]
-    state = first_coded_state(messages, fields)
-    return start_result_stream(state, folder, checkpoint, summarise=summarise,
-                               output_mode="complete", trigger=trigger)
+    live = LIVE_RESULTS[kind]
+
+    def add(changes: DataFrame, epoch_id: int) -> None:
+        write_epoch(counted(changes, live, read_before(changes.sparkSession, folder, epoch_id)), folder, epoch_id)
+
+    writer = (label_changes(messages, live).writeStream.outputMode("update").foreachBatch(add)
+              .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})))
+    # The query takes its state store from the session when it starts.
+    conf = messages.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def _run(spark: SparkSession, topic_path: str, label: str,
@@ -111,8 +129,9 @@ def _run(spark: SparkSession, topic_path: str, label: str,
 
 def live_counts_once(spark: SparkSession, topic_path: str, kind: str) -> DataFrame:
     """Run a live count over the topic folder until it is caught up."""
-    return _run(spark, topic_path, f"live-{kind}",
-                lambda s, f, c: start_live_counts(s, kind, f, c))
+    live = LIVE_RESULTS[kind]
+    counts = _run(spark, topic_path, f"live-{kind}", lambda s, f, c: start_live_counts(s, kind, f, c))
+    return counts.select(*filter(None, (live.label, live.count)))
 
 
 def topic_file(data_dir: str) -> str:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +32,19 @@ def read_latest(spark: SparkSession, folder: str) -> DataFrame:
     return df.where(F.col(EPOCH) == newest).drop(EPOCH)
 
 
+def read_before(spark: SparkSession, folder: str, epoch_id: int) -> DataFrame | None:
+    """The result stored before a batch, also when that batch is replayed;
+    None if there is none."""
+    try:
+        stored = spark.read.parquet(folder).where(F.col(EPOCH) < epoch_id)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    newest = stored.select(F.max(EPOCH)).first()[0]
+    return None if newest is None else stored.where(F.col(EPOCH) == newest).drop(EPOCH)
+
+
 def start_result_stream(stream: DataFrame, folder: str, checkpoint: str,
                         summarise: Callable[[DataFrame], DataFrame] | None = None,
                         output_mode: str = "complete", trigger: dict | None = None,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 from collections import defaultdict
 
@@ -287,3 +288,41 @@ def test_live_state_keeps_earliest_version_across_batches(spark):
     # is delivered later: it becomes the counted one.
     land(0, False, "append")
     assert run() == {"Est public": 1}
+
+
+def test_resent_messages_give_no_changes(spark, sf001):
+    """What the live counts handle per trigger follows the new airports, not all counted ones."""
+    from aerofeed.streaming.sink import run_to_completion
+    root = _scratch()
+    second, first = _split_topic(spark, f"{sf001}/feed_messages.parquet", f"{root}/topic")
+    seen, start_counts = [], live.counted
+    live.counted = lambda changes, *rest: seen.append(changes.count()) or start_counts(changes, *rest)
+    try:
+        run = lambda: run_to_completion(live.start_live_counts(file_topic_stream(spark, f"{root}/topic"), "access", f"{root}/out", f"{root}/ck"))
+        run()
+        ids = {r.airport_id for r in coded_items(spark.read.parquet(f"{root}/topic")).select("airport_id").collect()}
+        spark.read.parquet(f"{root}/topic").limit(3).write.parquet(f"{root}/again")
+        spark.read.parquet(f"{root}/again").write.mode("append").parquet(f"{root}/topic")
+        run()
+    finally:
+        live.counted = start_counts
+    assert seen[0] == len(ids) and set(seen[1:]) == {0}
+
+
+def test_load_reads_only_the_shares_of_its_ids(spark, sf001):
+    from aerofeed.sources.table import id_share, stored_ids
+    root = _scratch()
+    plain, shared = Target.parquet(f"{root}/plain"), Target.parquet(f"{root}/shared", shares=32)
+    store = spark.read.parquet(f"{sf001}/airport_store.parquet")
+    messages = spark.read.parquet(f"{sf001}/feed_messages.parquet")
+    for target in (plain, shared):
+        table_append(store, target)
+        load_batch(target)(messages, 0)
+        load_batch(target)(messages, 1)
+    assert _bag(table_scan(spark, shared).collect()) == _bag(table_scan(spark, plain).collect())
+    few = store.where("airport_id IS NOT NULL").limit(2)
+    # The scan itself leaves out the folders of all other shares.
+    plan = stored_ids(spark, shared, few)._jdf.queryExecution().executedPlan().toString()
+    numbers = {r[0] for r in few.select(id_share(shared)).collect()}
+    found = re.search(r"PartitionFilters: \[.*?id_share#\d+ (?:IN \(([\d,]+)\)|= (\d+))", plan)
+    assert found and {int(n) for n in (found[1] or found[2]).split(",")} == numbers
