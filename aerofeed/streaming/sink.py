@@ -32,16 +32,29 @@ def read_latest(spark: SparkSession, folder: str) -> DataFrame:
     return df.where(F.col(EPOCH) == newest).drop(EPOCH)
 
 
-def read_before(spark: SparkSession, folder: str, epoch_id: int) -> DataFrame | None:
-    """The result stored before a batch, also when that batch is replayed;
-    None if there is none."""
+def _stored(spark: SparkSession, folder: str) -> DataFrame | None:
     try:
-        stored = spark.read.parquet(folder).where(F.col(EPOCH) < epoch_id)
+        return spark.read.parquet(folder)
     except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
-    newest = stored.select(F.max(EPOCH)).first()[0]
+
+
+def read_epoch(spark: SparkSession, folder: str, epoch_id: int) -> DataFrame | None:
+    """What one batch stored; None if it stored no row."""
+    stored = _stored(spark, folder)
+    if stored is None:
+        return None
+    own = stored.where(F.col(EPOCH) == epoch_id).drop(EPOCH)
+    return own if own.head(1) else None
+
+
+def read_before(spark: SparkSession, folder: str, epoch_id: int) -> DataFrame | None:
+    """The result stored before a batch, also when that batch is replayed;
+    None if there is none."""
+    stored = _stored(spark, folder)
+    newest = None if stored is None else stored.where(F.col(EPOCH) < epoch_id).select(F.max(EPOCH)).first()[0]
     return None if newest is None else stored.where(F.col(EPOCH) == newest).drop(EPOCH)
 
 
