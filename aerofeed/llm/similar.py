@@ -21,7 +21,7 @@ component, so no link between components is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -116,24 +116,27 @@ def _counted(documents: DataFrame, key: str) -> tuple[DataFrame, np.ndarray]:
             yield pa.RecordBatch.from_arrays(
                 [*empty, pa.array(np.arange(len(rows)), pa.int32()), pa.array([r.tobytes() for r in rows])], names=fields)
 
-    def add(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
-        total, part = np.zeros(_SLOTS_PER_ROW, np.int64), None
-        for frame in frames:
-            part = frame["part"].iloc[0]
-            for row in frame["counts"]:
-                total += np.frombuffer(row, "<u4")
-        level = np.ceil(np.log2(total + 1)).astype(np.uint8)
-        return pd.DataFrame({"part": [part], "level": [level.tobytes()]})
+    def summed(width: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        """Add up rows as they come, so a task holds one sum per part however many tasks counted."""
+
+        def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            totals: dict[int, np.ndarray] = {}
+            for frame in frames:
+                for part, counts in frame.itertuples(index=False):
+                    totals[part] = totals.get(part, 0) + np.frombuffer(counts, width).astype(np.int64)
+            yield pd.DataFrame({"part": list(totals), "counts": [t.astype("<u8").tobytes() for t in totals.values()]})
+
+        return add
 
     fields = [key, "n_shingles", "node", "classes", "part", "counts"]
     kind = documents.schema[key].dataType.simpleString()
     found = saved(documents.select(key, "text").mapInArrow(
         run, f"`{key}` {kind}, n_shingles long, node long, classes binary, part int, counts binary"), "sets")
-    levels = found.where(F.col("part").isNotNull()).select("part", "counts").groupBy("part") \
-        .applyInPandas(lambda frame: add([frame]), "part int, level binary").toPandas()
+    sums = (found.where(F.col("part").isNotNull()).select("part", "counts").mapInPandas(summed("<u4"), "part int, counts binary")
+            .repartition("part").mapInPandas(summed("<u8"), "part int, counts binary").toPandas())
     table = np.zeros((SLOTS // _SLOTS_PER_ROW, _SLOTS_PER_ROW), np.uint8)
-    for part, level in levels.itertuples(index=False):
-        table[part] = np.frombuffer(level, np.uint8)
+    for part, counts in sums.itertuples(index=False):
+        table[part] = np.ceil(np.log2(np.frombuffer(counts, "<u8") + 1.0))
     return found.where(F.col("part").isNull()).select(key, "n_shingles", "node", "classes"), table.ravel()
 
 
