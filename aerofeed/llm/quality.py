@@ -41,8 +41,13 @@ def quality_scores(documents: DataFrame, labels: DataFrame, threshold: float = 0
     """
     entries = saved(measured(documents), "measures")
     known = labels.where(F.col("quality").isin(0, 1) & ~held_out()).select("doc_id", "quality")
-    sample = (entries.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-              .select(*MEASURES, "quality").toPandas())
+    labelled = saved(entries.join(known, "doc_id").select("doc_id", *MEASURES, "quality"), "labelled")
+    # Rows come to the driver in the order of their hashes; of more than the
+    # sample takes, the bound first leaves out all but a tenth too many.
+    bound = 1.1 * sample_rows / max(labelled.count(), 1) + 1e-4
+    place = F.xxhash64("doc_id")
+    near = labelled.where(place < int((bound - 0.5) * 2 ** 64)) if bound < 1 else labelled
+    sample = near.orderBy(place, "doc_id").limit(sample_rows).select(*MEASURES, "quality").toPandas()
     model = fit(features(sample), sample["quality"].to_numpy(np.float64))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
