@@ -27,6 +27,7 @@ SHARD_PIECES = 8192
 ISLANDS = 2
 EPOCHS = 2
 GENERATIONS = 40
+PATIENCE = 6        # generations without fewer sequences that end an epoch
 POPULATION = 4
 ELITES = 2
 INJECTED = 0.03     # of the donor's better filled sequences
@@ -124,9 +125,12 @@ def evolve(lengths: np.ndarray, settlers: list[np.ndarray], capacity: int, seed:
         home = np.full(len(lengths), -1, np.int64)
         best_fit(lengths, np.argsort(-(lengths + blur), kind="stable"), home, np.zeros(0, np.int64), capacity)
         people.append(home)
+    fewest, since = len(lengths) + 1, 0
     for _ in range(generations):
         people.sort(key=lambda p: fitness(p, lengths))
-        if len(np.unique(people[0])) == least:
+        sequences = len(np.unique(people[0]))
+        fewest, since = (sequences, 0) if sequences < fewest else (fewest, since + 1)
+        if fewest == least or since > PATIENCE:
             break
         a, b = chance.choice(len(people), 2, replace=False)
         child = crossover(people[a], people[b], lengths, capacity, chance)
