@@ -15,11 +15,12 @@ from __future__ import annotations
 import itertools
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerofeed.functions.columns import (chord_for_distance, great_circle_m,
                                         unit_vector, valid_point)
+from aerofeed.operators.skew import ROWS, SHARE_ROWS, heavy_keys, key_sizes, spread_join
 from aerofeed.runtime import written
 from aerofeed.schemas import EARTH_RADIUS_M
 
@@ -44,17 +45,31 @@ def _with_cells(points: DataFrame, cell: float) -> DataFrame:
                          F.floor(z / cell).alias("cz"))
 
 
+def _crowded_cells(home: DataFrame, offsets: Column, share_rows: int) -> DataFrame:
+    """The cells whose points or probes are too many for one task.
+
+    A cell is probed from itself and 13 neighbours, so it can be crowded only
+    if one of them has a fourteenth of a share; the others are not looked at.
+    """
+    cell = ["cx", "cy", "cz"]
+    points = written(key_sizes(home, cell).where(F.col(ROWS) * len(FORWARD_OFFSETS) > share_rows), "full-cells")
+    probes = points.withColumn("o", F.explode(offsets)).select(
+        *[(F.col(c) + F.col(f"o.d{c[1]}")).alias(c) for c in cell], ROWS).groupBy(*cell).agg(F.sum(ROWS).alias(ROWS))
+    return heavy_keys(probes, points, cell, share_rows)
+
+
 def nearby_pairs(df: DataFrame, max_distance_m: float = 1000.0, id_col: str = "airport_id",
-                 lon: str = "longitude", lat: str = "latitude") -> DataFrame:
+                 lon: str = "longitude", lat: str = "latitude", share_rows: int = SHARE_ROWS) -> DataFrame:
     """Pairs of distinct ids (id_a < id_b) with points within the distance.
 
     ``distance_m`` is the smallest distance over the two ids' points.  Rows
-    repeating an id's point add nothing.
+    repeating an id's point add nothing.  The points of a crowded cell are
+    compared in shares of about ``share_rows``, each in its own task.
     """
     # A hair larger than the chord, so rounding never splits a close pair
     # across cells that are not neighbours.
     cell = chord_for_distance(max_distance_m) * (1.0 + 1e-9)
-    home = _with_cells(distinct_points(df, id_col, lon, lat), cell)
+    home = written(_with_cells(distinct_points(df, id_col, lon, lat), cell), "points")
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"),
                                  F.lit(dz).alias("dz")) for dx, dy, dz in FORWARD_OFFSETS])
     probe = (home.select(F.col("id").alias("id_p"), F.col("lon").alias("lon_p"),
@@ -70,7 +85,8 @@ def nearby_pairs(df: DataFrame, max_distance_m: float = 1000.0, id_col: str = "a
                          F.col("lat").alias("lat_q"), "cx", "cy", "cz")
     # Within one cell both orders meet, so keep one; across cells each pair
     # meets once, in either order.
-    candidates = probe.join(target, ["cx", "cy", "cz"]).where(
+    crowded = _crowded_cells(home, offsets, share_rows)
+    candidates = spread_join(probe, target, ["cx", "cy", "cz"], crowded).where(
         F.when(F.col("same_cell"), F.col("id_p") < F.col("id_q"))
         .otherwise(F.col("id_p") != F.col("id_q")))
     dist = great_circle_m("lon_p", "lat_p", "lon_q", "lat_q")
