@@ -54,9 +54,14 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
 
 
+def trimmed(text: Column | str) -> Column:
+    """Text without surrounding white space (any Unicode space)."""
+    return F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")
+
+
 def trimmed_upper(text: Column | str) -> Column:
     """Text without surrounding white space (any Unicode space), in upper case."""
-    return F.upper(F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", ""))
+    return F.upper(trimmed(text))
 
 
 def normalise_code(code: Column | str) -> Column:
