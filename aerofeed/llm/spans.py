@@ -154,8 +154,9 @@ def duplicate_spans(documents: DataFrame, key: str = "doc_id", window: int = WIN
     """
     keyed = documents.where(F.col(key).isNotNull())
     seeds = saved(_find_seeds(keyed, key, window), "seeds")
-    shared = seeds.groupBy("seed").agg(F.min(key).alias("_first"), F.max(key).alias("_last")) \
-        .where(F.col("_first") < F.col("_last"))
+    # Saved before the join, as Spark splits a hot seed only where nothing is grouped between shuffle and join.
+    shared = saved(seeds.groupBy("seed").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+                   .where(F.col("_first") < F.col("_last")).select("seed"), "common-seeds")
     wanted = saved(seeds.join(shared, "seed", "left_semi")
                    .groupBy(key, "version").agg(F.collect_set("at").alias("at")), "shared-seeds", release=True)
     windows = saved(_seed_windows(keyed.dropDuplicates([key, "version"]).join(wanted, [key, "version"]),
