@@ -154,7 +154,7 @@ def duplicate_spans(documents: DataFrame, key: str = "doc_id", window: int = WIN
     """
     keyed = documents.where(F.col(key).isNotNull())
     seeds = saved(_find_seeds(keyed, key, window), "seeds")
-    # Saved before the join, as Spark splits a hot seed only where nothing is grouped between shuffle and join.
+    # Saved before the join, as Spark splits a hot key only where nothing is grouped between shuffle and join.
     shared = saved(seeds.groupBy("seed").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
                    .where(F.col("_first") < F.col("_last")).select("seed"), "common-seeds")
     wanted = saved(seeds.join(shared, "seed", "left_semi")
@@ -168,8 +168,8 @@ def duplicate_spans(documents: DataFrame, key: str = "doc_id", window: int = WIN
         F.col("_block.hashes").alias("_hashes"), (F.col(f"_block.{key}") < F.col(key)).alias("_later"))
     factors = saved(_factors(matched, key, window), "factors", release=True)
     open_ends = factors.where(F.col("hash").isNotNull())
-    first = open_ends.groupBy("hash").agg(F.min(key).alias("_first"), F.max(key).alias("_last")) \
-        .where(F.col("_first") < F.col("_last")).select("hash", "_first")
+    first = saved(open_ends.groupBy("hash").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+                  .where(F.col("_first") < F.col("_last")).select("hash", "_first"), "common-windows")
     crossing = open_ends.join(first, "hash").where(F.col(key) > F.col("_first"))
     return factors.where(F.col("words").isNotNull()).select(key, "version", "at", "words") \
         .unionByName(crossing.select(key, "version", "at", F.lit(window).alias("words")))
