@@ -121,9 +121,11 @@ def _blocks(vectors: DataFrame, block: int, pivots: int) -> DataFrame:
     kind = vectors.schema["label"].dataType.simpleString()
     dealt = saved(vectors.mapInPandas(nearest, f"id long, label {kind}, copies long, unit array<double>, cell int")
                   .withColumn("width", F.size("unit")), "cells")
-    parts = dealt.groupBy("label", "width", "cell").agg(F.ceil(F.count(F.lit(1)) / block).alias("parts"))
+    parts = saved(dealt.groupBy("label", "width", "cell").agg(F.ceil(F.count(F.lit(1)) / block).alias("parts")), "parts")
     dealt = dealt.join(parts, ["label", "width", "cell"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-    return saved(dealt.groupBy("label", "width", "cell", "part").applyInPandas(
+    # Shuffled by block: Spark would leave the rows where the join by cell put them, a whole cell in one task.
+    key = ["label", "width", "cell", "part"]
+    return saved(dealt.repartition(*key).groupBy(*key).applyInPandas(
         packed, f"label {kind}, width int, block string, ids array<long>, copies array<long>, vectors binary, "
                 "centre array<double>, radius double"), "vector-blocks")
 
