@@ -345,6 +345,27 @@ def test_equal_and_unusable_vectors(spark):
         == {**{i: (0, i) for i in range(10)}, 0: (2, 0), 1: (2, 0), 2: (2, 0)}
 
 
+def test_close_vectors_over_many_blocks(spark):
+    """Clusters of two labels, repeated vectors and lone ones, against all pairs."""
+    chance = np.random.default_rng(3)
+    centres = chance.normal(size=(12, 8))
+    vectors = np.concatenate([centres[chance.integers(0, 12, 500)] + chance.normal(size=(500, 8)) * 0.25, chance.normal(size=(60, 8))]).astype(np.float32)
+    vectors[100:140] = vectors[7]
+    labels = chance.integers(0, 2, len(vectors))
+    rows = [(i, v.tolist(), int(label)) for i, (v, label) in enumerate(zip(vectors, labels, strict=True))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    unit = vectors.astype(np.float64)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(unit), dtype=bool)
+    component = np.arange(len(unit))
+    for _ in component:
+        component = np.minimum(component, np.where(linked, component, len(unit)).min(1))
+    got = similar_vectors(table, 0.93, block=32, pivots=4).orderBy("vec_id").toPandas()
+    assert got.n_links.tolist() == linked.sum(1).tolist() and linked.any()
+    assert got.component_id.tolist() == component.tolist()
+    assert got.kept.tolist() == (component == np.arange(len(unit))).tolist()
+
+
 def test_languages_and_quality_on_held_out_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     table = spark.read.parquet(f"{folder}/documents.parquet")
