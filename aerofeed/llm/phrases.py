@@ -16,7 +16,7 @@ phrase has at most one row per block however often it occurs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from aerofeed.llm.store import discard, saved
 from aerofeed.llm.words import blocks, mix, word_hashes
 
-BLOCK_TEXT = 8 << 20
+BLOCK_TEXT = 4 << 20
+_FILE_BLOCKS = 4    # Parquet readers and writers hold about a file's blocks at once
 NO_LANGUAGE = "und"
 _SHARES = 64        # of a language's phrases, ranked apart before they are ranked together
 _FOLDED = np.arange(256, dtype=np.uint8)
@@ -81,9 +82,8 @@ def occurrences(documents: DataFrame) -> DataFrame:
         read, "block long, at array<int>, lang array<string>, word array<string>, n array<long>")
 
 
-def _values(column: pa.Array, row: int, field: str | None = None) -> np.ndarray:
-    values = column[row].values
-    return (values.field(field) if field else values).to_numpy(zero_copy_only=False)
+def _values(column: pa.Array | pa.ChunkedArray, row: int) -> np.ndarray:
+    return column[row].values.to_numpy(zero_copy_only=False)
 
 
 def _numbered(found: np.ndarray, place: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,22 +104,33 @@ def _relation(number: pa.Scalar, at: np.ndarray, ids: np.ndarray) -> pa.RecordBa
                                       names=["block", "at", "ids"])
 
 
+def _kept(relation: DataFrame, frequent: DataFrame, keep: Callable[[pa.Table, pa.Table], tuple]) -> DataFrame:
+    """The relation that ``keep`` makes of a block and the frequent phrases in it.
+
+    Spark sorts both by block and hands over one block at a time, so a task
+    needs the memory of one block however many it has.
+    """
+
+    def of_block(own: pa.Table, listed: pa.Table) -> pa.Table:
+        found = keep(own, listed) if len(listed) else (np.empty(0, np.int32), np.empty(0, np.int64))
+        return pa.Table.from_batches([_relation(own["block"][0], *found)]).slice(0, min(len(listed), 1))
+
+    frequent = frequent.withColumnRenamed("block", "_of")    # both may come from the same table
+    return relation.groupBy("block").cogroup(frequent.groupBy("_of")).applyInArrow(of_block, _RELATION)
+
+
 def _frequent_words(relation: DataFrame, frequent: DataFrame) -> DataFrame:
     """The occurrences of frequent words.  ``frequent`` has block, slot, the
     word's place in the block's lists, and id."""
-    listed = frequent.groupBy("block").agg(F.collect_list(F.struct("slot", "id")).alias("frequent"))
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                at = _values(batch.column(1), row)
-                slot, ids = (_values(batch.column(2), row, field) for field in ("slot", "id"))
-                place = np.full(max(int(at.max()), int(slot.max())) + 2, -1, np.int64)    # the last is for gaps
-                place[slot] = np.arange(len(slot))
-                place = place[at]
-                yield _relation(batch.column(0)[row], *_numbered(place >= 0, place, ids))
+    def keep(own: pa.Table, listed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        at, slot = _values(own["at"], 0), listed["slot"].to_numpy()
+        place = np.full(max(int(at.max()), int(slot.max())) + 2, -1, np.int32)    # the last is for gaps
+        place[slot] = np.arange(len(slot))
+        place = place[at]
+        return _numbered(place >= 0, place, listed["id"].to_numpy())
 
-    return relation.select("block", "at").join(listed, "block").mapInArrow(keep, _RELATION)
+    return _kept(relation.select("block", "at"), frequent, keep)
 
 
 def _joined(at: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,22 +162,19 @@ def _longer(relation: DataFrame) -> DataFrame:
 def _frequent_phrases(relation: DataFrame, frequent: DataFrame) -> DataFrame:
     """The occurrences, one word longer than in ``relation``, of frequent
     phrases.  ``frequent`` has block, left, right and id."""
-    listed = frequent.groupBy("block").agg(F.collect_list(F.struct("left", "right", "id")).alias("frequent"))
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                at, ids = _values(batch.column(1), row), _values(batch.column(2), row)
-                left, right, new = (_values(batch.column(3), row, field) for field in ("left", "right", "id"))
-                both, pair = _joined(at, ids)
-                known = np.searchsorted(ids, left) * np.int64(len(ids)) + np.searchsorted(ids, right)
-                order = np.argsort(known)
-                place = order[np.minimum(np.searchsorted(known[order], pair), len(order) - 1)]
-                all_places = np.full(len(at), -1, np.int64)
-                all_places[both] = np.where(known[place] == pair, place, -1)
-                yield _relation(batch.column(0)[row], *_numbered(all_places >= 0, all_places, new))
+    def keep(own: pa.Table, listed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        at, ids = _values(own["at"], 0), _values(own["ids"], 0)
+        both, pair = _joined(at, ids)
+        known = np.searchsorted(ids, listed["left"].to_numpy()) * np.int64(len(ids)) + np.searchsorted(ids, listed["right"].to_numpy())
+        order = np.argsort(known)
+        known = known[order]
+        place = np.minimum(np.searchsorted(known, pair), len(order) - 1)
+        all_places = np.full(len(at), -1, np.int32)
+        all_places[both] = np.where(known[place] == pair, order[place], -1)
+        return _numbered(all_places >= 0, all_places, listed["id"].to_numpy())
 
-    return relation.join(listed, "block").mapInArrow(keep, _RELATION)
+    return _kept(relation, frequent, keep)
 
 
 def _described(counted: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -183,7 +191,7 @@ def _described(counted: DataFrame, shorter: DataFrame) -> DataFrame:
 def frequent_phrases(documents: DataFrame, most_words: int, least: int) -> tuple[DataFrame, list[DataFrame]]:
     """(lang, n), all words of each language, and for each length from one
     word to ``most_words`` the phrases that occur ``least`` times or more."""
-    texts = saved(occurrences(documents), "word-occurrences")
+    texts = saved(occurrences(documents), "word-occurrences", file_rows=_FILE_BLOCKS)
     words = texts.select("block", F.posexplode(F.arrays_zip("lang", "word", "n")).alias("slot", "_x")).select("block", "slot", "_x.*")
     counts = saved(words.groupBy("lang", "word").agg(F.sum("n").alias("f")), "word-counts")
     own = F.array("f")
@@ -193,7 +201,7 @@ def frequent_phrases(documents: DataFrame, most_words: int, least: int) -> tuple
     by_length = [found]
     known = found.select("lang", F.element_at("words", 1).alias("word"), "id")
     relation = saved(_frequent_words(texts, words.join(known, ["lang", "word"]).select("block", "slot", "id")),
-                     "occurrences", release=True)
+                     "occurrences", release=True, file_rows=_FILE_BLOCKS)
     discard(texts)
     for size in range(2, most_words + 1):
         longer = _longer(relation)
@@ -206,7 +214,7 @@ def frequent_phrases(documents: DataFrame, most_words: int, least: int) -> tuple
         found = saved(_described(longer.select("left", "right", "f").distinct(), found), "phrases")
         by_length.append(found)
         kept = longer.join(found.select("left", "right", "id"), ["left", "right"]).select("block", "left", "right", "id")
-        former, relation = relation, saved(_frequent_phrases(relation, kept), "occurrences", release=True)
+        former, relation = relation, saved(_frequent_phrases(relation, kept), "occurrences", release=True, file_rows=_FILE_BLOCKS)
         discard(former)
         discard(longer)
     discard(relation)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from aerofeed.runtime import new_location
 
 
-def saved(df: DataFrame, label: str, release: bool = False) -> DataFrame:
+def saved(df: DataFrame, label: str, release: bool = False, file_rows: int = 0) -> DataFrame:
     """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read
     back: later steps start from files that any executor can read, and plan
     with the table's true size.
@@ -17,10 +17,11 @@ def saved(df: DataFrame, label: str, release: bool = False) -> DataFrame:
     The shuffle files behind ``df`` are then of no more use.  Spark removes
     them when its driver collects garbage; ``release`` asks for that, so that
     a job of many large steps needs the disk of one step and not of all.
+    ``file_rows`` limits the rows of a file, for rows of megabytes.
     """
     spark = df.sparkSession
     path = new_location(spark, label)
-    df.write.parquet(path)
+    (df.write.option("maxRecordsPerFile", file_rows) if file_rows else df.write).parquet(path)
     if release:
         gc.collect()
         spark.sparkContext._jvm.System.gc()

@@ -70,6 +70,17 @@ def test_phrases_over_several_blocks_and_in_no_text(spark, monkeypatch):
     assert collocations(table.where("text = ''")).count() == 0
 
 
+def test_frequent_phrases_of_a_block_are_never_gathered_in_one_row(spark):
+    relation = spark.createDataFrame([(1, [0, 1, 0, 1, -1], [5, 9]), (2, [0, -1], [5])], phrases._RELATION)
+    frequent = spark.createDataFrame([(1, 5, 9, 77)], "block long, left long, right long, id long")
+    words = spark.createDataFrame([(1, 1, 70), (2, 0, 60)], "block long, slot int, id long")
+    longer, kept = phrases._frequent_phrases(relation, frequent), phrases._frequent_words(relation, words)
+    assert [tuple(r) for r in longer.collect()] == [(1, [0, -1, 0, -1, -1], [77])]
+    assert sorted(tuple(r) for r in kept.collect()) == [(1, [-1, 0, -1, 0, -1], [70]), (2, [0, -1], [60])]
+    for table in (longer, kept):
+        assert "collect_list" not in table._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, l, r = 3_000_000_007, 5_000_000_029, 4_000_000_007
     counts = spark.createDataFrame([(a, [l, a], [r, a])], "f long, heads array<long>, tails array<long>")
