@@ -1,7 +1,7 @@
 """Token ids of whole documents, cut into pieces that fit a sequence.
 
 ``token_pieces`` gives one row per piece.  Every distinct word is tokenized
-once per Python worker and kept in a direct-mapped table of fixed size, so
+once per Python worker and kept in hash tables of fixed size, so
 memory stays bounded whatever the vocabulary.  This needs a tokenizer whose
 tokens never cross white space.
 """
@@ -21,66 +21,65 @@ from aerofeed.llm.words import Block, blocks, word_hashes
 
 SLOTS = 1 << 21
 MOST_WORDS = 1 << 20
+TOGETHER = 256          # words tokenized in one call
 END_OF_DOCUMENT = 1
 
 
 class WordTokens:
-    """Token ids by word hash: ``table`` maps a hash's low bits to a word."""
+    """Token ids by word hash: ``tables`` map a hash's low bits, or those of its
+    upper half if another word has the first slot, to a word.  Word 0 is none."""
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        special = self.tokenizer.get_added_tokens_decoder()
-        self.separator = min(special) if special else None
-        self.between = special[self.separator].content if special else None
-        self.opening = self.between[:1] if special else ""
         self.clear()
 
     def clear(self) -> None:
-        self.table = np.full(SLOTS, -1, np.int32)
-        self.hashes = np.zeros(0, np.uint64)
-        self.first = np.zeros(1, np.int64)   # of each word in ids, and the end
+        self.tables = np.zeros((2, SLOTS), np.int32)
+        self.hashes = np.zeros(1, np.uint64)
+        self.first = np.zeros(2, np.int64)   # of each word in ids, and the end
         self.ids = np.zeros(0, np.uint32)
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word.  Many words go in one call, told apart by a
-        special token; words that could hold one are encoded on their own, and
-        a special token in them is that token, as in the whole text."""
-        if self.between is None or any(self.opening in w for w in words):
-            return [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-        ids = np.array(self.tokenizer.encode(self.between.join(words), add_special_tokens=False).ids)
-        return [part[1:] for part in np.split(np.concatenate([[self.separator], ids]),
-                                              np.flatnonzero(ids == self.separator) + 1)]
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some words, and how many each word has.  The words go in
+        one call as a text; a token belongs to the word that it ends in."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ends = np.array([end for _, end in found.offsets], np.int64)
+        starts = np.cumsum([0, *(len(w) + 1 for w in words[:-1])])
+        of = np.searchsorted(starts, ends - 1, "right") - 1
+        return np.array(found.ids, np.uint32), np.bincount(of, minlength=len(words))
 
     def add(self, hashes: np.ndarray, words: list[str]) -> None:
-        odd = [self.opening in w for w in words]
-        found: list = [None] * len(words)
-        for special in (False, True):
-            own = [i for i, o in enumerate(odd) if o == special]
-            for at in range(0, len(own), 256):
-                part = own[at:at + 256]
-                for i, ids in zip(part, self.encode([words[i] for i in part]), strict=True):
-                    found[i] = ids
-        lengths = np.array([len(x) for x in found], np.int64)
-        self.table[hashes % np.uint64(SLOTS)] = np.arange(len(hashes)) + len(self.hashes)
+        ids, lengths = zip(*(self.encode(words[at:at + TOGETHER]) for at in range(0, len(words), TOGETHER)), strict=True)
+        new = np.arange(len(hashes)) + len(self.hashes)
+        slot, other = self.slots(hashes)
+        free = self.tables[0, slot] == 0
+        self.tables[0, slot[free]] = new[free]
+        left = self.tables[0, slot] != new
+        self.tables[1, other[left]] = new[left]
         self.hashes = np.concatenate([self.hashes, hashes])
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(lengths)])
-        self.ids = np.concatenate([self.ids, *found]).astype(np.uint32)
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(np.concatenate(lengths))])
+        self.ids = np.concatenate([self.ids, *ids])
+
+    @staticmethod
+    def slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return hashes % np.uint64(SLOTS), (hashes >> np.uint64(32)) % np.uint64(SLOTS)
 
     def of(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block's words, and the bounds of its texts in them."""
         hashes = word_hashes(block)
         if len(self.hashes) > MOST_WORDS:
             self.clear()
-        row = self.table[hashes % np.uint64(SLOTS)]
-        known = row >= 0
-        known[known] = self.hashes[row[known]] == hashes[known]
-        if not known.all():
-            fresh, at, back = np.unique(hashes[~known], return_index=True, return_inverse=True)
-            at = np.flatnonzero(~known)[at]
+        slot, other = self.slots(hashes)
+        row = self.tables[0, slot]
+        missed = np.flatnonzero(self.hashes[row] != hashes)
+        row[missed] = self.tables[1, other[missed]]
+        missed = missed[self.hashes[row[missed]] != hashes[missed]]
+        if len(missed):
+            fresh, at, back = np.unique(hashes[missed], return_index=True, return_inverse=True)
             before = len(self.hashes)
-            self.add(fresh, [block.data[block.start[i]:block.end[i]].tobytes().decode() for i in at])
-            row[~known] = before + back
+            self.add(fresh, [block.data[block.start[i]:block.end[i]].tobytes().decode() for i in missed[at]])
+            row[missed] = before + back
         lengths = self.first[row + 1] - self.first[row]
         ends = np.cumsum(lengths)
         ids = self.ids[np.arange(ends[-1] if len(ends) else 0)

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,8 +24,9 @@ from aerofeed.llm.rules import ablation, ledger
 from aerofeed.llm.similar import similar_groups
 from aerofeed.llm.spans import without_repeats
 from aerofeed.llm.store import saved
-from aerofeed.llm.tokens import token_pieces
+from aerofeed.llm.tokens import WordTokens, token_pieces
 from aerofeed.llm.urls import filter_urls
+from aerofeed.llm.words import blocks
 from corpus_pipeline import STAGES, near_duplicates, quality_rules, run
 
 
@@ -249,6 +251,17 @@ def test_special_tokens_inside_texts(spark):
         == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
 
 
+def test_known_words_are_not_tokenized_again(monkeypatch):
+    tokens = WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up words, enough for some to share a slot, and letters that normalization joins or takes apart.
+    text = " ".join([*(f"word{i}," for i in range(20000)), "e\u0301a", "\u0301", "\u0130", "\u1100\u1161", "a\u00a0b", "\u00a0", "x"])
+    block, = blocks(pa.array([text]))
+    ids = tokens.of(block)[0].tolist()
+    assert ids == tokens.tokenizer.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(tokens, "encode", None)
+    assert tokens.of(block)[0].tolist() == ids
+
+
 def test_evolution_saves_sequences():
     """Lengths that fill 800 sequences exactly in threes, which plain best fit does not find."""
     chance = np.random.default_rng(6)
